@@ -32,3 +32,13 @@ def top_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     return (df.withColumn("_rank", F.row_number().over(w))
               .where(F.col("_rank") == 1)
               .drop("_rank"))
+
+
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per ``keys``: the row with the largest ``order`` tuple (for
+    example the latest fetch, ties to the larger id).  Every other column
+    comes from that row."""
+    payload = [c for c in df.columns if c not in keys]
+    agg = df.groupBy(*keys).agg(
+        max_struct([F.col(o) for o in order], [F.col(f"`{c}`") for c in payload], name="_latest"))
+    return agg.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in payload])
