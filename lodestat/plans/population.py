@@ -211,3 +211,19 @@ def run_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from lodestat.sources.tables import write_and_reload
     return write_and_reload(population_history(_responses(spark, data_dir)),
                             work_dir(spark, "population_history"), mode="append")
+
+
+def scan_population_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read landed population documents stored one per file, named
+    ``<response_id>.json``.  Returns the cleaned records of the valid files
+    (with the response id of the file name) and the names of the files that
+    are not valid documents, which are reported rather than read."""
+    from lodestat.sources.json_documents import CORRUPT_COLUMN, list_files, read_json_documents
+    docs = read_json_documents(spark, path, DOCUMENT_SCHEMA)
+    valid = docs.where(F.col(CORRUPT_COLUMN).isNull() & F.col("data").isNotNull())
+    response_id = F.regexp_extract("file_name", r"^([0-9]+)", 1).cast("bigint").alias("response_id")
+    records = clean_records(valid.select(response_id, F.inline("data"))).select(
+        "response_id", "nation_id", "nation", "year", "population")
+    unreadable = list_files(spark, path).join(valid.select("file_name"), "file_name", "left_anti") \
+        .select("file_name")
+    return records, unreadable
