@@ -300,3 +300,35 @@ def run_unversioned_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_mirror_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _plan(spark, data_dir, with_store=True)
     return mirror_size_check(plan.changes, plan.probes, plan.stored)
+
+
+# What the table-only mirror reports return, stated in DuckDB SQL.
+PROBE_VERSIONS_SQL = """
+WITH l AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY url ORDER BY probed_at DESC, probe_id DESC) AS rn
+           FROM file_probes)
+SELECT url, probed_at, COALESCE(head_status = 200 AND error IS NULL, false) AS ok,
+       CASE WHEN head_status = 200 AND error IS NULL THEN COALESCE(last_modified, '') END AS last_modified,
+       get_status, content_length, error
+FROM l WHERE rn = 1
+"""
+
+STORED_INVENTORY_SQL = f"""
+SELECT object_key, string_split(object_key, '/')[-1] AS name, size, modified_at
+FROM stored_objects WHERE starts_with(object_key, '{INVENTORY_PREFIX}')
+"""
+
+SHARED_KEYS_SQL = """
+SELECT object_key, COUNT(DISTINCT url) AS n_urls, list_sort(list(DISTINCT url)) AS urls
+FROM sync_state GROUP BY object_key HAVING COUNT(DISTINCT url) >= 2
+"""
+
+MIRROR_AUDIT_SQL = f"""
+WITH shared AS (SELECT object_key FROM sync_state GROUP BY object_key HAVING COUNT(DISTINCT url) > 1)
+SELECT DISTINCT 'missing_object' AS issue, object_key, url FROM sync_state
+ WHERE object_key NOT IN (SELECT object_key FROM stored_objects)
+UNION
+SELECT DISTINCT 'untracked', object_key, NULL FROM stored_objects
+ WHERE starts_with(object_key, '{MIRROR_PREFIX}') AND object_key NOT IN (SELECT object_key FROM sync_state)
+UNION
+SELECT DISTINCT 'shared_key', object_key, url FROM sync_state WHERE object_key IN (SELECT object_key FROM shared)
+"""

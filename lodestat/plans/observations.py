@@ -231,3 +231,64 @@ def run_source_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_coverage(_observations(spark, data_dir))
+
+
+# What the curation jobs return, stated in DuckDB SQL over the landed table.
+CLEAN_OBSERVATIONS_SQL = SQL_CLEAN_OBSERVATIONS
+
+QUARANTINE_OBSERVATIONS_SQL = f"""
+WITH c AS (SELECT *, value AS raw_value,
+                  trim(value, '{WHITESPACE}') AS t,
+                  trim(period, '{WHITESPACE}') AS p FROM observations),
+r AS (SELECT trim(series_id, '{WHITESPACE}') AS series_id, year, p AS period, raw_value, source_key, landed_at,
+             CASE WHEN year IS NULL THEN 'null_year'
+                  WHEN p IS NULL OR NOT regexp_full_match(p, 'Q0[1-5]|M0[1-9]|M1[0-3]|A01') THEN 'bad_period'
+                  WHEN raw_value IS NOT NULL AND NOT regexp_full_match(t, '{_DECIMAL_RE2}')
+                       AND t NOT IN ('', 'NA', '-') THEN 'bad_value' END AS reason
+      FROM c)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+CURRENT_OBSERVATIONS_SQL = f"""
+WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
+ranked AS (SELECT *, COUNT(*) OVER (PARTITION BY series_id, year, period) AS n_versions,
+                  ROW_NUMBER() OVER (PARTITION BY series_id, year, period
+                                     ORDER BY landed_at DESC, value DESC NULLS LAST,
+                                              footnote_codes DESC NULLS LAST, source_key DESC) AS rn
+           FROM clean WHERE year IS NOT NULL)
+SELECT series_id, year, period, value, footnote_codes, source_key, landed_at, n_versions
+FROM ranked WHERE rn = 1
+"""
+
+OBSERVATION_REVISIONS_SQL = f"""
+WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
+k AS (SELECT * FROM clean WHERE year IS NOT NULL AND value IS NOT NULL)
+SELECT series_id, year, period,
+       arg_min(value, (landed_at, value)) AS first_value,
+       arg_max(value, (landed_at, value)) AS last_value,
+       COUNT(DISTINCT value) AS n_values,
+       MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at
+FROM k GROUP BY series_id, year, period HAVING COUNT(DISTINCT value) >= 2
+"""
+
+SOURCE_LANDINGS_SQL = f"""
+WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
+g AS (SELECT source_key, landed_at, COUNT(*) AS n_rows, COUNT(DISTINCT series_id) AS n_series,
+             COUNT(*) FILTER (WHERE value IS NULL) AS n_missing, MIN(year) AS min_year, MAX(year) AS max_year
+      FROM clean GROUP BY source_key, landed_at)
+SELECT *, landed_at = MAX(landed_at) OVER (PARTITION BY source_key) AS is_latest FROM g
+"""
+
+SERIES_COVERAGE_SQL = f"""
+WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
+k AS (SELECT * FROM clean WHERE year IS NOT NULL),
+s AS (SELECT series_id, MIN(year) AS begin_year, MAX(year) AS end_year, COUNT(*) AS n_rows,
+             COUNT(*) FILTER (WHERE value IS NULL) AS n_missing,
+             COUNT(DISTINCT (year, period)) AS n_keys FROM k GROUP BY series_id)
+SELECT s.series_id, s.begin_year,
+       (SELECT MIN(period) FROM k WHERE k.series_id = s.series_id AND k.year = s.begin_year) AS begin_period,
+       s.end_year,
+       (SELECT MAX(period) FROM k WHERE k.series_id = s.series_id AND k.year = s.end_year) AS end_period,
+       s.n_keys, s.n_rows, s.n_missing
+FROM s
+"""
