@@ -63,7 +63,13 @@ class SnapshotTable:
         ``rows`` replacing those of equal keys."""
         base = self.read(before=version)
         columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        merged = base.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows.select(*columns))
+        new_keys = rows.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
+        same_key = None
+        for k in self.keys:
+            cond = F.col(k).eqNullSafe(F.col(f"_new_{k}"))
+            same_key = cond if same_key is None else same_key & cond
+        # Keys compare null-safely: a null key part (a null year) is a key.
+        merged = base.join(new_keys, same_key, "left_anti").unionByName(rows.select(*columns))
         merged.write.mode("overwrite").parquet(version_path(self.path, version))
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
