@@ -115,8 +115,8 @@ def detect_changes(keys: DataFrame, probes: DataFrame, state: DataFrame) -> Data
 
 def find_orphans(state: DataFrame, manifest: DataFrame, keys: DataFrame) -> DataFrame:
     """State rows under a root that succeeded whose URL that root no longer
-    lists.  ``live_key`` marks an object key some listed file still maps to,
-    whose object must stay."""
+    lists, with their state token.  ``live_key`` marks an object key some
+    listed file still maps to, whose object must stay."""
     ok_roots = manifest.groupBy("root").agg(F.count_if(F.col("error").isNotNull()).alias("_bad")) \
         .where("_bad = 0").select("root")
     listed = manifest.where(F.col("url").isNotNull()).select("root", "url")
@@ -125,7 +125,7 @@ def find_orphans(state: DataFrame, manifest: DataFrame, keys: DataFrame) -> Data
     orphans = candidates.join(listed, ["root", "url"], "left_anti")
     live = keys.select("object_key").distinct().withColumn("live_key", F.lit(True))
     return orphans.join(live, "object_key", "left").select(
-        "url", "object_key", F.coalesce("live_key", F.lit(False)).alias("live_key"))
+        "url", "object_key", F.coalesce("live_key", F.lit(False)).alias("live_key"), "last_modified")
 
 
 def _copy_ok(probes: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def sync_outcomes(changes: DataFrame, probes: DataFrame, orphans: DataFrame) ->
                                   F.coalesce(F.col("_get").cast("string"), F.lit("none")))))
     copies = moved.select("url", "object_key", "last_modified", "action", error.alias("error"),
                           F.lit(False).alias("kept_object"))
-    deletes = orphans.select("url", "object_key", F.lit(None).cast("string").alias("last_modified"),
+    deletes = orphans.select("url", "object_key", "last_modified",
                              F.lit("delete").alias("action"), F.lit(None).cast("string").alias("error"),
                              F.col("live_key").alias("kept_object"))
     return copies.unionByName(deletes)
@@ -261,7 +261,7 @@ def run_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).orphans
+    return _plan(spark, data_dir).orphans.select("url", "object_key", "live_key")
 
 
 def run_merge_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,12 @@ from lodestat.functions.text import (DECIMAL_PATTERN, WHITESPACE, is_missing_mar
 from lodestat.operators.clean import normalize_headers
 from lodestat.operators.groups import max_struct, min_struct
 from lodestat.session import work_dir
-from lodestat.sources.tables import read_table, write_and_reload
+from lodestat.sources.tables import read_parquet_or_empty, read_table, write_and_reload
 
 OBSERVATION_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes",
                        "source_key", "landed_at"]
 OBSERVATION_KEY = ["series_id", "year", "period"]
+QUARANTINE_COLUMNS = ["series_id", "year", "period", "raw_value", "source_key", "landed_at", "reason"]
 
 # Period codes a usable row may carry: quarters Q01-Q04, the annual average
 # Q05, months M01-M12, the annual average M13 and the annual code A01.
@@ -97,20 +98,23 @@ def validate_observations(raw: DataFrame) -> DataFrame:
 
 def quarantine_observations(raw: DataFrame) -> DataFrame:
     """Rows that cannot be used, with the first reason that applies."""
-    return (validate_observations(raw).where(F.col("reason").isNotNull())
-            .select("series_id", "year", "period", "raw_value", "source_key", "landed_at", "reason"))
+    return validate_observations(raw).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def split_observations(raw: DataFrame, curated_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write passing rows to the curated table and failing rows to the
-    quarantine table (both replaced), validating every row once."""
-    checked = validate_observations(raw)
-    good = checked.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS)
-    bad = checked.where(F.col("reason").isNotNull()).select(
-        "series_id", "year", "period", "raw_value", "source_key", "landed_at", "reason")
-    good_written = write_and_reload(good, curated_path, sort_by=["series_id", "year"])
-    bad_written = write_and_reload(bad, quarantine_path)
-    return good_written, bad_written
+def split_observations(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Validate every row once and write it either to the curated table
+    (``<out_dir>/table=curated``) or to the quarantine table
+    (``<out_dir>/table=quarantine``) in a single write job, replacing both.
+    Returns the two tables as written."""
+    checked = validate_observations(raw).withColumn(
+        "table", F.when(F.col("reason").isNull(), F.lit("curated")).otherwise(F.lit("quarantine")))
+    (checked.sortWithinPartitions("table", "series_id", "year")
+     .write.mode("overwrite").partitionBy("table").parquet(out_dir))
+    spark = raw.sparkSession
+    schema = checked.drop("table").schema
+    good = read_parquet_or_empty(spark, f"{out_dir}/table=curated", schema).select(*OBSERVATION_COLUMNS)
+    bad = read_parquet_or_empty(spark, f"{out_dir}/table=quarantine", schema).select(*QUARANTINE_COLUMNS)
+    return good, bad
 
 
 def _current_parts(clean: DataFrame) -> DataFrame:
@@ -209,8 +213,7 @@ def run_clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split landed rows into the curated and quarantine tables and return
     the quarantined rows."""
-    base = work_dir(spark, "observation_checks")
-    _, bad = split_observations(_observations(spark, data_dir), f"{base}/curated", f"{base}/quarantine")
+    _, bad = split_observations(_observations(spark, data_dir), work_dir(spark, "observation_checks"))
     return bad
 
 

@@ -118,7 +118,7 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
         copies.withColumn("kept_object", F.lit(False))
         .unionByName(checks.withColumn("kept_object", F.lit(False)))
         .unionByName(orphans.join(deleted, "object_key", "left").select(
-            "url", "object_key", F.lit(None).cast("string").alias("last_modified"),
+            "url", "object_key", "last_modified",
             F.lit("delete").alias("action"), F.col("error"), F.col("live_key").alias("kept_object")))
         .unionByName(stray.join(deleted, "object_key", "left").select(
             F.lit(None).cast("string").alias("url"), "object_key",

@@ -33,3 +33,18 @@ def write_and_reload(df: DataFrame, path: str, **kwargs) -> DataFrame:
     later stages re-read files instead of recomputing the plan."""
     write_table(df, path, **kwargs)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) filesystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table of ``schema`` when a
+    write produced no folder there (for example a partition with no rows)."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

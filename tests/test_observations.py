@@ -107,7 +107,7 @@ def test_current_independent_of_partitioning(spark, sf01):
 
 def test_split_writes_both_tables(spark, sf01, scratch):
     rows = obs._observations(spark, sf01)
-    good, bad = obs.split_observations(rows, f"{scratch}/curated", f"{scratch}/quarantine")
+    good, bad = obs.split_observations(rows, f"{scratch}/checked")
     assert good.count() + bad.count() == rows.count()
     assert bad.where(F.col("reason").isNull()).count() == 0
 
