@@ -10,6 +10,8 @@ Applying the plan (copying and deleting objects) lives in
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,22 +45,54 @@ def prefix_of_key(key: F.Column) -> F.Column:
 
 
 class MirrorPlan:
-    """The planning tables of one mirror run, computed once and shared by
-    every report derived from them."""
+    """The planning tables of one mirror run.  Each table is computed on
+    first use; the crawl manifest and the change and orphan tables, which
+    several outputs share, are checkpointed once."""
 
     def __init__(self, pages: DataFrame, probes: DataFrame, state: DataFrame,
                  stored: DataFrame | None = None, max_depth: int = listings.MAX_DEPTH):
+        self.pages = pages
+        self.raw_probes = probes
         self.state = state.select("url", "object_key", "last_modified")
         self.stored = stored
-        files, visits = listings.walk(pages, max_depth)
-        self.manifest = listings.manifest_from_walk(files, visits, max_depth).checkpoint()
-        self.roots = self.manifest.groupBy("root").agg(
+        self.max_depth = max_depth
+        self._changes = None
+        self._orphans = None
+
+    @cached_property
+    def manifest(self) -> DataFrame:
+        files, visits = listings.walk(self.pages, self.max_depth)
+        return listings.manifest_from_walk(files, visits, self.max_depth).checkpoint()
+
+    @cached_property
+    def roots(self) -> DataFrame:
+        return self.manifest.groupBy("root").agg(
             (F.count_if(F.col("error").isNotNull()) == 0).alias("ok")).withColumn(
             "prefix", object_prefix(F.col("root")))
-        self.probes = probe_versions(probes)
-        self.keys = manifest_object_keys(self.manifest)
-        self.changes = detect_changes(self.keys, self.probes, self.state).checkpoint()
-        self.orphans = find_orphans(self.state, self.manifest, self.keys).checkpoint()
+
+    @cached_property
+    def probes(self) -> DataFrame:
+        return probe_versions(self.raw_probes)
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        return manifest_object_keys(self.manifest)
+
+    @property
+    def changes(self) -> DataFrame:
+        if self._changes is None:
+            self._changes = detect_changes(self.keys, self.probes, self.state).checkpoint()
+        return self._changes
+
+    @changes.setter
+    def changes(self, value: DataFrame) -> None:
+        self._changes = value
+
+    @property
+    def orphans(self) -> DataFrame:
+        if self._orphans is None:
+            self._orphans = find_orphans(self.state, self.manifest, self.keys).checkpoint()
+        return self._orphans
 
     def outcomes(self) -> DataFrame:
         return sync_outcomes(self.changes, self.probes, self.orphans)

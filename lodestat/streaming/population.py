@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lodestat.plans import population as pop
 from lodestat.plans.reports import daily_reports
 from lodestat.session import work_dir
-from lodestat.sources.tables import read_table
+from lodestat.sources.tables import path_exists
 from lodestat.streaming.arrivals import watched_arrivals
 from lodestat.streaming.common import read_stream, run_to_end, schema_of, source_path
 
@@ -63,10 +63,10 @@ def stream_report_refresh(arrivals: DataFrame, observations_path: str, responses
 
     run_to_end(watched_arrivals(arrivals, prefix).writeStream.foreachBatch(apply), checkpoint,
                "report_refresh_stream")
-    try:
-        return spark.read.parquet(log_path).select(*[f.split()[0] for f in REFRESH_LOG_SCHEMA.split(", ")])
-    except Exception:
+    columns = [f.split()[0] for f in REFRESH_LOG_SCHEMA.split(", ")]
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], REFRESH_LOG_SCHEMA)
+    return spark.read.parquet(log_path).select(*columns)
 
 
 def run_population_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
