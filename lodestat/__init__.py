@@ -16,3 +16,12 @@ SparkSession.  Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run inside Python workers
+# (pandas UDFs, mapInPandas bodies, the store and transports) are pickled
+# by value, so executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
