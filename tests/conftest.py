@@ -31,3 +31,13 @@ def sf001(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="lodestat-test-")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request, data_root):
+    """Each table set the SQL comparisons run over: a regular one and the
+    small one with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path

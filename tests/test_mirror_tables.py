@@ -12,5 +12,5 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("job,sql,name", SQL_CASES, ids=[c[2] for c in SQL_CASES])
-def test_matches_sql(spark, sf01, job, sql, name):
-    assert_same_bag(job(spark, sf01), duck(sf01, sql))
+def test_matches_sql(spark, table_dir, job, sql, name):
+    assert_same_bag(job(spark, table_dir), duck(table_dir, sql))

@@ -16,8 +16,8 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_matches_sql(spark, sf01, job, sql):
-    assert_same_bag(job(spark, sf01), duck(sf01, sql))
+def test_matches_sql(spark, table_dir, job, sql):
+    assert_same_bag(job(spark, table_dir), duck(table_dir, sql))
 
 
 def _fixture_rows(spark):
