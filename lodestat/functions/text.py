@@ -16,6 +16,8 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_WHITESPACE_CHARS = tuple(WHITESPACE)
+
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a fraction alone) and an optional exponent.  NaN and Infinity are not
 # numbers here.
@@ -27,8 +29,16 @@ MISSING_MARKERS = ("", "NA", "-")
 
 def trim_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space (any of WHITESPACE); null
-    stays null and inner text is untouched."""
-    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
+    stays null and inner text is untouched.
+
+    Padding is almost always plain spaces, which Spark's ``trim`` removes
+    cheaply; the trim over the whole character set (several times slower
+    per value) runs only when an end character is still white space."""
+    c = F.col(col) if isinstance(col, str) else col
+    spaced = F.trim(c)
+    at_edge = (F.substring(spaced, 1, 1).isin(*_WHITESPACE_CHARS)
+               | F.substring(spaced, -1, 1).isin(*_WHITESPACE_CHARS))
+    return F.when(at_edge, F.btrim(spaced, F.lit(WHITESPACE))).otherwise(spaced)
 
 
 def is_decimal(text: Column) -> Column:
