@@ -10,13 +10,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job of this library expects on any cluster: adaptive execution
-# (coalescing small shuffles, splitting skewed partitions) and UTC timestamps.
+# (coalescing small shuffles, splitting skewed partitions), UTC timestamps
+# and a disk-backed streaming state store.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state in RocksDB: off-heap, spills to local disk, scales to
+    # state far larger than executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

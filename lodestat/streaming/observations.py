@@ -1,9 +1,11 @@
 """Streams over landed series rows: running yearly totals, the best year
 per series and the current-value table.
 
-The aggregation state lives in Spark's state store (checkpointed, one
-partition per key hash); each micro-batch emits the keys it changed with
-their full new values, which are upserted into a snapshot table.
+The totals keep their aggregation state in Spark's state store
+(checkpointed, partitioned by key hash); each micro-batch emits the keys it
+changed with their full new values, which are upserted into a snapshot
+table.  The current-value table is merged batch by batch instead, since the
+table is itself the state.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lodestat.operators.groups import max_struct
 from lodestat.operators.snapshots import SnapshotTable
-from lodestat.plans.observations import OBSERVATION_KEY, clean_observations
+from lodestat.plans.observations import OBSERVATION_KEY, clean_observations, merge_observations
 from lodestat.plans.series_reports import best_year_from_totals
 from lodestat.session import work_dir
 from lodestat.streaming.common import read_stream, run_to_end, schema_of, source_path
@@ -31,18 +33,6 @@ def running_totals(stream: DataFrame) -> DataFrame:
         F.sum("value").alias("total_value"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def running_current(stream: DataFrame) -> DataFrame:
-    """Streaming current value per (series_id, year, period)."""
-    clean = clean_observations(stream).where(F.col("year").isNotNull())
-    return clean.groupBy(*OBSERVATION_KEY).agg(
-        max_struct([F.col("landed_at"), F.col("value")],
-                   [F.col("value"), F.col("footnote_codes"), F.col("source_key"), F.col("landed_at")],
-                   name="_win"),
-        F.count(F.lit(1)).alias("n_versions")
-    ).select(*OBSERVATION_KEY, "_win.value", "_win.footnote_codes", "_win.source_key",
-             "_win.landed_at", "n_versions")
-
-
 def stream_yearly_totals(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Keep a yearly-totals table at ``table_path`` up to date."""
     spark = stream.sparkSession
@@ -74,15 +64,20 @@ def stream_best_year(stream: DataFrame, totals_path: str, report_path: str, chec
 
 
 def stream_current_observations(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """Merge every micro-batch into the current-value table."""
+    """Merge every micro-batch into the current-value table.
+
+    The table itself is the state: version N is the merge of the latest
+    version before N with micro-batch N (merge_observations), so a replayed
+    batch rebuilds the same version and nothing is counted twice.  No copy
+    of the table is kept in the streaming state store."""
     spark = stream.sparkSession
     table = SnapshotTable(spark, table_path, OBSERVATION_KEY, CURRENT_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_batch(batch, batch_id)
+        merged = merge_observations(table.read(before=batch_id), batch)
+        table.replace(merged, batch_id)
 
-    run_to_end(running_current(stream).writeStream.outputMode("update").foreachBatch(apply),
-               checkpoint, "current_observations_stream")
+    run_to_end(stream.writeStream.foreachBatch(apply), checkpoint, "current_observations_stream")
     return table.read()
 
 
