@@ -91,24 +91,45 @@ def run_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                           f"{base}/run", f"{base}/arrivals")
 
 
+def request_starts(responses: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Tag every attempt with the (requested_at, response_id) of the attempt
+    numbered 1 that started its request: the latest such attempt of the
+    same (endpoint, object_key) at or before it.
+
+    A key's timeline is cut into buckets of ``bucket_seconds`` so a key
+    with a large share of the attempts is spread over many tasks: starts
+    are filled within each (key, bucket), and attempts that precede the
+    first start of their bucket take the last start of the latest earlier
+    bucket, looked up in a small per-(key, bucket) table.  The result does
+    not depend on the bucket size."""
+    from pyspark.sql import Window
+    key = ["endpoint", "object_key"]
+    start = F.when(F.col("attempt") == 1, F.struct("requested_at", "response_id"))
+    tagged = responses.withColumn("_bucket", F.floor(F.unix_micros("requested_at") / (bucket_seconds * 1_000_000)))
+    in_bucket = Window.partitionBy(*key, "_bucket").orderBy("requested_at", "response_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = tagged.withColumn("_start", F.max(start).over(in_bucket))
+    last_per_bucket = tagged.groupBy(*key, "_bucket").agg(F.max("_start").alias("_last"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_per_bucket.select(*key, "_bucket", F.max("_last").over(earlier).alias("_carry"))
+    return (tagged.join(carry, [*key, "_bucket"], "left")
+            .withColumn("_start", F.coalesce("_start", "_carry")).drop("_bucket", "_carry"))
+
+
 def api_call_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Group logged attempts into requests and say how each request ended.
 
     Per (endpoint, object_key), in request-time order, an attempt numbered 1
     starts a request and later attempts belong to the latest start before
-    them.  One row per request: start time, attempts, the ordered statuses,
-    the final status and the outcome: 'succeeded' (first try), 'succeeded
-    after retries', 'rejected' (a final non-200 status that is not retried:
-    the key stays unchanged) or 'gave up' (still a retryable status or no
-    response after the allowed retries).
+    them (request_starts).  One row per request: first and last attempt
+    time, attempts, the ordered statuses, the final status and the outcome:
+    'succeeded' (first try), 'succeeded after retries', 'rejected' (a final
+    non-200 status that is not retried: the key stays unchanged) or 'gave
+    up' (still a retryable status or no response after the allowed
+    retries).  Attempts logged before any start form one request per key.
     """
-    from pyspark.sql import Window
-    order = Window.partitionBy("endpoint", "object_key").orderBy("requested_at", "response_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = responses.select(
-        "endpoint", "object_key", "requested_at", "response_id", "attempt", "status",
-        F.max(F.when(F.col("attempt") == 1, F.struct("requested_at", "response_id"))).over(order)
-        .alias("_start"))
+    tagged = request_starts(responses.select("endpoint", "object_key", "requested_at", "response_id",
+                                             "attempt", "status"))
     per_request = tagged.groupBy("endpoint", "object_key", "_start").agg(
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),

@@ -70,3 +70,17 @@ def test_call_outcomes(spark):
                                      "requested_at timestamp, attempt int, status int")
     got = [(r.n_attempts, r.outcome) for r in ingest.api_call_outcomes(df).orderBy("first_requested_at").collect()]
     assert got == [(2, "succeeded after retries"), (1, "rejected"), (2, "gave up"), (1, "succeeded")]
+
+
+def test_request_starts_do_not_depend_on_bucket_size(spark, sf01):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from lodestat.sources.tables import read_table
+    rows = read_table(spark, sf01, "api_responses")
+    whole = Window.partitionBy("endpoint", "object_key").orderBy("requested_at", "response_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expected = rows.select("response_id", F.max(F.when(F.col("attempt") == 1, F.struct("requested_at", "response_id")))
+                           .over(whole).alias("_start"))
+    for seconds in (1, 60, 86400 * 400):
+        got = ingest.request_starts(rows, bucket_seconds=seconds).select("response_id", "_start")
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
