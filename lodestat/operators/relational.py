@@ -34,6 +34,15 @@ def checked_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[
     return saved, saved.count() <= max_rows
 
 
+def broadcastable(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` saved in the checkpoint folder, marked for broadcast when it
+    has at most ``max_rows`` rows.  Use it for the small side of a join on
+    a low-cardinality key (a crawl root, a key prefix), where a shuffle
+    join would send every row of one key value to one task."""
+    saved, small = checked_small(df, max_rows)
+    return F.broadcast(saved) if small else saved
+
+
 def enrich(facts: DataFrame, dim: DataFrame, on: str, how: str = "inner",
            max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Equi-join facts with a dimension on one key column; the key appears

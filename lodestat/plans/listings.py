@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lodestat.functions.html import links
 from lodestat.functions.urls import last_segment, percent_decode, strip_fragment, url_path
 from lodestat.operators.groups import latest_per_key, min_struct
+from lodestat.operators.relational import broadcastable
 from lodestat.session import ensure_checkpoint_dir
 from lodestat.sources.tables import read_table
 
@@ -149,7 +150,7 @@ def crawl_manifest(pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
 
 
 def manifest_from_walk(files: DataFrame, visits: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    outcomes = root_outcomes(visits, max_depth)
+    outcomes = broadcastable(root_outcomes(visits, max_depth))
     best = files.groupBy("root", "url").agg(
         min_struct([-F.length("rel_path"), F.col("rel_path")], [F.col("rel_path")], name="_p"))
     ok_files = (best.join(outcomes.where("ok"), "root", "left_semi")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lodestat.functions.urls import host_label, last_segment
 from lodestat.operators.groups import latest_per_key
+from lodestat.operators.relational import broadcastable
 from lodestat.plans import listings
 from lodestat.sources.tables import read_table
 
@@ -66,9 +67,7 @@ class MirrorPlan:
 
     @cached_property
     def roots(self) -> DataFrame:
-        return self.manifest.groupBy("root").agg(
-            (F.count_if(F.col("error").isNotNull()) == 0).alias("ok")).withColumn(
-            "prefix", object_prefix(F.col("root")))
+        return crawl_roots(self.manifest)
 
     @cached_property
     def probes(self) -> DataFrame:
@@ -76,7 +75,7 @@ class MirrorPlan:
 
     @cached_property
     def keys(self) -> DataFrame:
-        return manifest_object_keys(self.manifest)
+        return manifest_object_keys(self.manifest, self.roots)
 
     @property
     def changes(self) -> DataFrame:
@@ -91,7 +90,7 @@ class MirrorPlan:
     @property
     def orphans(self) -> DataFrame:
         if self._orphans is None:
-            self._orphans = find_orphans(self.state, self.manifest, self.keys).checkpoint()
+            self._orphans = find_orphans(self.state, self.manifest, self.keys, self.roots).checkpoint()
         return self._orphans
 
     def outcomes(self) -> DataFrame:
@@ -119,12 +118,20 @@ def probe_versions(probes: DataFrame) -> DataFrame:
         "get_status", "content_length", "error")
 
 
-def manifest_object_keys(manifest: DataFrame) -> DataFrame:
+def crawl_roots(manifest: DataFrame) -> DataFrame:
+    """One row per crawled root: whether it succeeded and its key prefix.
+    A handful of rows, checked and broadcast to the joins on ``root``."""
+    return broadcastable(manifest.groupBy("root").agg(
+        (F.count_if(F.col("error").isNotNull()) == 0).alias("ok")).withColumn(
+        "prefix", object_prefix(F.col("root"))))
+
+
+def manifest_object_keys(manifest: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Target key of each file of a root that succeeded: the root's prefix
     followed by the relative path, backslashes turned into '/'."""
+    roots = crawl_roots(manifest) if roots is None else roots
     files = manifest.where(F.col("url").isNotNull())
-    failed = manifest.where(F.col("error").isNotNull()).select("root")
-    ok_files = files.join(failed, "root", "left_anti")
+    ok_files = files.join(roots.where("ok").select("root"), "root", "left_semi")
     return ok_files.select(
         "root", "url", "rel_path",
         F.concat(object_prefix(F.col("root")), F.replace("rel_path", F.lit("\\"), F.lit("/")))
@@ -147,12 +154,13 @@ def detect_changes(keys: DataFrame, probes: DataFrame, state: DataFrame) -> Data
                          "state_last_modified", action.alias("action"))
 
 
-def find_orphans(state: DataFrame, manifest: DataFrame, keys: DataFrame) -> DataFrame:
+def find_orphans(state: DataFrame, manifest: DataFrame, keys: DataFrame,
+                 roots: DataFrame | None = None) -> DataFrame:
     """State rows under a root that succeeded whose URL that root no longer
     lists, with their state token.  ``live_key`` marks an object key some
     listed file still maps to, whose object must stay."""
-    ok_roots = manifest.groupBy("root").agg(F.count_if(F.col("error").isNotNull()).alias("_bad")) \
-        .where("_bad = 0").select("root")
+    roots = crawl_roots(manifest) if roots is None else roots
+    ok_roots = roots.where("ok").select("root")
     listed = manifest.where(F.col("url").isNotNull()).select("root", "url")
     candidates = state.withColumn("root", root_of_url(F.col("url"))) \
         .join(ok_roots, "root", "left_semi")

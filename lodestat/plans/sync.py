@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestat.operators.snapshots import SnapshotTable
-from lodestat.plans.mirror import MirrorPlan, prefix_of_key, root_of_url
+from lodestat.operators.relational import broadcastable
+from lodestat.plans.mirror import MirrorPlan, root_of_url
 from lodestat.sources.http import RetryPolicy, request_with_retries
 from lodestat.sources.store import ObjectStore, delete_objects
 from lodestat.sources.tables import write_and_reload
@@ -88,8 +89,8 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
     ``version`` of the snapshot table at ``state_table``."""
     spark = plan.state.sparkSession
     keys_per_root = plan.keys.groupBy("root").agg(F.count(F.lit(1)).alias("n_files"))
-    roots = plan.roots.join(keys_per_root, "root", "left").select(
-        "root", "prefix", (F.col("ok") & (F.coalesce("n_files", F.lit(0)) > 0)).alias("usable"))
+    roots = broadcastable(plan.roots.join(keys_per_root, "root", "left").select(
+        "root", "prefix", (F.col("ok") & (F.coalesce("n_files", F.lit(0)) > 0)).alias("usable")))
     usable = roots.where("usable").select("root", "prefix")
     failed_roots = roots.where(~F.col("usable")).select("root")
     state_roots = plan.state.select(root_of_url(F.col("url")).alias("root")).distinct()
