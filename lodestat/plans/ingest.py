@@ -26,7 +26,7 @@ from lodestat.sources.tables import read_table, write_and_reload
 
 RESPONSES_SCHEMA = ("response_id long, endpoint string, object_key string, requested_at timestamp, "
                     "attempt int, status int, content_encoding string, body binary")
-WRITE_SCHEMA = "object_key string, size long, arrived_at timestamp, error string"
+WRITE_SCHEMA = "object_key string, response_id long, size long, arrived_at timestamp, error string"
 
 
 def fetch_endpoints(endpoints: DataFrame, fetch, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
@@ -50,23 +50,23 @@ def fetch_endpoints(endpoints: DataFrame, fetch, policy: RetryPolicy = RetryPoli
 
 def write_contents(contents: DataFrame, store: ObjectStore) -> DataFrame:
     """Overwrite each ``object_key`` with its ``content``; one row per key
-    with the stored size, the write time and any error."""
+    with its response id, the stored size, the write time and any error."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for key, content in zip(pdf["object_key"], pdf["content"]):
+            for key, rid, content in zip(pdf["object_key"], pdf["response_id"], pdf["content"]):
                 if content is None:
-                    out.append((key, None, None, "content not decodable"))
+                    out.append((key, rid, None, None, "content not decodable"))
                     continue
                 try:
                     size = store.put(key, [bytes(content)])
-                    out.append((key, size, now_utc(), None))
+                    out.append((key, rid, size, now_utc(), None))
                 except OSError as exc:
-                    out.append((key, None, None, f"write failed: {exc}"))
-            yield pd.DataFrame(out, columns=["object_key", "size", "arrived_at", "error"])
+                    out.append((key, rid, None, None, f"write failed: {exc}"))
+            yield pd.DataFrame(out, columns=["object_key", "response_id", "size", "arrived_at", "error"])
 
-    return contents.select("object_key", "content").mapInPandas(run, WRITE_SCHEMA)
+    return contents.select("object_key", "response_id", "content").mapInPandas(run, WRITE_SCHEMA)
 
 
 def land_responses(responses: DataFrame, store: ObjectStore, out_dir: str, arrival_log: str) -> DataFrame:
@@ -77,8 +77,11 @@ def land_responses(responses: DataFrame, store: ObjectStore, out_dir: str, arriv
     accepted and rejected counts."""
     landed = write_and_reload(landed_contents(responses), f"{out_dir}/landed")
     written = write_and_reload(write_contents(landed, store), f"{out_dir}/writes")
+    # The message id is derived from the key and the landed response, so a
+    # repeated landing repeats the id and readers drop the copy.
     arrivals = written.where(F.col("error").isNull()).select(
-        F.expr("uuid()").alias("message_id"), "object_key",
+        F.sha2(F.concat_ws("#", "object_key", F.col("response_id").cast("string")), 256).alias("message_id"),
+        "object_key",
         F.lit("ObjectCreated:Put").alias("event_name"), "size", "arrived_at")
     arrivals.write.mode("append").parquet(arrival_log)
     return landed
