@@ -26,10 +26,11 @@ ROOT_PATHS = ("/pub/ts/", "/pub/archive/")
 MAX_DEPTH = 10
 
 
-def current_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each listing URL (ties to the larger page_id)."""
-    return latest_per_key(pages.select("url", "page_id", "fetched_at", "status", "html"),
-                          ["url"], ["fetched_at", "page_id"])
+def current_pages(pages: DataFrame, with_html: bool = True) -> DataFrame:
+    """The latest fetch of each listing URL (ties to the larger page_id);
+    without ``with_html`` the page bodies are left out of the aggregation."""
+    columns = ["url", "page_id", "fetched_at", "status"] + (["html"] if with_html else [])
+    return latest_per_key(pages.select(*columns), ["url"], ["fetched_at", "page_id"])
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -96,9 +97,14 @@ def walk(pages: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataF
     checkpointed; the loop asks Spark only whether the next frontier is
     empty.
     """
-    ensure_checkpoint_dir(pages.sparkSession)
-    entries = link_entries(pages).checkpoint()
-    status = current_pages(pages).select("url", "status").checkpoint()
+    spark = pages.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The entries and page statuses are hash-partitioned on the page URL
+    # once and checkpointed with that partitioning, so each level's joins
+    # shuffle only the (small) frontier.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = link_entries(pages).repartition(n, "page_url").checkpoint()
+    status = current_pages(pages, with_html=False).select("url", "status").repartition(n, "url").checkpoint()
     frontier = crawl_roots(pages).select("root", F.col("root").alias("url"),
                                          F.lit("").alias("rel_dir"), F.lit(0).alias("depth"))
     files_levels, visit_levels = [], []
