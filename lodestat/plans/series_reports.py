@@ -104,6 +104,29 @@ def approx_total_median(totals: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("total_value", 0.5, accuracy).alias("median_total"))
 
 
+QUARTERS = ["Q01", "Q02", "Q03", "Q04"]
+
+
+def series_gaps(clean: DataFrame) -> DataFrame:
+    """Quarters without any observation: for each series and each year from
+    its first to its last year, the codes Q01-Q04 that no row carries
+    (a year with no rows at all misses all four).  Only years with a gap
+    are listed.  The per-year lists hold at most four codes, and the year
+    span of a series is at most the calendar range of the data."""
+    dated = clean.where(F.col("year").isNotNull())
+    present = (dated.where(F.col("period").isin(*QUARTERS))
+               .groupBy("series_id", "year").agg(F.collect_set("period").alias("_present")))
+    spans = dated.groupBy("series_id").agg(F.min("year").alias("_lo"), F.max("year").alias("_hi"))
+    years = spans.select("series_id", F.explode(F.sequence("_lo", "_hi")).alias("year"))
+    quarters = F.array(*[F.lit(q) for q in QUARTERS])
+    gaps = years.join(present, ["series_id", "year"], "left").select(
+        "series_id", "year",
+        F.array_sort(F.array_except(quarters, F.coalesce("_present", F.array().cast("array<string>"))))
+        .alias("missing"))
+    return gaps.where(F.size("missing") > 0).select(
+        "series_id", "year", F.size("missing").cast("bigint").alias("n_missing"), "missing")
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_observations(_observations(spark, data_dir))
 
@@ -129,6 +152,10 @@ def run_top_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_totals(yearly_totals(_clean(spark, data_dir)))
 
 
+def run_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_gaps(_clean(spark, data_dir))
+
+
 def run_series_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_slice(_clean(spark, data_dir))
 
@@ -185,3 +212,16 @@ totals AS (SELECT series_id, year, SUM(value) AS total FROM clean GROUP BY serie
 SELECT series_id, COUNT(*) AS n_years, AVG(total) AS mean_total, STDDEV_SAMP(total) AS stddev_total
 FROM totals WHERE year IS NOT NULL AND total IS NOT NULL GROUP BY series_id
 """
+
+SERIES_GAPS_SQL = f"""
+WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
+dated AS (SELECT * FROM clean WHERE year IS NOT NULL),
+spans AS (SELECT series_id, MIN(year) AS lo, MAX(year) AS hi FROM dated GROUP BY series_id),
+years AS (SELECT series_id, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS year FROM spans),
+quarters AS (SELECT unnest(['Q01', 'Q02', 'Q03', 'Q04']) AS period),
+missing AS (SELECT y.series_id, y.year, q.period FROM years y CROSS JOIN quarters q
+            WHERE NOT EXISTS (SELECT 1 FROM dated d WHERE d.series_id = y.series_id
+                              AND d.year = y.year AND d.period = q.period))
+SELECT series_id, year, COUNT(*) AS n_missing, list_sort(list(period)) AS missing
+FROM missing GROUP BY series_id, year
+"""

@@ -12,6 +12,7 @@ SQL_CASES = [
     (sr.run_top_totals, sr.TOP_TOTALS_SQL),
     (sr.run_series_slice, sr.SERIES_SLICE_SQL),
     (sr.run_series_value_stats, sr.SERIES_VALUE_STATS_SQL),
+    (sr.run_series_gaps, sr.SERIES_GAPS_SQL),
 ]
 
 
@@ -80,3 +81,10 @@ def test_approx_median_rank_within_bounds(spark):
     assert abs(ordered.index(got["a"][1]) + 1 - math.ceil(11 / 2)) <= 1
     assert got["b"] == (1, 1.0)
     assert "c" not in got
+
+
+def test_series_gaps_fixture(spark):
+    got = {(r.series_id, r.year): r.missing for r in sr.series_gaps(clean_observations(_fixture_rows(spark))).collect()}
+    assert got[("PRS30006032", 2012)] == ["Q02", "Q03", "Q04"]
+    assert got[("PRS30006032", 2015)] == ["Q01", "Q02", "Q03", "Q04"]   # a year without rows
+    assert got[("PRS30006032", 2014)] == ["Q02", "Q03", "Q04"]          # Q05 is not a quarter
