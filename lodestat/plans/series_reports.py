@@ -225,3 +225,14 @@ missing AS (SELECT y.series_id, y.year, q.period FROM years y CROSS JOIN quarter
 SELECT series_id, year, COUNT(*) AS n_missing, list_sort(list(period)) AS missing
 FROM missing GROUP BY series_id, year
 """
+
+BEST_YEAR_CURRENT_SQL = f"""
+WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
+current AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id, year, period
+                                         ORDER BY landed_at DESC, value DESC NULLS LAST) AS rn
+            FROM clean WHERE year IS NOT NULL),
+totals AS (SELECT series_id, year, SUM(value) AS total FROM current WHERE rn = 1 GROUP BY series_id, year),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id
+                 ORDER BY total DESC NULLS LAST, year ASC) AS rn FROM totals)
+SELECT series_id, year, total AS value FROM ranked WHERE rn = 1
+"""

@@ -74,3 +74,20 @@ def run_arrivals_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_arrival_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "arrival_counts_stream")
     return stream_arrival_counts(_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
+
+
+# What the arrival streams end with once the whole log is consumed, stated
+# in DuckDB SQL over the log read as a table.
+ARRIVALS_FILTERED_SQL = f"""
+SELECT message_id, object_key, arrived_at FROM arrivals WHERE starts_with(object_key, '{WATCHED_PREFIX}')
+"""
+
+ARRIVALS_DEDUP_SQL = """
+SELECT DISTINCT message_id, object_key, event_name, size, arrived_at FROM arrivals
+"""
+
+ARRIVAL_COUNTS_SQL = """
+WITH once AS (SELECT DISTINCT message_id, object_key, size, arrived_at FROM arrivals)
+SELECT object_key, COUNT(*) AS n_messages, MAX(arrived_at) AS last_arrived_at, SUM(size) AS total_size
+FROM once GROUP BY object_key
+"""

@@ -13,6 +13,7 @@ SQL_CASES = [
     (sr.run_series_slice, sr.SERIES_SLICE_SQL),
     (sr.run_series_value_stats, sr.SERIES_VALUE_STATS_SQL),
     (sr.run_series_gaps, sr.SERIES_GAPS_SQL),
+    (sr.run_best_year_current, sr.BEST_YEAR_CURRENT_SQL),
 ]
 
 

@@ -126,3 +126,19 @@ def test_report_refresh_only_on_arrivals(spark, sf01, scratch):
     log = run().collect()
     assert len(log) == 1 and log[0].n_arrivals == rows.where(F.col("object_key").startswith("population/")).count()
     assert run().count() == 1
+
+
+STREAM_SQL = [
+    (arr.run_arrivals_filtered, arr.ARRIVALS_FILTERED_SQL),
+    (arr.run_arrivals_dedup, arr.ARRIVALS_DEDUP_SQL),
+    (arr.run_arrival_counts_stream, arr.ARRIVAL_COUNTS_SQL),
+    (sobs.run_yearly_totals_stream, sr.YEARLY_TOTALS_SQL),
+    (sobs.run_best_year_stream, sr.BEST_YEAR_SQL),
+    (sobs.run_current_observations_stream, obs.CURRENT_OBSERVATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_SQL, ids=[j.__name__ for j, _ in STREAM_SQL])
+def test_stream_end_state_matches_sql(spark, table_dir, job, sql):
+    from tests.compare import assert_same_bag, duck
+    assert_same_bag(job(spark, table_dir), duck(table_dir, sql))
