@@ -10,6 +10,10 @@ unreadable, so that a partial manifest never turns live files into orphans.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from lodestat.functions.urls import last_segment, percent_decode, strip_fragment
 from lodestat.operators.groups import latest_per_key, min_struct
 from lodestat.operators.relational import broadcastable
 from lodestat.session import ensure_checkpoint_dir
+from lodestat.sources.http import RetryPolicy, request_with_retries
+from lodestat.sources.store import now_utc
 from lodestat.sources.tables import read_table
 
 # Paths of the crawl roots on every host, and how deep below a root the
@@ -86,6 +92,47 @@ def crawl_roots(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("url").alias("root")).where(url_path("root").isin(*ROOT_PATHS)).distinct()
 
 
+def _walk_level(frontier: DataFrame, status: DataFrame, entries: DataFrame):
+    """One level of the walk: the frontier's visits, the files it lists and
+    the next frontier."""
+    visited = frontier.join(status, "url", "left")
+    children = (visited.where(F.col("status") == 200)
+                .join(entries.withColumnRenamed("url", "child").withColumnRenamed("page_url", "url"), "url"))
+    files = children.where(~F.col("is_dir")).select(
+        "root", F.col("child").alias("url"), F.concat("rel_dir", "name").alias("rel_path"))
+    nxt = children.where(F.col("is_dir")).select(
+        "root", F.col("child").alias("url"), F.concat("rel_dir", "name", F.lit("/")).alias("rel_dir"),
+        (F.col("depth") + 1).alias("depth")).distinct()
+    return visited.select("root", "url", "depth", "status"), files, nxt
+
+
+def _walk_loop(spark: SparkSession, frontier: DataFrame, lookup, max_depth: int):
+    """Run levels until the frontier is empty.  ``lookup(frontier)`` returns
+    the (status, entries) tables to join the frontier with; each frontier is
+    checkpointed, and the loop asks Spark only whether it is empty."""
+    files_levels, visit_levels = [], []
+    depth = 0
+    while True:
+        frontier = frontier.checkpoint()
+        if frontier.isEmpty():
+            break
+        if depth > max_depth:
+            visit_levels.append(frontier.select("root", "url", "depth", F.lit(None).cast("int").alias("status")))
+            break
+        status, entries = lookup(frontier)
+        visits, files, frontier = _walk_level(frontier, status, entries)
+        visit_levels.append(visits)
+        files_levels.append(files)
+        depth += 1
+    files = _union_all(files_levels, "root string, url string, rel_path string", spark)
+    visits = _union_all(visit_levels, "root string, url string, depth int, status int", spark)
+    return files, visits
+
+
+def _root_frontier(roots: DataFrame) -> DataFrame:
+    return roots.select("root", F.col("root").alias("url"), F.lit("").alias("rel_dir"), F.lit(0).alias("depth"))
+
+
 def walk(pages: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
     """Breadth-first walk from every root through the directory entries of
     current pages.
@@ -93,9 +140,7 @@ def walk(pages: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataF
     Returns ``files`` (root, url, rel_path) for every file entry reached and
     ``visits`` (root, url, depth, status) for every directory reached, with
     status null when the directory has no page; depth max_depth + 1 marks a
-    directory beyond the limit, which is not visited.  Each level is
-    checkpointed; the loop asks Spark only whether the next frontier is
-    empty.
+    directory beyond the limit, which is not visited.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
@@ -105,35 +150,60 @@ def walk(pages: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataF
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = link_entries(pages).repartition(n, "page_url").checkpoint()
     status = current_pages(pages, with_html=False).select("url", "status").repartition(n, "url").checkpoint()
-    frontier = crawl_roots(pages).select("root", F.col("root").alias("url"),
-                                         F.lit("").alias("rel_dir"), F.lit(0).alias("depth"))
-    files_levels, visit_levels = [], []
-    depth = 0
-    while True:
-        frontier = frontier.checkpoint()
-        if frontier.isEmpty():
-            break
-        if depth > max_depth:
-            visit_levels.append(frontier.select("root", "url", "depth", F.lit(None).cast("int").alias("status")))
-            break
-        visited = frontier.join(status, "url", "left")
-        visit_levels.append(visited.select("root", "url", "depth", "status"))
-        children = (visited.where(F.col("status") == 200)
-                    .join(entries.withColumnRenamed("url", "child").withColumnRenamed("page_url", "url"), "url"))
-        files_levels.append(children.where(~F.col("is_dir")).select(
-            "root", F.col("child").alias("url"), F.concat("rel_dir", "name").alias("rel_path")))
-        frontier = children.where(F.col("is_dir")).select(
-            "root", F.col("child").alias("url"), F.concat("rel_dir", "name", F.lit("/")).alias("rel_dir"),
-            (F.col("depth") + 1).alias("depth")).distinct()
-        depth += 1
-    files = _union_all(files_levels, "root string, url string, rel_path string", pages)
-    visits = _union_all(visit_levels, "root string, url string, depth int, status int", pages)
-    return files, visits
+    return _walk_loop(spark, _root_frontier(crawl_roots(pages)), lambda _: (status, entries), max_depth)
+
+
+PAGE_SCHEMA = "page_id long, url string, fetched_at timestamp, status int, html string"
+
 
+def fetch_pages(urls: DataFrame, fetch, policy=None) -> DataFrame:
+    """Fetch the listing page of every ``url`` row through the transport
+    ``fetch`` (see lodestat.sources.http), retrying transient failures; one
+    row per URL in the shape of ``listing_pages``.  Invalid UTF-8 bytes of
+    a body are dropped."""
+    policy = policy or RetryPolicy()
 
-def _union_all(frames: list[DataFrame], schema: str, like: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for url in pdf["url"]:
+                last = request_with_retries(fetch, {"url": url}, policy)[-1]
+                html = (last.body or b"").decode("utf-8", errors="ignore") if last.status == 200 else ""
+                out.append((uuid.uuid4().int >> 65, url, now_utc(), last.status, html))
+            yield pd.DataFrame(out, columns=["page_id", "url", "fetched_at", "status", "html"])
+
+    return urls.select("url").mapInPandas(run, PAGE_SCHEMA)
+
+
+def crawl_live(spark: SparkSession, roots: list[str], fetch, max_depth: int = MAX_DEPTH,
+               policy=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Crawl the server itself: each level fetches the pages of the
+    directories reached (each directory once), extracts their entries and
+    joins them with the frontier.  Returns (manifest, visits, pages), the
+    manifest shaped as crawl_manifest's."""
+    ensure_checkpoint_dir(spark)
+    fetched: list[tuple[DataFrame, DataFrame, DataFrame]] = []
+
+    def lookup(frontier: DataFrame):
+        wanted = frontier.select("url").distinct()
+        for pages, _, _ in fetched:
+            wanted = wanted.join(pages.select("url"), "url", "left_anti")
+        pages = fetch_pages(wanted, fetch, policy).checkpoint()
+        fetched.append((pages, pages.select("url", "status"), link_entries(pages).checkpoint()))
+        status = _union_all([f[1] for f in fetched], "url string, status int", spark)
+        entries = _union_all([f[2] for f in fetched], "page_url string, url string, name string, is_dir boolean",
+                             spark)
+        return status, entries
+
+    root_df = spark.createDataFrame([(r,) for r in roots], "root string")
+    files, visits = _walk_loop(spark, _root_frontier(root_df), lookup, max_depth)
+    pages = _union_all([f[0] for f in fetched], PAGE_SCHEMA, spark)
+    return manifest_from_walk(files, visits, max_depth), visits, pages
+
+
+def _union_all(frames: list[DataFrame], schema: str, spark: SparkSession) -> DataFrame:
     if not frames:
-        return like.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

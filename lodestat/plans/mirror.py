@@ -10,8 +10,11 @@ Applying the plan (copying and deleting objects) lives in
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from lodestat.functions.urls import host_label, last_segment
 from lodestat.operators.groups import latest_per_key
 from lodestat.operators.relational import broadcastable
 from lodestat.plans import listings
+from lodestat.sources.http import RetryPolicy, request_with_retries
+from lodestat.sources.store import now_utc
 from lodestat.sources.tables import read_table
 
 MIRROR_PREFIX = "mirror/"
@@ -50,8 +55,9 @@ class MirrorPlan:
     first use; the crawl manifest and the change and orphan tables, which
     several outputs share, are checkpointed once."""
 
-    def __init__(self, pages: DataFrame, probes: DataFrame, state: DataFrame,
-                 stored: DataFrame | None = None, max_depth: int = listings.MAX_DEPTH):
+    def __init__(self, pages: DataFrame | None, probes: DataFrame, state: DataFrame,
+                 stored: DataFrame | None = None, max_depth: int = listings.MAX_DEPTH,
+                 manifest: DataFrame | None = None):
         self.pages = pages
         self.raw_probes = probes
         self.state = state.select("url", "object_key", "last_modified")
@@ -59,9 +65,12 @@ class MirrorPlan:
         self.max_depth = max_depth
         self._changes = None
         self._orphans = None
+        if manifest is not None:
+            self.manifest = manifest.checkpoint()
 
     @cached_property
     def manifest(self) -> DataFrame:
+        """The crawl manifest of the listing pages (or the one given)."""
         files, visits = listings.walk(self.pages, self.max_depth)
         return listings.manifest_from_walk(files, visits, self.max_depth).checkpoint()
 
@@ -106,6 +115,34 @@ class MirrorPlan:
         return purge_plan(self.stored, self.roots, self.keys)
 
 
+PROBE_SCHEMA = ("probe_id long, url string, probed_at timestamp, head_status int, last_modified string, "
+                "get_status int, content_length long, error string")
+
+
+def probe_files(files: DataFrame, fetch_head, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """HEAD every ``url`` row through the transport (retrying transient
+    failures) and record its version token: the Last-Modified header, ''
+    when the server sends none.  One row per URL in the shape of the probe
+    log; a request that got no response has a null status and the error."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for url in pdf["url"]:
+                last = request_with_retries(fetch_head, {"url": url}, policy)[-1]
+                headers = {k.lower(): v for k, v in (last.headers or {}).items()}
+                ok = last.status == 200
+                length = headers.get("content-length")
+                error = last.error if last.status is None else (None if ok else f"HTTP {last.status}")
+                out.append((uuid.uuid4().int >> 65, url, now_utc(), last.status,
+                            headers.get("last-modified", "") if ok else None, None,
+                            int(length) if ok and length and length.isdigit() else None, error))
+            yield pd.DataFrame(out, columns=["probe_id", "url", "probed_at", "head_status", "last_modified",
+                                             "get_status", "content_length", "error"])
+
+    return files.select("url").distinct().mapInPandas(run, PROBE_SCHEMA)
+
+
 def probe_versions(probes: DataFrame) -> DataFrame:
     """Latest probe of each URL (ties to the larger probe_id).  ``ok`` when
     the HEAD answered 200 without error; last_modified is '' for a missing

@@ -15,7 +15,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from lodestat.functions.formatting import format_thousands
 from lodestat.functions.payloads import decode_body, response_content
 from lodestat.functions.text import to_bigint_truncated, to_int_year, trim_ws
-from lodestat.operators.clean import normalized_names
+from lodestat.operators.aggregate import summary_stats
+from lodestat.operators.clean import flatten_records, normalized_names
 from lodestat.operators.groups import latest_per_key, max_struct, min_struct
 from lodestat.sources.tables import read_table
 
@@ -76,8 +77,8 @@ def clean_records(records: DataFrame) -> DataFrame:
 def document_records(documents: DataFrame, keep: list[str]) -> DataFrame:
     """One cleaned row per element of each document's ``data`` array, with
     the ``keep`` columns of its document.  Repeated records are kept."""
-    parsed = documents.select(*keep, F.inline(F.from_json("text", DOCUMENT_SCHEMA).getField("data")))
-    return clean_records(parsed)
+    parsed = documents.select(*keep, F.from_json("text", DOCUMENT_SCHEMA).getField("data").alias("data"))
+    return clean_records(flatten_records(parsed, "data", keep))
 
 
 def current_documents(responses: DataFrame, object_key: str | None = None) -> DataFrame:
@@ -125,9 +126,7 @@ def in_year_range(records: DataFrame, start: int = STATS_START_YEAR, end: int =
 def population_stats(records: DataFrame, start: int = STATS_START_YEAR, end: int = STATS_END_YEAR) -> DataFrame:
     """One row: mean and sample standard deviation of population over the
     records in the year range (each repeated year counts)."""
-    return in_year_range(records, start, end).agg(
-        F.avg("population").alias("mean_population"),
-        F.stddev_samp("population").alias("stddev_population"))
+    return summary_stats(in_year_range(records, start, end), "population")
 
 
 def format_population_stats(stats: DataFrame) -> DataFrame:
@@ -141,10 +140,8 @@ def population_stats_by_nation(responses: DataFrame, start: int = STATS_START_YE
     """Per landed object key and nation: count, mean and sample standard
     deviation of population over the current document's records in range."""
     records = document_records(current_documents(responses), ["object_key"])
-    return in_year_range(records, start, end).groupBy("object_key", "nation_id").agg(
-        F.count(F.lit(1)).alias("n_years"),
-        F.avg("population").alias("mean_population"),
-        F.stddev_samp("population").alias("stddev_population"))
+    return summary_stats(in_year_range(records, start, end), "population", ["object_key", "nation_id"],
+                         count="n_years")
 
 
 def landed_contents(responses: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestat.operators.aggregate import group_totals, summary_stats
 from lodestat.operators.groups import max_struct
 from lodestat.plans.observations import (SQL_CLEAN_OBSERVATIONS, _observations,
                                          clean_observations, current_observations)
@@ -31,9 +32,7 @@ def yearly_totals(clean: DataFrame) -> DataFrame:
     """Sum of the non-null values per (series_id, year) over all period
     codes; null when all are null.  A null year forms its own group.
     ``n_rows`` counts the group's rows, null values included."""
-    return clean.groupBy("series_id", "year").agg(
-        F.sum("value").alias("total_value"),
-        F.count(F.lit(1)).alias("n_rows"))
+    return group_totals(clean, ["series_id", "year"], "value")
 
 
 def best_year_from_totals(totals: DataFrame) -> DataFrame:
@@ -82,10 +81,8 @@ def series_value_stats(totals: DataFrame) -> DataFrame:
     """Per series: count, mean and sample standard deviation of the yearly
     totals with a known year and total."""
     known = totals.where(F.col("year").isNotNull() & F.col("total_value").isNotNull())
-    return known.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("n_years"),
-        F.avg("total_value").alias("mean_total"),
-        F.stddev_samp("total_value").alias("stddev_total"))
+    stats = summary_stats(known.withColumnRenamed("total_value", "total"), "total", ["series_id"], count="n_years")
+    return stats.select("series_id", "n_years", "mean_total", "stddev_total")
 
 
 def approx_series_per_year(clean: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -18,9 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestat.operators.snapshots import SnapshotTable
+from lodestat.operators.snapshots import SnapshotTable, finished_versions
+from lodestat.plans.listings import crawl_live
 from lodestat.operators.relational import broadcastable
-from lodestat.plans.mirror import MirrorPlan, root_of_url
+from lodestat.plans.mirror import MirrorPlan, probe_files, root_of_url
 from lodestat.sources.http import RetryPolicy, request_with_retries
 from lodestat.sources.store import ObjectStore, delete_objects
 from lodestat.sources.tables import write_and_reload
@@ -141,3 +142,25 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
         .groupBy("action").agg(F.count(F.lit(1)).alias("n"),
                                F.count_if(F.col("error").isNotNull()).alias("n_failed"))
     return SyncRun(committed, outcomes, summary, failed_roots)
+
+
+def read_state(spark, path: str) -> DataFrame:
+    """The latest complete sync-state snapshot at ``path`` (empty when
+    there is none), materialised before the run changes anything."""
+    return SnapshotTable(spark, path, ["url"], STATE_SCHEMA).read().checkpoint()
+
+
+def run_mirror(spark, roots: list[str], store: ObjectStore, state_path: str, out_dir: str,
+               fetch_get, fetch_head, stored: DataFrame | None = None,
+               policy: RetryPolicy = RetryPolicy()) -> SyncRun:
+    """One mirror run against the live server: snapshot the state, crawl
+    the roots, probe every listed file, copy, delete, commit the next state
+    as a new snapshot, then raise when anything failed."""
+    state = read_state(spark, state_path)
+    manifest, _, _ = crawl_live(spark, roots, fetch_get, policy=policy)
+    probes = probe_files(manifest.where(F.col("url").isNotNull()), fetch_head, policy).checkpoint()
+    plan = MirrorPlan(None, probes, state, stored, manifest=manifest)
+    versions = finished_versions(spark, state_path)
+    run = sync_mirror(plan, store, fetch_get, out_dir, state_path, (versions[-1] + 1) if versions else 1, policy)
+    run.raise_for_failures()
+    return run
