@@ -16,9 +16,11 @@ from lodestat.functions.formatting import format_thousands
 from lodestat.functions.payloads import decode_body, response_content
 from lodestat.functions.text import to_bigint_truncated, to_int_year, trim_ws
 from lodestat.operators.aggregate import summary_stats
-from lodestat.operators.clean import flatten_records, normalized_names
+from lodestat.operators.clean import flatten_records, normalize_headers
 from lodestat.operators.groups import latest_per_key, max_struct, min_struct
-from lodestat.sources.tables import read_table
+from lodestat.session import work_dir
+from lodestat.sources.json_documents import CORRUPT_COLUMN, list_files, read_json_documents
+from lodestat.sources.tables import read_table, write_and_reload
 
 # The population document the reports use, and the year range of the
 # population statistics (both ends included).
@@ -63,8 +65,7 @@ def quarantine_documents(responses: DataFrame) -> DataFrame:
 def clean_records(records: DataFrame) -> DataFrame:
     """Normalise record column names and values: ids and names trimmed,
     year an integer, population truncated toward zero."""
-    df = records.toDF(*[*records.columns[:-len(RECORD_KEYS)],
-                        *normalized_names(records.columns[-len(RECORD_KEYS):])])
+    df = normalize_headers(records)
     return df.withColumns({
         "nation_id": trim_ws("nation_id"),
         "nation": trim_ws("nation"),
@@ -195,8 +196,6 @@ def run_population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quarantine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the unusable responses to a quarantine table and return it."""
-    from lodestat.session import work_dir
-    from lodestat.sources.tables import write_and_reload
     return write_and_reload(quarantine_documents(_responses(spark, data_dir)),
                             work_dir(spark, "quarantine_documents"))
 
@@ -204,8 +203,6 @@ def run_quarantine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every valid document's records to a population history table
     and return the table."""
-    from lodestat.session import work_dir
-    from lodestat.sources.tables import write_and_reload
     return write_and_reload(population_history(_responses(spark, data_dir)),
                             work_dir(spark, "population_history"), mode="append")
 
@@ -215,7 +212,6 @@ def scan_population_files(spark: SparkSession, path: str) -> tuple[DataFrame, Da
     ``<response_id>.json``.  Returns the cleaned records of the valid files
     (with the response id of the file name) and the names of the files that
     are not valid documents, which are reported rather than read."""
-    from lodestat.sources.json_documents import CORRUPT_COLUMN, list_files, read_json_documents
     docs = read_json_documents(spark, path, DOCUMENT_SCHEMA)
     valid = docs.where(F.col(CORRUPT_COLUMN).isNull() & F.col("data").isNotNull())
     response_id = F.regexp_extract("file_name", r"^([0-9]+)", 1).cast("bigint").alias("response_id")

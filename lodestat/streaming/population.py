@@ -3,6 +3,8 @@ refresh triggered by population arrivals."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +79,6 @@ def run_population_history_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_report_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    import os
     base = work_dir(spark, "report_refresh_stream")
     arrivals = read_stream(spark, source_path(data_dir, "arrivals"), schema_of(spark, data_dir, "arrivals"))
     return stream_report_refresh(arrivals, os.path.join(data_dir, "observations.parquet"),
