@@ -199,41 +199,41 @@ def series_coverage(raw: DataFrame) -> DataFrame:
         "n_keys", "n_rows", "n_missing")
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations", OBSERVATION_COLUMNS)
 
 
 def run_clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landed rows and write the curated observation table."""
     out = work_dir(spark, "curated_observations")
-    return write_and_reload(clean_observations(_observations(spark, data_dir)), out,
+    return write_and_reload(clean_observations(read_observations(spark, data_dir)), out,
                             sort_by=["series_id", "year"])
 
 
 def run_quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split landed rows into the curated and quarantine tables and return
     the quarantined rows."""
-    _, bad = split_observations(_observations(spark, data_dir), work_dir(spark, "observation_checks"))
+    _, bad = split_observations(read_observations(spark, data_dir), work_dir(spark, "observation_checks"))
     return bad
 
 
 def run_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current-value table from every landed row and write it."""
     out = work_dir(spark, "current_observations")
-    return write_and_reload(current_observations(_observations(spark, data_dir)), out,
+    return write_and_reload(current_observations(read_observations(spark, data_dir)), out,
                             sort_by=OBSERVATION_KEY)
 
 
 def run_observation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return observation_revisions(_observations(spark, data_dir))
+    return observation_revisions(read_observations(spark, data_dir))
 
 
 def run_source_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return source_landings(_observations(spark, data_dir))
+    return source_landings(read_observations(spark, data_dir))
 
 
 def run_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_coverage(_observations(spark, data_dir))
+    return series_coverage(read_observations(spark, data_dir))
 
 
 # What the curation jobs return, stated in DuckDB SQL over the landed table.

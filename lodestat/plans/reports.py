@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lodestat.operators.relational import enrich
 from lodestat.plans import population as pop
 from lodestat.plans import series_reports as sr
-from lodestat.plans.observations import _observations, clean_observations
+from lodestat.plans.observations import clean_observations, read_observations
 from lodestat.session import work_dir
 from lodestat.sources.delimited import read_csv_report, write_csv_report
 from lodestat.sources.tables import read_table, write_and_reload
@@ -67,22 +67,22 @@ def daily_reports(observations: DataFrame, responses: DataFrame, out_dir: str) -
 
 
 def run_series_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_observations(_observations(spark, data_dir))
+    clean = clean_observations(read_observations(spark, data_dir))
     records = pop.population_records(read_table(spark, data_dir, "api_responses"))
     return series_with_population(clean, records)
 
 
 def run_series_with_population_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_observations(_observations(spark, data_dir))
+    clean = clean_observations(read_observations(spark, data_dir))
     records = pop.population_records(read_table(spark, data_dir, "api_responses"))
     return series_with_population(clean, records, series_id=None)
 
 
 def run_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_observations(_observations(spark, data_dir))
+    clean = clean_observations(read_observations(spark, data_dir))
     return write_best_year_report(clean, work_dir(spark, "best_year_csv"))
 
 
 def run_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_reports(_observations(spark, data_dir), read_table(spark, data_dir, "api_responses"),
+    return daily_reports(read_observations(spark, data_dir), read_table(spark, data_dir, "api_responses"),
                          work_dir(spark, "daily_reports"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lodestat.operators.aggregate import group_totals, summary_stats
 from lodestat.operators.groups import max_struct
-from lodestat.plans.observations import (SQL_CLEAN_OBSERVATIONS, _observations,
+from lodestat.plans.observations import (SQL_CLEAN_OBSERVATIONS, read_observations,
                                          clean_observations, current_observations)
 
 # Default parameters of the reports.
@@ -125,7 +125,7 @@ def series_gaps(clean: DataFrame) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_observations(_observations(spark, data_dir))
+    return clean_observations(read_observations(spark, data_dir))
 
 
 def run_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def run_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_best_year_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best year per series over the current (deduplicated) observations."""
-    return best_year(current_observations(_observations(spark, data_dir)))
+    return best_year(current_observations(read_observations(spark, data_dir)))
 
 
 def run_distinct_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from lodestat.plans import observations as obs
 from tests.compare import assert_same_bag, duck
 
 SQL_CASES = [
-    (lambda s, d: obs.clean_observations(obs._observations(s, d)), obs.CLEAN_OBSERVATIONS_SQL, "clean"),
-    (lambda s, d: obs.quarantine_observations(obs._observations(s, d)), obs.QUARANTINE_OBSERVATIONS_SQL, "quarantine"),
+    (lambda s, d: obs.clean_observations(obs.read_observations(s, d)), obs.CLEAN_OBSERVATIONS_SQL, "clean"),
+    (lambda s, d: obs.quarantine_observations(obs.read_observations(s, d)), obs.QUARANTINE_OBSERVATIONS_SQL, "quarantine"),
     (obs.run_current_observations, obs.CURRENT_OBSERVATIONS_SQL, "current"),
     (obs.run_observation_revisions, obs.OBSERVATION_REVISIONS_SQL, "revisions"),
     (obs.run_source_landings, obs.SOURCE_LANDINGS_SQL, "landings"),
@@ -47,7 +47,7 @@ def test_cleaning_trims_unicode_space_and_parses_values(spark):
 
 
 def test_cleaning_is_idempotent(spark, sf01):
-    once = obs.clean_observations(obs._observations(spark, sf01))
+    once = obs.clean_observations(obs.read_observations(spark, sf01))
     twice = obs.clean_observations(once)
     assert once.count() == twice.count()
     assert once.exceptAll(twice).count() == 0
@@ -90,7 +90,7 @@ def test_current_observations_latest_landing_wins(spark):
 
 
 def test_merge_equals_recompute(spark, sf01):
-    rows = obs._observations(spark, sf01)
+    rows = obs.read_observations(spark, sf01)
     first, second = rows.randomSplit([0.6, 0.4], seed=7)
     merged = obs.merge_observations(obs.current_observations(first), second)
     full = obs.current_observations(rows)
@@ -99,14 +99,14 @@ def test_merge_equals_recompute(spark, sf01):
 
 
 def test_current_independent_of_partitioning(spark, sf01):
-    rows = obs._observations(spark, sf01)
+    rows = obs.read_observations(spark, sf01)
     a = obs.current_observations(rows)
     b = obs.current_observations(rows.repartition(13, "landed_at"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_split_writes_both_tables(spark, sf01, scratch):
-    rows = obs._observations(spark, sf01)
+    rows = obs.read_observations(spark, sf01)
     good, bad = obs.split_observations(rows, f"{scratch}/checked")
     assert good.count() + bad.count() == rows.count()
     assert bad.where(F.col("reason").isNull()).count() == 0

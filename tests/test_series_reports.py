@@ -59,8 +59,8 @@ def test_distinct_periods_fixture(spark):
 
 
 def test_approx_series_per_year_close_to_exact(spark, sf01):
-    from lodestat.plans.observations import _observations
-    clean = clean_observations(_observations(spark, sf01))
+    from lodestat.plans.observations import read_observations
+    clean = clean_observations(read_observations(spark, sf01))
     exact = {r.year: r.n for r in clean.where("year is not null").groupBy("year")
              .agg(F.count_distinct("series_id").alias("n")).collect()}
     approx = {r.year: r.n_series for r in sr.run_approx_series_per_year(spark, sf01).collect()}
