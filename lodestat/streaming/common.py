@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,9 +33,10 @@ def schema_of(spark: SparkSession, data_dir: str, name: str):
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str) -> None:
     """Start ``writer`` with the checkpoint, process everything available,
-    then stop; a failure in a micro-batch is raised here."""
+    then stop; a failure in a micro-batch is raised here.  The query name
+    gets a unique suffix so two runs of one stream can share a session."""
     query = (writer.option("checkpointLocation", checkpoint)
-             .queryName(name).trigger(availableNow=True).start())
+             .queryName(f"{name}-{uuid.uuid4().hex[:8]}").trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

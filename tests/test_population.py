@@ -143,3 +143,57 @@ def test_stats_match_python(spark, sf01):
     sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / (len(vals) - 1))
     s = pop.population_stats(pop.population_records(responses)).first()
     assert s.mean_population == pytest.approx(mean) and s.stddev_population == pytest.approx(sd)
+
+
+def _py_current_records(responses_rows, key):
+    rows = [r for r in responses_rows if r.status == 200 and r.object_key == key
+            and classify_body(r.body, r.content_encoding)[1] is None]
+    if not rows:
+        return []
+    latest = max(rows, key=lambda r: (r.requested_at, r.response_id))
+    return _py_records(json.loads(classify_body(latest.body, latest.content_encoding)[0]))
+
+
+def test_series_with_population_matches_python(spark, sf01):
+    from lodestat.plans import reports
+    from lodestat.plans.observations import clean_observations, read_observations
+    responses = read_table(spark, sf01, "api_responses")
+    recs = _py_current_records(responses.collect(), pop.MAIN_OBJECT_KEY)
+    clean = clean_observations(read_observations(spark, sf01))
+    for series_id, job in (("PRS30006032", reports.run_series_with_population),
+                           (None, reports.run_series_with_population_all)):
+        left = clean.where("period = 'Q01'")
+        if series_id:
+            left = left.where(f"series_id = '{series_id}'")
+        left = [(r.series_id, r.year, r.period, r.value) for r in left.collect()]
+        expected = sorted(((s, y, p, v, pop_) for s, y, p, v in left for (_, _, yr, pop_) in recs
+                           if y is not None and y == yr), key=str)
+        got = sorted((tuple(r) for r in job(spark, sf01).collect()), key=str)
+        assert got == expected
+
+
+def test_stats_by_nation_and_range_match_python(spark, sf01):
+    responses = read_table(spark, sf01, "api_responses")
+    rows = responses.collect()
+    keys = {r.object_key for r in rows}
+    expected = {}
+    for key in keys:
+        by_nation = {}
+        for nid, _, year, p in _py_current_records(rows, key):
+            if year is not None and 2013 <= year <= 2018:
+                by_nation.setdefault(nid, []).append(p)
+        for nid, vals in by_nation.items():
+            mean = sum(vals) / len(vals)
+            sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / (len(vals) - 1)) if len(vals) > 1 else None
+            expected[(key, nid)] = (len(vals), mean, sd)
+    got = {(r.object_key, r.nation_id): (r.n_years, r.mean_population, r.stddev_population)
+           for r in pop.population_stats_by_nation(responses).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, mean, sd) in expected.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(mean)
+        assert (got[k][2] is None) == (sd is None) and (sd is None or got[k][2] == pytest.approx(sd))
+    in_range = sorted(((r.nation_id, r.year, r.population) for r in
+                       pop.run_population_in_range(spark, sf01).collect()), key=str)
+    exp = sorted(((nid, y, p) for nid, _, y, p in _py_current_records(rows, pop.MAIN_OBJECT_KEY)
+                  if y is not None and 2013 <= y <= 2018), key=str)
+    assert in_range == exp
