@@ -89,3 +89,15 @@ def test_series_gaps_fixture(spark):
     assert got[("PRS30006032", 2012)] == ["Q02", "Q03", "Q04"]
     assert got[("PRS30006032", 2015)] == ["Q01", "Q02", "Q03", "Q04"]   # a year without rows
     assert got[("PRS30006032", 2014)] == ["Q02", "Q03", "Q04"]          # Q05 is not a quarter
+
+
+def test_report_csv_rerun_leaves_one_copy(spark, sf001, scratch):
+    from lodestat.plans.observations import read_observations
+    from lodestat.plans.reports import write_best_year_report
+    clean = clean_observations(read_observations(spark, sf001))
+    first = write_best_year_report(clean, f"{scratch}/report")
+    again = write_best_year_report(clean, f"{scratch}/report")
+    expected = sr.best_year(clean)
+    assert again.count() == first.count() == expected.count()
+    assert again.columns == ["series_id", "year", "value"]
+    assert again.exceptAll(expected).count() == 0
