@@ -95,9 +95,9 @@ def test_report_csv_rerun_leaves_one_copy(spark, sf001, scratch):
     from lodestat.plans.observations import read_observations
     from lodestat.plans.reports import write_best_year_report
     clean = clean_observations(read_observations(spark, sf001))
-    first = write_best_year_report(clean, f"{scratch}/report")
+    n_first = write_best_year_report(clean, f"{scratch}/report").count()
     again = write_best_year_report(clean, f"{scratch}/report")
     expected = sr.best_year(clean)
-    assert again.count() == first.count() == expected.count()
+    assert again.count() == n_first == expected.count()
     assert again.columns == ["series_id", "year", "value"]
     assert again.exceptAll(expected).count() == 0
