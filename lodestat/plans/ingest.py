@@ -151,6 +151,7 @@ def api_call_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
 
 
 def run_api_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API attempts grouped into requests, with how each ended."""
     return api_call_outcomes(read_table(spark, data_dir, "api_responses",
                                         ["endpoint", "object_key", "requested_at", "response_id",
                                          "attempt", "status"]))

@@ -252,20 +252,25 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link of every fetched listing page."""
     return page_links(_pages(spark, data_dir))
 
 
 def run_link_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child files and directories of each current listing."""
     return link_entries(_pages(spark, data_dir))
 
 
 def run_rejected_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links the crawl refuses, with the reason."""
     return rejected_links(_pages(spark, data_dir))
 
 
 def run_crawl_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of remote files of every crawl root."""
     return crawl_manifest(_pages(spark, data_dir))
 
 
 def run_unreadable_directories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directories reached by the crawl that cannot be read."""
     return unreadable_directories(_pages(spark, data_dir))

@@ -328,55 +328,68 @@ def _plan(spark: SparkSession, data_dir: str, with_store: bool = False) -> Mirro
 
 
 def run_manifest_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target object key of each manifest file."""
     return _plan(spark, data_dir).keys
 
 
 def run_probe_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version probe of each remote file."""
     return probe_versions(read_table(spark, data_dir, "file_probes"))
 
 
 def run_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """insert / update / skip / error for each manifest file."""
     return _plan(spark, data_dir).changes
 
 
 def run_find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State entries no longer listed under a crawled root."""
     return _plan(spark, data_dir).orphans.select("url", "object_key", "live_key")
 
 
 def run_merge_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sync state after one planned run."""
     return _plan(spark, data_dir).next_state()
 
 
 def run_sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned actions and failures of one mirror run."""
     return _plan(spark, data_dir).summary()
 
 
 def run_sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One outcome row per file a mirror run copies or deletes."""
     return _plan(spark, data_dir).outcomes()
 
 
 def run_purge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray keys a first mirror of a root deletes."""
     return _plan(spark, data_dir, with_store=True).purge()
 
 
 def run_stored_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored objects under mirror/, hidden names included."""
     return stored_inventory(read_table(spark, data_dir, "stored_objects"))
 
 
 def run_mirror_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disagreements between the sync state and the store."""
     return mirror_audit(read_table(spark, data_dir, "sync_state"), read_table(spark, data_dir, "stored_objects"))
 
 
 def run_shared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Object keys that several state URLs map to."""
     return shared_keys(read_table(spark, data_dir, "sync_state"))
 
 
 def run_unversioned_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed files without a version token."""
     plan = _plan(spark, data_dir)
     return unversioned_files(plan.changes, plan.probes, plan.state)
 
 
 def run_mirror_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skipped files whose stored object is missing or differs in size."""
     plan = _plan(spark, data_dir, with_store=True)
     return mirror_size_check(plan.changes, plan.probes, plan.stored)
 

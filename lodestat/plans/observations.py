@@ -225,14 +225,17 @@ def run_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_observation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations whose value changed between landings."""
     return observation_revisions(read_observations(spark, data_dir))
 
 
 def run_source_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landed file version contributed."""
     return source_landings(read_observations(spark, data_dir))
 
 
 def run_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last year and period of each series, and its counts."""
     return series_coverage(read_observations(spark, data_dir))
 
 

@@ -170,27 +170,33 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_population_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean records of the current main population document."""
     return population_records(_responses(spark, data_dir))
 
 
 def run_population_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current population records of 2013 to 2018."""
     return in_year_range(population_records(_responses(spark, data_dir))) \
         .select("nation_id", "nation", "year", "population")
 
 
 def run_population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of population, 2013 to 2018."""
     return population_stats(population_records(_responses(spark, data_dir)))
 
 
 def run_population_stats_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population statistics as display text."""
     return format_population_stats(population_stats(population_records(_responses(spark, data_dir))))
 
 
 def run_population_stats_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population statistics per landed key and nation."""
     return population_stats_by_nation(_responses(spark, data_dir))
 
 
 def run_population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each nation-year figure changed across documents."""
     return population_revisions(population_history(_responses(spark, data_dir)))
 
 

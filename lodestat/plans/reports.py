@@ -67,22 +67,26 @@ def daily_reports(observations: DataFrame, responses: DataFrame, out_dir: str) -
 
 
 def run_series_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series PRS30006032 in Q01 joined with population by year."""
     clean = clean_observations(read_observations(spark, data_dir))
     records = pop.population_records(read_table(spark, data_dir, "api_responses"))
     return series_with_population(clean, records)
 
 
 def run_series_with_population_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' Q01 observations joined with population by year."""
     clean = clean_observations(read_observations(spark, data_dir))
     records = pop.population_records(read_table(spark, data_dir, "api_responses"))
     return series_with_population(clean, records, series_id=None)
 
 
 def run_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the best-year report as CSV and read it back."""
     clean = clean_observations(read_observations(spark, data_dir))
     return write_best_year_report(clean, work_dir(spark, "best_year_csv"))
 
 
 def run_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report run; one row per written report."""
     return daily_reports(read_observations(spark, data_dir), read_table(spark, data_dir, "api_responses"),
                          work_dir(spark, "daily_reports"))

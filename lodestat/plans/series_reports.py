@@ -129,10 +129,12 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed value per series and year over all period codes."""
     return yearly_totals(_clean(spark, data_dir))
 
 
 def run_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best year of every series over every landed row."""
     return best_year(_clean(spark, data_dir))
 
 
@@ -142,30 +144,37 @@ def run_best_year_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_distinct_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (series, period code) pairs."""
     return distinct_periods(_clean(spark, data_dir))
 
 
 def run_top_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20,000 yearly totals in series order, largest first."""
     return top_totals(yearly_totals(_clean(spark, data_dir)))
 
 
 def run_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters without an observation, per series and year of its span."""
     return series_gaps(_clean(spark, data_dir))
 
 
 def run_series_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of series PRS30006032 in period Q01."""
     return series_slice(_clean(spark, data_dir))
 
 
 def run_series_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of each series' yearly totals."""
     return series_value_stats(yearly_totals(_clean(spark, data_dir)))
 
 
 def run_approx_series_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct series per year."""
     return approx_series_per_year(_clean(spark, data_dir))
 
 
 def run_approx_total_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median of each series' yearly totals."""
     return approx_total_median(yearly_totals(_clean(spark, data_dir)))
 
 

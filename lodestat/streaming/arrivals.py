@@ -86,18 +86,21 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_arrivals_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream of notifications under population/."""
     base = work_dir(spark, "arrivals_filtered")
     return stream_to_files(watched_arrivals(_stream(spark, data_dir)), f"{base}/out", f"{base}/checkpoint",
                            "arrivals_filtered")
 
 
 def run_arrivals_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream of notifications with redeliveries dropped."""
     base = work_dir(spark, "arrivals_dedup")
     return stream_to_files(unique_arrivals(_stream(spark, data_dir)), f"{base}/out", f"{base}/checkpoint",
                            "arrivals_dedup")
 
 
 def run_arrival_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct notifications and latest arrival per key, streamed."""
     base = work_dir(spark, "arrival_counts_stream")
     return stream_arrival_counts(_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
 

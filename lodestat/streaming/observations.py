@@ -86,15 +86,18 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_yearly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly totals kept up to date by a stream over landed rows."""
     base = work_dir(spark, "yearly_totals_stream")
     return stream_yearly_totals(_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
 
 
 def run_best_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-year report refreshed by a stream over landed rows."""
     base = work_dir(spark, "best_year_stream")
     return stream_best_year(_stream(spark, data_dir), f"{base}/totals", f"{base}/report", f"{base}/checkpoint")
 
 
 def run_current_observations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-value table merged batch by batch from a stream."""
     base = work_dir(spark, "current_observations_stream")
     return stream_current_observations(_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")

@@ -72,6 +72,7 @@ def stream_report_refresh(arrivals: DataFrame, observations_path: str, responses
 
 
 def run_population_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population history appended by a stream over API responses."""
     base = work_dir(spark, "population_history_stream")
     stream = read_stream(spark, source_path(data_dir, "api_responses"), schema_of(spark, data_dir, "api_responses"))
     history, _ = stream_population_history(stream, f"{base}/history", f"{base}/quarantine", f"{base}/checkpoint")
@@ -79,6 +80,7 @@ def run_population_history_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_report_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report refresh per micro-batch of population arrivals."""
     base = work_dir(spark, "report_refresh_stream")
     arrivals = read_stream(spark, source_path(data_dir, "arrivals"), schema_of(spark, data_dir, "arrivals"))
     return stream_report_refresh(arrivals, os.path.join(data_dir, "observations.parquet"),
