@@ -26,8 +26,9 @@ def jobs() -> dict:
     for name in JOB_MODULES:
         module = importlib.import_module(name)
         for attr in dir(module):
-            if attr.startswith("run_") and callable(getattr(module, attr)):
-                found[attr[len("run_"):]] = getattr(module, attr)
+            fn = getattr(module, attr)
+            if attr.startswith("run_") and callable(fn) and getattr(fn, "__module__", None) == name:
+                found[attr[len("run_"):]] = fn
     return found
 
 
