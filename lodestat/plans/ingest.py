@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestat.operators.groups import max_struct, min_struct
 from lodestat.plans.population import landed_contents
 from lodestat.session import work_dir
 from lodestat.sources.http import RetryPolicy, request_with_retries
@@ -124,7 +125,7 @@ def api_call_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
     Per (endpoint, object_key), in request-time order, an attempt numbered 1
     starts a request and later attempts belong to the latest start before
     them (request_starts).  One row per request: first and last attempt
-    time, attempts, the ordered statuses, the final status and the outcome:
+    time, attempts, the first and the final status and the outcome:
     'succeeded' (first try), 'succeeded after retries', 'rejected' (a final
     non-200 status that is not retried: the key stays unchanged) or 'gave
     up' (still a retryable status or no response after the allowed
@@ -132,12 +133,15 @@ def api_call_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
     """
     tagged = request_starts(responses.select("endpoint", "object_key", "requested_at", "response_id",
                                              "attempt", "status"))
+    order = [F.col("requested_at"), F.col("response_id")]
+    payload = [F.col("status"), F.col("response_id")]
     per_request = tagged.groupBy("endpoint", "object_key", "_start").agg(
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
         F.count(F.lit(1)).alias("n_attempts"),
-        F.sort_array(F.collect_list(F.struct("requested_at", "response_id", "status"))).alias("_tries"))
-    final = F.element_at("_tries", -1).getField("status")
+        min_struct(order, payload, name="_first"),
+        max_struct(order, payload, name="_last"))
+    final = F.col("_last.status")
     retryable = final.isNull() | final.isin(*policy.statuses)
     outcome = (F.when((final == 200) & (F.col("n_attempts") == 1), F.lit("succeeded"))
                 .when(final == 200, F.lit("succeeded after retries"))
@@ -145,9 +149,8 @@ def api_call_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
                 .otherwise(F.lit("rejected")))
     return per_request.select(
         "endpoint", "object_key", "first_requested_at", "last_requested_at", "n_attempts",
-        F.transform("_tries", lambda t: t.getField("status")).alias("statuses"),
-        final.alias("final_status"), outcome.alias("outcome"),
-        F.element_at("_tries", -1).getField("response_id").alias("final_response_id"))
+        F.col("_first.status").alias("first_status"), final.alias("final_status"), outcome.alias("outcome"),
+        F.col("_last.response_id").alias("final_response_id"))
 
 
 def run_api_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
