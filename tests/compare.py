@@ -27,9 +27,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -42,7 +40,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
     out = [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(round(x, 4) if isinstance(x, float) else x)) for x in r))
 
 
 def spark_rows(df) -> pd.DataFrame:
