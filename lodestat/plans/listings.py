@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lodestat.functions.html import links
 from lodestat.functions.urls import last_segment, percent_decode, strip_fragment, url_path
 from lodestat.operators.groups import latest_per_key, min_struct
-from lodestat.operators.relational import broadcastable
+from lodestat.operators.relational import checked_small
 from lodestat.session import ensure_checkpoint_dir
 from lodestat.sources.http import RetryPolicy, request_with_retries
 from lodestat.sources.store import now_utc
@@ -226,10 +226,11 @@ def crawl_manifest(pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
 
 
 def manifest_from_walk(files: DataFrame, visits: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    outcomes = broadcastable(root_outcomes(visits, max_depth))
+    outcomes, small = checked_small(root_outcomes(visits, max_depth))
+    ok_roots = outcomes.where("ok").select("root")
     best = files.groupBy("root", "url").agg(
         min_struct([-F.length("rel_path"), F.col("rel_path")], [F.col("rel_path")], name="_p"))
-    ok_files = (best.join(outcomes.where("ok"), "root", "left_semi")
+    ok_files = (best.join(F.broadcast(ok_roots) if small else ok_roots, "root", "left_semi")
                 .select("root", "url", F.col("_p.rel_path").alias("rel_path"),
                         F.lit(None).cast("string").alias("error")))
     failed = outcomes.where(~F.col("ok")).select(

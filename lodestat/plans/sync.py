@@ -89,18 +89,21 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
     lodestat.sources.http); the next state is written as version
     ``version`` of the snapshot table at ``state_table``."""
     spark = plan.state.sparkSession
-    keys_per_root = plan.keys.groupBy("root").agg(F.count(F.lit(1)).alias("n_files"))
-    roots = broadcastable(plan.roots.join(keys_per_root, "root", "left").select(
-        "root", "prefix", (F.col("ok") & (F.coalesce("n_files", F.lit(0)) > 0)).alias("usable")))
-    usable = roots.where("usable").select("root", "prefix")
-    failed_roots = roots.where(~F.col("usable")).select("root")
+    # Per root: crawled without failure and listing at least one file.  A
+    # handful of rows; the copies used as the build side of a join are
+    # broadcast after a size check.
+    root_stats = plan.manifest.groupBy("root").agg(
+        ((F.count_if(F.col("error").isNotNull()) == 0) & (F.count("url") > 0)).alias("usable"))
+    failed_roots = root_stats.where(~F.col("usable")).select("root")
     state_roots = plan.state.select(root_of_url(F.col("url")).alias("root")).distinct()
-    first_run = usable.join(state_roots, "root", "left_anti")
+    usable = broadcastable(root_stats.where("usable").select("root"))
+    seen_before = broadcastable(root_stats.where("usable").join(state_roots, "root", "left_semi").select("root"))
+    first_run = broadcastable(root_stats.where("usable").join(state_roots, "root", "left_anti").select("root"))
 
     # Copies: insert and update rows of usable roots (a root without files
     # changes nothing under it).
     changes = plan.changes.join(plan.keys.select("url", "root"), "url")
-    todo = changes.join(usable.select("root"), "root", "left_semi")
+    todo = changes.join(usable, "root", "left_semi")
     copies = copy_files(todo.where(F.col("action").isin("insert", "update")), store, fetch, policy)
     checks = (todo.where(F.col("action") == "error")
               .join(plan.probes.select("url", "error"), "url", "left")
@@ -108,9 +111,8 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
                       F.coalesce("error", F.lit("no probe")).alias("error")))
 
     # Deletes: orphans of roots seen before, stray keys of first-run roots.
-    orphans = plan.orphans.withColumn("root", root_of_url(F.col("url"))) \
-        .join(usable.join(first_run, "root", "left_anti").select("root"), "root", "left_semi")
-    stray = plan.purge().join(first_run.select("root"), "root", "left_semi") if plan.stored is not None \
+    orphans = plan.orphans.withColumn("root", root_of_url(F.col("url"))).join(seen_before, "root", "left_semi")
+    stray = plan.purge().join(first_run, "root", "left_semi") if plan.stored is not None \
         else spark.createDataFrame([], "root string, object_key string, size long")
     to_delete = orphans.where(~F.col("live_key")).select("object_key").unionByName(stray.select("object_key")) \
         .distinct()
