@@ -153,6 +153,28 @@ def api_call_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
         F.col("_last.response_id").alias("final_response_id"))
 
 
+def api_retry_summary(outcomes: DataFrame) -> DataFrame:
+    """Per endpoint: how its requests ended and what retrying cost.  One row
+    per endpoint with the number of requests, of those that succeeded at
+    once or after retries, were rejected or gave up, the mean number of
+    attempts and the longest time from first to last attempt of a request
+    (seconds)."""
+    span = F.unix_micros("last_requested_at") - F.unix_micros("first_requested_at")
+    return outcomes.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("outcome") == "succeeded").alias("n_first_try"),
+        F.count_if(F.col("outcome") == "succeeded after retries").alias("n_after_retries"),
+        F.count_if(F.col("outcome") == "rejected").alias("n_rejected"),
+        F.count_if(F.col("outcome") == "gave up").alias("n_gave_up"),
+        F.avg("n_attempts").alias("mean_attempts"),
+        (F.max(span) / 1e6).alias("max_request_seconds"))
+
+
+def run_api_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each endpoint's requests ended and what retrying cost."""
+    return api_retry_summary(run_api_call_outcomes(spark, data_dir))
+
+
 def run_api_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """API attempts grouped into requests, with how each ended."""
     return api_call_outcomes(read_table(spark, data_dir, "api_responses",

@@ -84,3 +84,18 @@ def test_request_starts_do_not_depend_on_bucket_size(spark, sf01):
     for seconds in (1, 60, 86400 * 400):
         got = ingest.request_starts(rows, bucket_seconds=seconds).select("response_id", "_start")
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_retry_summary_counts(spark):
+    t = datetime(2026, 7, 1)
+    rows = [(1, "e", "k", t.replace(second=0), 1, 429), (2, "e", "k", t.replace(second=3), 2, 200),
+            (3, "e", "k", t.replace(second=9), 1, 204),
+            (4, "e", "k", t.replace(minute=5), 1, 500), (5, "e", "k", t.replace(minute=5, second=1), 2, 500),
+            (6, "f", "k", t.replace(minute=9), 1, 200)]
+    df = spark.createDataFrame(rows, "response_id long, endpoint string, object_key string, "
+                                     "requested_at timestamp, attempt int, status int")
+    got = {r.endpoint: r for r in ingest.api_retry_summary(ingest.api_call_outcomes(df)).collect()}
+    e = got["e"]
+    assert (e.n_requests, e.n_first_try, e.n_after_retries, e.n_rejected, e.n_gave_up) == (3, 0, 1, 1, 1)
+    assert e.mean_attempts == 5 / 3 and e.max_request_seconds == 3.0
+    assert (got["f"].n_requests, got["f"].n_first_try) == (1, 1)
