@@ -197,3 +197,18 @@ def test_stats_by_nation_and_range_match_python(spark, sf01):
     exp = sorted(((nid, y, p) for nid, _, y, p in _py_current_records(rows, pop.MAIN_OBJECT_KEY)
                   if y is not None and 2013 <= y <= 2018), key=str)
     assert in_range == exp
+
+
+def test_series_join_on_fixture(spark):
+    from lodestat.plans.observations import clean_observations
+    from lodestat.plans.reports import series_with_population
+    obs_rows = [("PRS30006032", 2012, "Q01", "1.5"), ("PRS30006032", 2013, "Q01", "0.5"),
+                ("PRS30006032", 2013, "Q02", "2.0"), ("PRS30006032", 2014, "Q01", "-0.25"),
+                ("PRS30006032", 2018, "Q01", "1.0"), ("S_TIE", 2014, "Q01", "3.0")]
+    obs = spark.createDataFrame([(s, y, p, v, None, "k", None) for s, y, p, v in obs_rows],
+                                "series_id string, year int, period string, value string, footnote_codes string, "
+                                "source_key string, landed_at timestamp")
+    got = sorted(tuple(r) for r in series_with_population(
+        clean_observations(obs), pop.population_records(_fixture(spark))).collect())
+    assert got == [("PRS30006032", 2013, "Q01", 0.5, 300000000), ("PRS30006032", 2014, "Q01", -0.25, 302000000),
+                   ("PRS30006032", 2018, "Q01", 1.0, 310000000)]

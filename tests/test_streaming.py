@@ -142,3 +142,16 @@ STREAM_SQL = [
 def test_stream_end_state_matches_sql(spark, table_dir, job, sql):
     from tests.compare import assert_same_bag, duck
     assert_same_bag(job(spark, table_dir), duck(table_dir, sql))
+
+
+def test_failed_refresh_is_replayed_once(spark, sf01, scratch):
+    rows = read_table(spark, sf01, "arrivals").where(F.col("object_key").startswith("population/"))
+    src = os.path.join(scratch, "landing")
+    rows.write.parquet(f"{src}/part1")
+    resp_path = os.path.join(sf01, "api_responses.parquet")
+    run = lambda obs_path: spop.stream_report_refresh(read_stream(spark, src + "/*", rows.schema), obs_path,
+                                                      resp_path, f"{scratch}/out", f"{scratch}/ckpt")
+    with pytest.raises(Exception):
+        run(os.path.join(scratch, "no-such-table"))     # the refresh fails inside the micro-batch
+    log = run(os.path.join(sf01, "observations.parquet")).collect()
+    assert [r.batch_id for r in log] == [0] and log[0].n_arrivals == rows.count()
