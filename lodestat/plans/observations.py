@@ -121,10 +121,10 @@ def _current_parts(clean: DataFrame) -> DataFrame:
     """Per-key partial state of the current-value table: the winning row and
     the number of rows seen.  Associative, so partial states of disjoint
     batches merge with the same aggregation."""
+    # Struct order is the winner order: latest landing, then the larger
+    # value (null below numbers); footnote and source only break exact ties.
     return clean.where(F.col("year").isNotNull()).groupBy(*OBSERVATION_KEY).agg(
-        max_struct([F.col("landed_at"), F.col("value")],
-                   [F.col("value"), F.col("footnote_codes"), F.col("source_key"), F.col("landed_at")],
-                   name="_win"),
+        F.max(F.struct("landed_at", "value", "footnote_codes", "source_key")).alias("_win"),
         F.count(F.lit(1)).alias("n_versions"))
 
 
@@ -144,10 +144,8 @@ def current_observations(raw: DataFrame) -> DataFrame:
 def merge_observations(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Apply a batch of landed rows to a current-value table.  The result
     equals current_observations over all rows seen so far."""
-    old = current.select(*OBSERVATION_KEY,
-                         F.struct(F.col("landed_at").alias("_o0"), F.col("value").alias("_o1"),
-                                  "value", "footnote_codes", "source_key", "landed_at").alias("_win"),
-                         "n_versions")
+    old = current.select(*OBSERVATION_KEY, F.struct("landed_at", "value", "footnote_codes", "source_key")
+                         .alias("_win"), "n_versions")
     merged = old.unionByName(_current_parts(clean_observations(new_rows))).groupBy(*OBSERVATION_KEY).agg(
         F.max("_win").alias("_win"), F.sum("n_versions").alias("n_versions"))
     return _current_from_parts(merged)
