@@ -83,3 +83,43 @@ def test_run_mirror_twice(spark, scratch):
     assert state == {root + "a.txt": "v2"}
     assert store.read("mirror/files-02/ts/d/b.txt") is None
     assert run.outcomes.where(F.col("action") == "delete").count() == 1
+
+
+class FlakyPages:
+    """Made-up server: the first request of each URL fails with a 503."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, row):
+        import os
+        mark = os.path.join(self.folder, str(abs(hash(row["url"]))))
+        if not os.path.exists(mark):
+            open(mark, "w").close()
+            return Response(503)
+        if row["url"].endswith("/bad/"):
+            # A listing made up for the test, with one deliberately invalid UTF-8 byte.
+            return Response(200, b'<a href="caf\xe9.txt">x</a><a href="ok.txt">y</a>')
+        return Response(200, None, {"Content-Length": "12"} if row["url"].endswith("a.txt") else {})
+
+
+def test_fetch_pages_retries_and_drops_invalid_bytes(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/marks")
+    urls = spark.createDataFrame([("https://h.example/pub/ts/bad/",)], "url string")
+    page = listings.fetch_pages(urls, FlakyPages(f"{scratch}/marks"), RetryPolicy(backoff=0.0)).first()
+    assert page.status == 200 and page.html == '<a href="caf.txt">x</a><a href="ok.txt">y</a>'
+
+
+def test_probe_files_tokens(spark, scratch):
+    import os
+    from lodestat.plans.mirror import probe_files
+    os.makedirs(f"{scratch}/marks")
+    files = spark.createDataFrame([("https://h.example/pub/ts/a.txt",), ("https://h.example/pub/ts/b.txt",)],
+                                  "url string")
+    got = {r.url.rsplit("/", 1)[1]: (r.head_status, r.last_modified, r.content_length, r.error)
+           for r in probe_files(files, FlakyPages(f"{scratch}/marks"), RetryPolicy(backoff=0.0)).collect()}
+    assert got == {"a.txt": (200, "", 12, None), "b.txt": (200, "", None, None)}
+    os.makedirs(f"{scratch}/other")
+    failed = probe_files(files, FlakyPages(f"{scratch}/other"), RetryPolicy(retries=0)).collect()
+    assert {(r.head_status, r.last_modified, r.error) for r in failed} == {(503, None, "HTTP 503")}
