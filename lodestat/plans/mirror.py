@@ -208,14 +208,16 @@ def find_orphans(state: DataFrame, manifest: DataFrame, keys: DataFrame,
 
 
 def _copy_ok(probes: DataFrame) -> DataFrame:
-    return probes.select("url", F.col("get_status").alias("_get"), F.col("error").alias("_probe_error"))
+    return probes.select("url", F.col("get_status").alias("_get"), F.col("error").alias("_probe_error"),
+                         F.lit(True).alias("_probed"))
 
 
 def sync_outcomes(changes: DataFrame, probes: DataFrame, orphans: DataFrame) -> DataFrame:
     """One row per file the run copies (insert, update), cannot check
     (error) or deletes, with the error of a failure."""
     moved = changes.where(F.col("action").isin("insert", "update", "error")).join(_copy_ok(probes), "url", "left")
-    error = (F.when(F.col("action") == "error", F.coalesce(F.col("_probe_error"), F.lit("no probe")))
+    error = (F.when(F.col("action") == "error",
+                    F.when(F.col("_probed").isNull(), F.lit("no probe")).otherwise(F.col("_probe_error")))
               .when(F.col("_get") == 200, F.lit(None).cast("string"))
               .otherwise(F.concat(F.lit("download failed: "),
                                   F.coalesce(F.col("_get").cast("string"), F.lit("none")))))

@@ -105,10 +105,13 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
     changes = plan.changes.join(plan.keys.select("url", "root"), "url")
     todo = changes.join(usable, "root", "left_semi")
     copies = copy_files(todo.where(F.col("action").isin("insert", "update")), store, fetch, policy)
+    # A file that could not be checked is a failure even when its probe
+    # carries no error text.
     checks = (todo.where(F.col("action") == "error")
-              .join(plan.probes.select("url", "error"), "url", "left")
+              .join(plan.probes.select("url", "error", F.lit(True).alias("_probed")), "url", "left")
               .select("url", "object_key", "last_modified", "action",
-                      F.coalesce("error", F.lit("no probe")).alias("error")))
+                      F.when(F.col("_probed").isNull(), F.lit("no probe"))
+                      .otherwise(F.coalesce("error", F.lit("probe failed"))).alias("error")))
 
     # Deletes: orphans of roots seen before, stray keys of first-run roots.
     orphans = plan.orphans.withColumn("root", root_of_url(F.col("url"))).join(seen_before, "root", "left_semi")

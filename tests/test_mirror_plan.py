@@ -128,3 +128,7 @@ def test_outcomes_cover_every_moved_file(planned):
     assert set(out) == moved
     for u, (obj, live) in exp["orphans"].items():
         assert out[u][0] == "delete" and out[u][2] == live
+    probed = {u for u in exp["changes"]} & set(plan.probes.select("url").toPandas()["url"])
+    for u, c in exp["changes"].items():
+        if c[3] == "error" and u not in probed:
+            assert out[u][1] == "no probe"
