@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestat.operators.groups import max_struct
 from lodestat.operators.snapshots import SnapshotTable
 from lodestat.plans.observations import OBSERVATION_KEY, clean_observations, merge_observations
 from lodestat.plans.series_reports import best_year_from_totals
