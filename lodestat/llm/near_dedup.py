@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestat.llm.batches import per_worker, small_batches, texts
+from lodestat.llm.buckets import deal_blocks, groups, smallest_reachable
 from lodestat.llm.components import connected_components
 from lodestat.session import work_dir
 from lodestat.sources.tables import read_table, write_and_reload
@@ -36,6 +37,7 @@ SEED = 20240611
 # threshold before a candidate is dropped unseen.
 HOPELESS = 14.0
 
+BLOCK = 512             # documents compared at once; larger buckets are cut into blocks
 CACHE_WORDS = 500_000
 
 
@@ -179,6 +181,44 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent:
     return full.mapInArrow(run, "a long, b long")
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Intersection sizes of every two sets."""
+    values, at = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = np.bincount(at, minlength=len(values)) > 1
+    column = np.cumsum(shared) - 1
+    keep = shared[at]
+    owner, at = owner[keep], column[at[keep]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(shared.sum()), 4096):
+        part = (at >= low) & (at < low + 4096)
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[part], at[part] - low] = 1
+        common += holds @ holds.T
+    return common
+
+
+def confirm_buckets(members: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links (a, b) that connect what the full sets of bucket members (id,
+    bucket, n) connect: at most one per member and group, not one per pair."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups(batches, "group"):
+            ids, side = rows.column("id").to_numpy(), rows.column("side").to_numpy()
+            sets = [shingle_set(t or "", shingle_words) for t in rows.column("text").to_pylist()]
+            common, size = common_shingles(sets), np.array([len(s) for s in sets])
+            linked = 100 * common >= min_percent * (size[:, None] + size[None, :] - common)
+            if rows.column("two_blocks")[0].as_py():
+                linked &= side[:, None] != side[None, :]
+            reach = smallest_reachable(ids, linked)
+            if (some := reach != ids).any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(reach[some])], names=["a", "b"])
+
+    full = deal_blocks(members, BLOCK).join(docs.withColumnRenamed("doc_id", "id"), "id")
+    return full.select("id", "group", "side", "two_blocks", "text").repartition("group").sortWithinPartitions("group").mapInArrow(
+        run, "a long, b long")
+
+
 def link_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text; other columns are ignored): doc_id,
     n_shingles, component_id (smallest doc_id reachable over links) and kept.
@@ -190,8 +230,8 @@ def link_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent:
 
     Equal sets are one candidate.  In every bucket, members are checked against
     the bucket's first document, which joins a group of copies with as many
-    checks as it has members; only pairs that still lie in different components
-    are then checked with each other, so no link between components is lost.
+    checks as it has members.  Buckets whose members still lie in different
+    components are then compared whole, so no link between components is lost.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -227,12 +267,10 @@ def link_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent:
     links = check(apart(leads.join(smallest, ["a", "b"], "left_anti"), components), links)
     components = saved(connected_components(links))
     labelled = buckets.where("n > 2 and doc_id != leader").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = saved(labelled.join(mixed, "band", "left_semi"))
-    other = open_members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("c_b"))
-    rest = open_members.withColumnRenamed("doc_id", "a").join(other, "band").where("component < c_b").select("a", "b").distinct()
-    links = check(rest, links)
+    unsettled = labelled.join(mixed, "band", "left_semi").select(F.col("doc_id").alias("id"), F.col("band").alias("bucket"), "n")
+    links = saved(links.unionByName(confirm_buckets(unsettled, docs, shingle_words, min_percent)))
     components = connected_components(links)
     return sketches.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestat.llm.batches import small_batches
+from lodestat.llm.buckets import deal_blocks, groups, smallest_reachable
 from lodestat.llm.components import connected_components
 from lodestat.session import work_dir
 from lodestat.sources.tables import read_table, write_and_reload
@@ -79,23 +80,6 @@ def hash_vectors(vectors: DataFrame, tables: int, projections: int) -> DataFrame
         run, f"id long, weight long, v {dict(vectors.dtypes)['v']}, codes array<long>")
 
 
-def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each value of ``key`` in batches sorted by it."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
-        for a, b in zip(edges, edges[1:]):
-            if held and held[-1].column(key)[0].as_py() != keys[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     values = column.combine_chunks()
     return values.flatten().to_numpy().astype(kind).reshape(len(values), -1)
@@ -118,12 +102,7 @@ def compare(rows: pa.Table, tables: int, min_cosine: float) -> tuple[np.ndarray,
         others = np.flatnonzero(near[i])
         fresh = others[~(codes[others, :table] == codes[i, :table]).any(axis=1)] if table else others
         links[i] = weight[fresh].sum()
-    reach = ids.copy()
-    while True:
-        lower = np.minimum(reach, np.where(near, reach[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (lower == reach).all():
-            return ids, links, reach
-        reach = lower
+    return ids, links, smallest_reachable(ids, near)
 
 
 def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -155,15 +134,9 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     single = write_and_reload(single, work_dir(spark, "vector_links"))
     hashed = write_and_reload(hash_vectors(single, tables, projections), work_dir(spark, "vector_links"))
 
-    buckets = hashed.select("id", F.posexplode("codes").alias("table", "code"))
-    sizes = buckets.groupBy("table", "code").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id", "table"), F.col("blocks")).cast("int")
-    meets = buckets.join(sizes, ["table", "code"]).withColumn("blocks", blocks).withColumn("side", own)
-    # Each block meets every other block of its bucket in a group of its own.
-    meets = meets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "table", "side", (F.col("side") != F.col("other")).alias("two_blocks"),
-        F.xxhash64("table", "code", F.least("side", "other"), F.greatest("side", "other")).alias("group"))
+    members = hashed.select("id", F.posexplode("codes").alias("table", "code")).withColumn("bucket", F.xxhash64("table", "code"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    meets = deal_blocks(members.join(sizes, "bucket").drop("code"), BLOCK).drop("bucket")
     ready = meets.join(hashed, "id").repartition("group").sortWithinPartitions("group")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
