@@ -59,7 +59,8 @@ class WordEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = re.compile("|".join(added)) if added else None
         self.letters = str.maketrans({chr(b): c for c, b in byte_alphabet().items()})
         self.pieces: dict[str, bytes] = {}
 
@@ -74,8 +75,8 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         # Words whose normal form is more than lower case go through the whole tokenizer.
-        if (word.isascii() or unicodedata.is_normalized("NFC", word) and "Σ" not in word) and not any(
-                a in word for a in self.added):
+        plain = word.isascii() or unicodedata.is_normalized("NFC", word) and "Σ" not in word
+        if plain and not (self.marks and self.marks.search(word)):
             ids = b"".join(map(self.piece, self.PIECE.findall(word.lower())))
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -101,8 +102,8 @@ def pack_blocks(ids: np.ndarray) -> list[bytes]:
         rows = np.flatnonzero(np.array(widths) == width)
         for part in np.array_split(rows, -(-len(rows) // 256)):
             values = rest[part]
-            bits = (values[:, :, None] >> np.arange(width, dtype=np.uint32)) & 1
-            packed = np.packbits(bits.astype(np.uint8).reshape(len(part), -1), axis=1)
+            bits = np.unpackbits(values.astype(">u4").view(np.uint8), axis=1).reshape(len(part), BLOCK, 32)
+            packed = np.packbits(bits[:, :, 32 - width:].reshape(len(part), -1), axis=1)
             over = values >> np.uint32(width)
             for i, row in enumerate(part):
                 where = np.flatnonzero(over[i])
@@ -116,8 +117,9 @@ def unpack_block(data: bytes, start: int) -> np.ndarray:
     low, width, exceptions = struct.unpack_from(BLOCK_HEAD, data, start)
     at = start + struct.calcsize(BLOCK_HEAD)
     size = BLOCK * width // 8
-    bits = np.unpackbits(np.frombuffer(data, np.uint8, size, at)).reshape(BLOCK, width)
-    values = bits @ (np.uint32(1) << np.arange(width, dtype=np.uint32))
+    bits = np.zeros((BLOCK, 32), np.uint8)
+    bits[:, 32 - width:] = np.unpackbits(np.frombuffer(data, np.uint8, size, at)).reshape(BLOCK, width)
+    values = np.packbits(bits, axis=1).view(">u4")[:, 0].astype(np.uint32)
     at += size
     where = np.frombuffer(data, "<u2", exceptions, at)
     values[where] += np.frombuffer(data, "<u4", exceptions, at + 2 * exceptions) << np.uint32(width)
