@@ -51,10 +51,19 @@ def extract_hrefs(html: str | None) -> list[str]:
     return parser.hrefs
 
 
+def resolve(page_url: str, href: str) -> str:
+    """``href`` resolved against the page (RFC 3986); one that is no valid
+    reference stays as written, which lies outside every page."""
+    try:
+        return urljoin(page_url, href)
+    except ValueError:
+        return href
+
+
 def page_link_list(html: str | None, page_url: str | None) -> list[dict]:
     """(href, resolved_url) pairs of a page, resolved with RFC 3986
     reference resolution against the page URL; fragments are kept."""
-    return [{"href": h, "resolved_url": urljoin(page_url or "", h)} for h in extract_hrefs(html)]
+    return [{"href": h, "resolved_url": resolve(page_url or "", h)} for h in extract_hrefs(html)]
 
 
 @F.pandas_udf(LINK_TYPE)

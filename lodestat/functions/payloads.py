@@ -27,6 +27,11 @@ def _gunzip(data: bytes) -> bytes:
     return gzip.decompress(data)
 
 
+def _no_constant(name: str):
+    """NaN and Infinity are not JSON."""
+    raise ValueError(f"{name} is not JSON")
+
+
 def classify_body(body, encoding) -> tuple[str | None, str | None]:
     """(text, reason) for one response body.  reason is None for a usable
     population document: after gunzip when the encoding is gzip, UTF-8 JSON
@@ -44,8 +49,8 @@ def classify_body(body, encoding) -> tuple[str | None, str | None]:
     except UnicodeDecodeError:
         return None, "bad_encoding"
     try:
-        doc = json.loads(text)
-    except ValueError:
+        doc = json.loads(text, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
         return text, "bad_json"
     if not isinstance(doc, dict):
         return text, "no_data"
@@ -61,6 +66,10 @@ def _decode_body(body: pd.Series, encoding: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(pairs, columns=["text", "reason"])
 
 
+# Spark repeats a deterministic function in every filter that uses its result.
+_decode_body = _decode_body.asNondeterministic()
+
+
 def decode_body(body: Column | str, encoding: Column | str) -> Column:
     """Struct (text, reason) of a response body; see classify_body."""
     return _decode_body(F.col(body) if isinstance(body, str) else body,

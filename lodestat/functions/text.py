@@ -64,10 +64,11 @@ def normalize_name(name: str) -> str:
 
 
 def to_bigint_truncated(col: Column | str) -> Column:
-    """Number (or numeric text) to BIGINT, truncating toward zero.  Decimal
-    text goes through DECIMAL so '12.0' and '3000000000.7' both convert."""
-    c = F.col(col) if isinstance(col, str) else col
-    return trim_ws(c.cast("string")).try_cast("decimal(38,6)").try_cast("bigint")
+    """Number (or numeric text) to BIGINT, truncating toward zero.  Whole
+    numbers convert exactly; others go through DOUBLE, so 12.9999999 is 12."""
+    text = trim_ws((F.col(col) if isinstance(col, str) else col).cast("string"))
+    whole = F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.coalesce(whole, F.when(is_decimal(text), text.try_cast("double").try_cast("bigint")))
 
 
 def to_int_year(col: Column | str) -> Column:

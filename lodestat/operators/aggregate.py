@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Digits that cover published values: 17 before the point and 10 behind it.
+EXACT = "decimal(27,10)"
+
+
+def exact_sum(value: str) -> Column:
+    """Sum of a double column that does not depend on the order of rows.
+    Values are summed as decimals; a group with a value that these cannot hold
+    is summed as doubles."""
+    exact = F.col(value).try_cast(EXACT)
+    inexact = F.col(value).isNotNull() & ~F.coalesce(exact.cast("double") == F.col(value), F.lit(False))
+    return F.when(F.count_if(inexact) > 0, F.sum(value)).otherwise(F.sum(exact).cast("double"))
+
+
 def group_totals(df: DataFrame, keys: list[str], value: str, total: str = "total_value",
                  count: str = "n_rows") -> DataFrame:
     """Sum of ``value`` per ``keys`` (null when every value of the group is
     null; null keys form their own groups) and the group's row count."""
-    return df.groupBy(*keys).agg(F.sum(value).alias(total), F.count(F.lit(1)).alias(count))
+    return df.groupBy(*keys).agg(exact_sum(value).alias(total), F.count(F.lit(1)).alias(count))
 
 
 def summary_stats(df: DataFrame, column: str, keys: list[str] | None = None, count: str | None = None) -> DataFrame:

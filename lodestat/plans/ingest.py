@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lodestat.operators.groups import max_struct, min_struct
 from lodestat.plans.population import landed_contents
 from lodestat.session import work_dir
-from lodestat.sources.http import RetryPolicy, request_with_retries
+from lodestat.sources.http import RetryPolicy, request_with_retries, spread
 from lodestat.sources.store import ObjectStore, now_utc
 from lodestat.sources.tables import read_table, write_and_reload
 
@@ -39,14 +39,30 @@ def fetch_endpoints(endpoints: DataFrame, fetch, policy: RetryPolicy = RetryPoli
         for pdf in batches:
             out = []
             for endpoint, key in zip(pdf["endpoint"], pdf["object_key"]):
-                started = now_utc()
                 for n, resp in enumerate(request_with_retries(fetch, {"url": endpoint}, policy), start=1):
-                    enc = resp.headers.get("Content-Encoding") if resp.headers else None
-                    out.append((uuid.uuid4().int >> 65, endpoint, key, started, n, resp.status, enc, resp.body))
+                    enc = {k.lower(): v for k, v in resp.headers.items()}.get("content-encoding")
+                    out.append((uuid.uuid4().int >> 65, endpoint, key, resp.requested_at, n, resp.status, enc, resp.body))
             yield pd.DataFrame(out, columns=["response_id", "endpoint", "object_key", "requested_at",
                                              "attempt", "status", "content_encoding", "body"])
 
-    return endpoints.select("endpoint", "object_key").mapInPandas(run, RESPONSES_SCHEMA)
+    return spread(endpoints.select("endpoint", "object_key"), policy).mapInPandas(run, RESPONSES_SCHEMA)
+
+
+class IngestError(RuntimeError):
+    """Some endpoints ended without a 200; the other responses have landed."""
+
+
+def ingest_endpoints(endpoints: DataFrame, fetch, store: ObjectStore, out_dir: str, arrival_log: str,
+                     policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Request every endpoint, land the accepted responses and then raise
+    IngestError, naming how many endpoints failed, if any did."""
+    log = write_and_reload(fetch_endpoints(endpoints, fetch, policy), f"{out_dir}/responses")
+    landed = land_responses(log, store, out_dir, arrival_log)
+    answered = log.where("status = 200").select("endpoint", "object_key")
+    failed = endpoints.join(answered, ["endpoint", "object_key"], "left_anti")
+    if n := failed.count():
+        raise IngestError(f"{n} endpoints ended without a usable response, the first is {failed.first()['endpoint']}")
+    return landed
 
 
 def write_contents(contents: DataFrame, store: ObjectStore) -> DataFrame:
@@ -109,7 +125,7 @@ def request_starts(responses: DataFrame, bucket_seconds: int = 3600) -> DataFram
     key = ["endpoint", "object_key"]
     start = F.when(F.col("attempt") == 1, F.struct("requested_at", "response_id"))
     tagged = responses.withColumn("_bucket", F.floor(F.unix_micros("requested_at") / (bucket_seconds * 1_000_000)))
-    in_bucket = Window.partitionBy(*key, "_bucket").orderBy("requested_at", "response_id") \
+    in_bucket = Window.partitionBy(*key, "_bucket").orderBy("requested_at", "attempt", "response_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = tagged.withColumn("_start", F.max(start).over(in_bucket))
     last_per_bucket = tagged.groupBy(*key, "_bucket").agg(F.max("_start").alias("_last"))
@@ -133,7 +149,7 @@ def api_call_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
     """
     tagged = request_starts(responses.select("endpoint", "object_key", "requested_at", "response_id",
                                              "attempt", "status"))
-    order = [F.col("requested_at"), F.col("response_id")]
+    order = [F.col("requested_at"), F.col("attempt"), F.col("response_id")]
     payload = [F.col("status"), F.col("response_id")]
     per_request = tagged.groupBy("endpoint", "object_key", "_start").agg(
         F.min("requested_at").alias("first_requested_at"),

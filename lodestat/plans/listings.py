@@ -22,7 +22,7 @@ from lodestat.functions.urls import last_segment, percent_decode, strip_fragment
 from lodestat.operators.groups import latest_per_key, min_struct
 from lodestat.operators.relational import checked_small
 from lodestat.session import ensure_checkpoint_dir
-from lodestat.sources.http import RetryPolicy, request_with_retries
+from lodestat.sources.http import RetryPolicy, request_with_retries, spread
 from lodestat.sources.store import now_utc
 from lodestat.sources.tables import read_table
 
@@ -172,7 +172,7 @@ def fetch_pages(urls: DataFrame, fetch, policy=None) -> DataFrame:
                 out.append((uuid.uuid4().int >> 65, url, now_utc(), last.status, html))
             yield pd.DataFrame(out, columns=["page_id", "url", "fetched_at", "status", "html"])
 
-    return urls.select("url").mapInPandas(run, PAGE_SCHEMA)
+    return spread(urls.select("url"), policy).mapInPandas(run, PAGE_SCHEMA)
 
 
 def crawl_live(spark: SparkSession, roots: list[str], fetch, max_depth: int = MAX_DEPTH,

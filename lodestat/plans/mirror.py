@@ -22,32 +22,28 @@ from lodestat.functions.urls import host_label, last_segment
 from lodestat.operators.groups import latest_per_key
 from lodestat.operators.relational import broadcastable
 from lodestat.plans import listings
-from lodestat.sources.http import RetryPolicy, request_with_retries
+from lodestat.sources.http import RetryPolicy, request_with_retries, spread
 from lodestat.sources.store import now_utc
 from lodestat.sources.tables import read_table
 
 MIRROR_PREFIX = "mirror/"
 INVENTORY_PREFIX = "mirror/"
 
-# A state or store entry belongs to a root when it starts with the root's
-# URL or key prefix.  Roots are scheme://host/<path> with the path one of
-# listings.ROOT_PATHS, so "starts with a root" is an equality on the part of
-# the string matched here, which keeps every root lookup an equi-join.
-_ROOT_OF_URL = r"^([^:/?#]+://[^/?#]*/pub/(ts|archive)/)"
-_PREFIX_OF_KEY = r"^(mirror/[^/]+/[^/]+/)"
-
 
 def object_prefix(root: F.Column) -> F.Column:
     """'mirror/' + first host label + '/' + the root's last path segment + '/'."""
     return F.concat(F.lit(MIRROR_PREFIX), host_label(root), F.lit("/"), last_segment(root), F.lit("/"))
 
 
-def root_of_url(url: F.Column) -> F.Column:
-    return F.nullif(F.regexp_extract(url, _ROOT_OF_URL, 1), F.lit(""))
-
-
-def prefix_of_key(key: F.Column) -> F.Column:
-    return F.nullif(F.regexp_extract(key, _PREFIX_OF_KEY, 1), F.lit(""))
+def under(rows: DataFrame, column: str, folders: DataFrame, folder: str) -> DataFrame:
+    """``rows`` joined with the ``folders`` their ``column`` lies under.  Every
+    beginning of the value that ends in '/' is a key, so this is an equi-join;
+    a row under nested folders appears once for each."""
+    value = F.col(column)
+    cuts = F.size(F.split(value, "/", -1)) - 1
+    folder_of = F.transform(F.sequence(F.lit(1), cuts), lambda i: F.concat(F.array_join(F.slice(F.split(value, "/", -1), F.lit(1), i), "/"), F.lit("/")))
+    parts = F.when(cuts >= 1, folder_of)
+    return rows.withColumn(folder, F.explode(parts)).join(folders, folder)
 
 
 class MirrorPlan:
@@ -57,26 +53,41 @@ class MirrorPlan:
 
     def __init__(self, pages: DataFrame | None, probes: DataFrame, state: DataFrame,
                  stored: DataFrame | None = None, max_depth: int = listings.MAX_DEPTH,
-                 manifest: DataFrame | None = None):
+                 manifest: DataFrame | None = None, visited: DataFrame | None = None,
+                 prefixes: dict[str, str] | None = None, refresh_unversioned: bool = False):
+        """``visited`` names the crawled roots when a manifest is given;
+        ``prefixes`` overrides the key prefix of roots; with
+        ``refresh_unversioned`` files without a version are copied every time."""
         self.pages = pages
         self.raw_probes = probes
         self.state = state.select("url", "object_key", "last_modified")
         self.stored = stored
         self.max_depth = max_depth
+        self.prefixes = prefixes or {}
+        self.refresh_unversioned = refresh_unversioned
         self._changes = None
         self._orphans = None
         if manifest is not None:
             self.manifest = manifest.checkpoint()
+            self.visited = self.manifest.select("root").distinct() if visited is None else visited
 
     @cached_property
     def manifest(self) -> DataFrame:
         """The crawl manifest of the listing pages (or the one given)."""
-        files, visits = listings.walk(self.pages, self.max_depth)
-        return listings.manifest_from_walk(files, visits, self.max_depth).checkpoint()
+        return listings.manifest_from_walk(*self._walk, self.max_depth).checkpoint()
+
+    @cached_property
+    def _walk(self) -> tuple[DataFrame, DataFrame]:
+        return listings.walk(self.pages, self.max_depth)
+
+    @cached_property
+    def visited(self) -> DataFrame:
+        """Every root the crawl began at, empty ones included."""
+        return self._walk[1].select("root").distinct()
 
     @cached_property
     def roots(self) -> DataFrame:
-        return crawl_roots(self.manifest)
+        return crawl_roots(self.manifest, self.prefixes)
 
     @cached_property
     def probes(self) -> DataFrame:
@@ -89,7 +100,7 @@ class MirrorPlan:
     @property
     def changes(self) -> DataFrame:
         if self._changes is None:
-            self._changes = detect_changes(self.keys, self.probes, self.state).checkpoint()
+            self._changes = detect_changes(self.keys, self.probes, self.state, self.refresh_unversioned).checkpoint()
         return self._changes
 
     @changes.setter
@@ -140,7 +151,7 @@ def probe_files(files: DataFrame, fetch_head, policy: RetryPolicy = RetryPolicy(
             yield pd.DataFrame(out, columns=["probe_id", "url", "probed_at", "head_status", "last_modified",
                                              "get_status", "content_length", "error"])
 
-    return files.select("url").distinct().mapInPandas(run, PROBE_SCHEMA)
+    return spread(files.select("url").distinct(), policy).mapInPandas(run, PROBE_SCHEMA)
 
 
 def probe_versions(probes: DataFrame) -> DataFrame:
@@ -155,12 +166,16 @@ def probe_versions(probes: DataFrame) -> DataFrame:
         "get_status", "content_length", "error")
 
 
-def crawl_roots(manifest: DataFrame) -> DataFrame:
-    """One row per crawled root: whether it succeeded and its key prefix.
-    A handful of rows, checked and broadcast to the joins on ``root``."""
+def crawl_roots(manifest: DataFrame, prefixes: dict[str, str] | None = None) -> DataFrame:
+    """One row per crawled root: whether it succeeded and its key prefix, which
+    ``prefixes`` may name.  A handful of rows, checked and broadcast to the
+    joins on ``root``."""
+    prefix = object_prefix(F.col("root"))
+    for root, named in (prefixes or {}).items():
+        prefix = F.when(F.col("root") == root, F.lit(named)).otherwise(prefix)
     return broadcastable(manifest.groupBy("root").agg(
         (F.count_if(F.col("error").isNotNull()) == 0).alias("ok")).withColumn(
-        "prefix", object_prefix(F.col("root"))))
+        "prefix", prefix))
 
 
 def manifest_object_keys(manifest: DataFrame, roots: DataFrame | None = None) -> DataFrame:
@@ -168,17 +183,19 @@ def manifest_object_keys(manifest: DataFrame, roots: DataFrame | None = None) ->
     followed by the relative path, backslashes turned into '/'."""
     roots = crawl_roots(manifest) if roots is None else roots
     files = manifest.where(F.col("url").isNotNull())
-    ok_files = files.join(roots.where("ok").select("root"), "root", "left_semi")
+    ok_files = files.join(roots.where("ok").select("root", "prefix"), "root")
     return ok_files.select(
         "root", "url", "rel_path",
-        F.concat(object_prefix(F.col("root")), F.replace("rel_path", F.lit("\\"), F.lit("/")))
+        F.concat("prefix", F.replace("rel_path", F.lit("\\"), F.lit("/")))
         .alias("object_key"))
 
 
-def detect_changes(keys: DataFrame, probes: DataFrame, state: DataFrame) -> DataFrame:
+def detect_changes(keys: DataFrame, probes: DataFrame, state: DataFrame,
+                   refresh_unversioned: bool = False) -> DataFrame:
     """insert / update / skip / error for each manifest file.  Tokens are
     compared as exact strings, so an older token is a change and an empty
-    token equal to an empty state token is a skip."""
+    token equal to an empty state token is a skip, or with
+    ``refresh_unversioned`` an update."""
     p = probes.select("url", F.col("ok").alias("_ok"), F.col("last_modified").alias("_probed"))
     s = state.select("url", F.col("last_modified").alias("state_last_modified"),
                      F.lit(True).alias("_in_state"))
@@ -186,6 +203,7 @@ def detect_changes(keys: DataFrame, probes: DataFrame, state: DataFrame) -> Data
     action = (F.when(~F.coalesce(F.col("_ok"), F.lit(False)), F.lit("error"))
                .when(F.col("_in_state").isNull(), F.lit("insert"))
                .when(~F.col("state_last_modified").eqNullSafe(F.col("_probed")), F.lit("update"))
+               .when(F.lit(refresh_unversioned) & (F.col("_probed") == ""), F.lit("update"))
                .otherwise(F.lit("skip")))
     return joined.select("url", "object_key", F.col("_probed").alias("last_modified"),
                          "state_last_modified", action.alias("action"))
@@ -198,10 +216,9 @@ def find_orphans(state: DataFrame, manifest: DataFrame, keys: DataFrame,
     listed file still maps to, whose object must stay."""
     roots = crawl_roots(manifest) if roots is None else roots
     ok_roots = roots.where("ok").select("root")
-    listed = manifest.where(F.col("url").isNotNull()).select("root", "url")
-    candidates = state.withColumn("root", root_of_url(F.col("url"))) \
-        .join(ok_roots, "root", "left_semi")
-    orphans = candidates.join(listed, ["root", "url"], "left_anti")
+    listed = manifest.where(F.col("url").isNotNull()).select("url")
+    candidates = under(state, "url", ok_roots, "root").drop("root").distinct()
+    orphans = candidates.join(listed, "url", "left_anti")
     live = keys.select("object_key").distinct().withColumn("live_key", F.lit(True))
     return orphans.join(live, "object_key", "left").select(
         "url", "object_key", F.coalesce("live_key", F.lit(False)).alias("live_key"), "last_modified")
@@ -258,9 +275,9 @@ def purge_plan(stored: DataFrame, roots: DataFrame, keys: DataFrame) -> DataFram
     manifest file maps to: what a first mirror of that root deletes.  Empty
     and hidden-looking objects count like any other."""
     ok = roots.where("ok").where(F.col("prefix") != "").select("root", "prefix")
-    under = stored.withColumn("prefix", prefix_of_key(F.col("object_key"))).join(ok, "prefix")
+    mirrored = under(stored, "object_key", ok, "prefix")
     named = keys.select("object_key").distinct()
-    planned = under.join(named, "object_key", "left_anti")
+    planned = mirrored.join(named, "object_key", "left_anti")
     return planned.groupBy("object_key").agg(F.min("root").alias("root"), F.first("size").alias("size")) \
         .select("root", "object_key", "size")
 

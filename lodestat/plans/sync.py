@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from lodestat.operators.snapshots import SnapshotTable, finished_versions
 from lodestat.plans.listings import crawl_live
 from lodestat.operators.relational import broadcastable
-from lodestat.plans.mirror import MirrorPlan, probe_files, root_of_url
-from lodestat.sources.http import RetryPolicy, request_with_retries
+from lodestat.plans.mirror import MirrorPlan, probe_files, under
+from lodestat.sources.http import RetryPolicy, request_with_retries, spread
 from lodestat.sources.store import ObjectStore, delete_objects
 from lodestat.sources.tables import write_and_reload
 
@@ -80,7 +80,7 @@ def copy_files(rows: DataFrame, store: ObjectStore, fetch, policy: RetryPolicy =
                 out.append((rec["url"], rec["object_key"], rec["last_modified"], rec["action"], error))
             yield pd.DataFrame(out, columns=["url", "object_key", "last_modified", "action", "error"])
 
-    return rows.select(*columns).mapInPandas(run, COPY_SCHEMA)
+    return spread(rows.select(*columns), policy).mapInPandas(run, COPY_SCHEMA)
 
 
 def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state_table: str,
@@ -94,8 +94,9 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
     # broadcast after a size check.
     root_stats = plan.manifest.groupBy("root").agg(
         ((F.count_if(F.col("error").isNotNull()) == 0) & (F.count("url") > 0)).alias("usable"))
-    failed_roots = root_stats.where(~F.col("usable")).select("root")
-    state_roots = plan.state.select(root_of_url(F.col("url")).alias("root")).distinct()
+    # A root without any file has no manifest row, but was visited.
+    failed_roots = plan.visited.join(root_stats.where("usable"), "root", "left_anti")
+    state_roots = under(plan.state.select("url"), "url", root_stats.select("root"), "root").select("root").distinct()
     usable = broadcastable(root_stats.where("usable").select("root"))
     seen_before = broadcastable(root_stats.where("usable").join(state_roots, "root", "left_semi").select("root"))
     first_run = broadcastable(root_stats.where("usable").join(state_roots, "root", "left_anti").select("root"))
@@ -114,7 +115,7 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
                       .otherwise(F.coalesce("error", F.lit("probe failed"))).alias("error")))
 
     # Deletes: orphans of roots seen before, stray keys of first-run roots.
-    orphans = plan.orphans.withColumn("root", root_of_url(F.col("url"))).join(seen_before, "root", "left_semi")
+    orphans = under(plan.orphans, "url", seen_before, "root").drop("root").distinct()
     stray = plan.purge().join(first_run, "root", "left_semi") if plan.stored is not None \
         else spark.createDataFrame([], "root string, object_key string, size long")
     to_delete = orphans.where(~F.col("live_key")).select("object_key").unionByName(stray.select("object_key")) \
@@ -155,16 +156,26 @@ def read_state(spark, path: str) -> DataFrame:
     return SnapshotTable(spark, path, ["url"], STATE_SCHEMA).read().checkpoint()
 
 
+def folder(address: str) -> str:
+    """An address or key prefix with the slash that ends a folder."""
+    return address if address.endswith("/") else f"{address}/"
+
+
 def run_mirror(spark, roots: list[str], store: ObjectStore, state_path: str, out_dir: str,
                fetch_get, fetch_head, stored: DataFrame | None = None,
-               policy: RetryPolicy = RetryPolicy()) -> SyncRun:
+               policy: RetryPolicy = RetryPolicy(), prefixes: dict[str, str] | None = None,
+               refresh_unversioned: bool = False) -> SyncRun:
     """One mirror run against the live server: snapshot the state, crawl
     the roots, probe every listed file, copy, delete, commit the next state
-    as a new snapshot, then raise when anything failed."""
+    as a new snapshot, then raise when anything failed.  ``prefixes`` names
+    the key prefix of roots that shall not have the usual one."""
+    roots = [folder(r) for r in roots]
     state = read_state(spark, state_path)
-    manifest, _, _ = crawl_live(spark, roots, fetch_get, policy=policy)
+    manifest, visits, _ = crawl_live(spark, roots, fetch_get, policy=policy)
     probes = probe_files(manifest.where(F.col("url").isNotNull()), fetch_head, policy).checkpoint()
-    plan = MirrorPlan(None, probes, state, stored, manifest=manifest)
+    plan = MirrorPlan(None, probes, state, stored, manifest=manifest, visited=visits.select("root").distinct(),
+                      prefixes={folder(r): folder(p) for r, p in (prefixes or {}).items()},
+                      refresh_unversioned=refresh_unversioned)
     versions = finished_versions(spark, state_path)
     run = sync_mirror(plan, store, fetch_get, out_dir, state_path, (versions[-1] + 1) if versions else 1, policy)
     run.raise_for_failures()

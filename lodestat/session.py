@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings a job of this library expects on any cluster: adaptive execution
@@ -29,12 +30,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "lodestat", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    """Create (or reuse) a session with the recommended settings.  Settings
+    that the job was submitted with stay, unless an argument overrides them;
+    without a submitted master the session is local."""
+    submitted = SparkConf()
+    builder = SparkSession.builder.master(master or submitted.get("spark.master", "local[*]")).appName(app_name)
+    conf = {k: v for k, v in RECOMMENDED_CONF.items() if not submitted.contains(k)}
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -56,6 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("on a cluster, spark.checkpoint.dir must name a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="lodestat-checkpoints-")
     sc.setCheckpointDir(configured)

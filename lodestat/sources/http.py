@@ -3,16 +3,19 @@
 A transport is any picklable callable ``fetch(row) -> Response`` taking the
 plan row (a dict of its columns; ``url`` is the address).  ``UrlTransport``
 performs real requests with urllib; tests and replays pass their own.
-Requests run inside Spark tasks, so ``repartition(n)`` of the input bounds
-how many run at once.
+Requests run inside Spark tasks; ``spread`` deals them over a bounded number.
 """
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame
 
 # Statuses worth retrying: rate limiting and transient server errors.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -24,6 +27,7 @@ class Response:
     body: bytes | None = None
     headers: dict = field(default_factory=dict)
     error: str | None = None
+    requested_at: datetime | None = None
 
 
 @dataclass(frozen=True)
@@ -31,13 +35,19 @@ class RetryPolicy:
     retries: int = 3
     backoff: float = 1.0
     statuses: tuple = RETRY_STATUSES
-    timeout: float = 15.0
+    max_requests: int = 32
 
     def wait(self, attempt: int) -> float:
         """Seconds to wait after failed attempt number ``attempt`` (1-based)."""
         return self.backoff * (2 ** (attempt - 1))
 
 
+def spread(rows: DataFrame, policy: RetryPolicy) -> DataFrame:
+    """``rows`` over as many tasks as requests may run at once.  Tables of
+    URLs are small, so they would otherwise end in a single task."""
+    return rows.repartition(policy.max_requests)
+
+
 @dataclass(frozen=True)
 class UrlTransport:
     """Real HTTP with urllib: GET (or HEAD) of ``row['url']``."""
@@ -46,14 +56,15 @@ class UrlTransport:
     timeout: float = 15.0
 
     def __call__(self, row: dict) -> Response:
-        req = urllib.request.Request(row["url"], method=self.method, headers=dict(self.headers))
         try:
+            req = urllib.request.Request(row["url"], method=self.method, headers=dict(self.headers))
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return Response(resp.status, resp.read(), dict(resp.headers.items()))
         except urllib.error.HTTPError as exc:
-            return Response(exc.code, exc.read() if exc.fp else None, dict(exc.headers.items()))
-        except (urllib.error.URLError, OSError) as exc:
-            return Response(None, error=str(exc))
+            return Response(exc.code, headers=dict(exc.headers.items()))
+        # An address that cannot be sent, no connection, or one cut short.
+        except (OSError, ValueError, http.client.HTTPException) as exc:
+            return Response(None, error=f"{type(exc).__name__}: {exc}")
 
 
 def request_with_retries(fetch, row: dict, policy: RetryPolicy = RetryPolicy(),
@@ -63,7 +74,9 @@ def request_with_retries(fetch, row: dict, policy: RetryPolicy = RetryPolicy(),
     ends the request at once."""
     attempts = []
     for attempt in range(1, policy.retries + 2):
+        started = datetime.now(timezone.utc)
         resp = fetch(row)
+        resp.requested_at = started
         attempts.append(resp)
         retryable = resp.status is None or resp.status in policy.statuses
         if not retryable or attempt > policy.retries:

@@ -27,7 +27,8 @@ class ObjectStore:
 
     def _open(self) -> tuple[pafs.FileSystem, str]:
         if "://" in self.root:
-            return pafs.FileSystem.from_uri(self.root)
+            # Spark's name for S3 is s3a, pyarrow's is s3.
+            return pafs.FileSystem.from_uri(self.root.replace("s3a://", "s3://", 1))
         root = self.root[len("file:"):] if self.root.startswith("file:") else self.root
         return pafs.LocalFileSystem(), root
 

@@ -73,3 +73,26 @@ def test_store_inventory_lists_hidden_and_empty_objects(spark, scratch):
     got = {r.object_key: r.size for r in list_objects(prefixes, store).collect()}
     assert got == {"mirror/h/ts/a.txt": 3, "mirror/h/ts/_tmp_1": 0, "mirror/h/ts/.partial": 1, "mirror/h/ts/sub/b": 2}
     assert store.delete("mirror/h/ts/a.txt") and not store.delete("mirror/h/ts/a.txt")
+
+
+def test_totals_do_not_depend_on_row_order(spark):
+    from lodestat.plans.series_reports import best_year
+    for values in ([0.1, 0.2, 0.3], [0.3, 0.2, 0.1]):
+        rows = [("s", 2001, v) for v in values] + [("s", 2000, v) for v in reversed(values)] + [("t", 1999, 1e30), ("t", 1998, 1.0)]
+        found = {r.series_id: r.year for r in best_year(spark.createDataFrame(rows, "series_id string, year int, value double")).collect()}
+        assert found == {"s": 2000, "t": 1999}
+
+
+def test_whole_numbers_are_truncated(spark):
+    from pyspark.sql import functions as F
+
+    from lodestat.functions.text import to_bigint_truncated
+    cases = {"12.9999999": 12, "-3.7": -3, "9007199254740993": 9007199254740993, " 5.0 ": 5, "x": None, "NaN": None}
+    df = spark.createDataFrame([(k,) for k in cases], "t string").select("t", to_bigint_truncated(F.col("t")).alias("n"))
+    assert {r.t: r.n for r in df.collect()} == cases
+
+
+def test_json_that_is_none():
+    from lodestat.functions.payloads import classify_body
+    assert classify_body(b"NaN", None)[1] == "bad_json"
+    assert classify_body(b"[" * 200_000, None)[1] == "bad_json"

@@ -5,6 +5,8 @@ import gzip
 import json
 from datetime import datetime
 
+import pytest
+
 from lodestat.plans import ingest
 from lodestat.sources.http import Response, RetryPolicy
 from lodestat.sources.store import ObjectStore
@@ -99,3 +101,29 @@ def test_retry_summary_counts(spark):
     assert (e.n_requests, e.n_first_try, e.n_after_retries, e.n_rejected, e.n_gave_up) == (3, 0, 1, 1, 1)
     assert e.mean_attempts == 5 / 3 and e.max_request_seconds == 3.0
     assert (got["f"].n_requests, got["f"].n_first_try) == (1, 1)
+
+
+class FlakyApi:
+    """Made-up API: 503, 503, then 200 for every endpoint but the missing one."""
+
+    def __init__(self):
+        self.calls = {}
+
+    def __call__(self, row):
+        n = self.calls[row["url"]] = self.calls.get(row["url"], 0) + 1
+        if row["url"].endswith("missing"):
+            return Response(404)
+        return Response(200, b"{}") if n == 3 else Response(503)
+
+
+def test_retried_requests_grade_as_such_and_failures_raise(spark, scratch):
+    policy = RetryPolicy(backoff=0.0, max_requests=2)
+    good = spark.createDataFrame([(f"http://api/{i}", f"k{i}") for i in range(30)], "endpoint string, object_key string")
+    log = ingest.fetch_endpoints(good, FlakyApi(), policy).checkpoint()
+    assert [(r.outcome, r["count"]) for r in ingest.api_call_outcomes(log).groupBy("outcome").count().collect()] == [
+        ("succeeded after retries", 30)]
+    store = ObjectStore(f"{scratch}/store")
+    with pytest.raises(ingest.IngestError):
+        ingest.ingest_endpoints(good.limit(1).union(good.limit(1).selectExpr("'http://api/missing'", "'m'")), FlakyApi(), store,
+                                f"{scratch}/run", f"{scratch}/arrivals", policy)
+    assert store.list_prefix("") and store.read("m") is None

@@ -123,3 +123,26 @@ def test_probe_files_tokens(spark, scratch):
     os.makedirs(f"{scratch}/other")
     failed = probe_files(files, FlakyPages(f"{scratch}/other"), RetryPolicy(retries=0)).collect()
     assert {(r.head_status, r.last_modified, r.error) for r in failed} == {(503, None, "HTTP 503")}
+
+
+def test_any_root_loses_vanished_files_and_fails_when_empty(spark, scratch):
+    root = "https://files-03.example/pub/time.series/pr/"
+    pages = {root: (200, '<a href="a.txt">a</a><a href="b.txt">b</a><a href="http://[x/">broken</a>')}
+    tokens = {root + "a.txt": "v1", root + "b.txt": "v1"}
+    store = ObjectStore(f"{scratch}/store")
+    site, head = RecordedSite(pages, tokens), RecordedSite(pages, tokens, "HEAD")
+
+    def run(name):
+        return run_mirror(spark, [root.rstrip("/")], store, f"{scratch}/state", f"{scratch}/{name}", site, head,
+                          policy=RetryPolicy(retries=0, max_requests=3), prefixes={root: "series/pr"})
+
+    run("first")
+    assert store.read("series/pr/b.txt") is not None
+    pages[root] = (200, '<a href="a.txt">a</a>')
+    run("second")
+    assert store.read("series/pr/b.txt") is None and store.read("series/pr/a.txt") is not None
+    assert [r.url for r in read_state(spark, f"{scratch}/state").collect()] == [root + "a.txt"]
+    pages[root] = (200, "")
+    with pytest.raises(MirrorSyncError):
+        run("third")
+    assert store.read("series/pr/a.txt") is not None
