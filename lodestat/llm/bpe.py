@@ -194,7 +194,8 @@ def decode_ids(tokens: DataFrame, vocabulary: str, ids: str = "ids", out: str =
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         decoder = loaded(Decoder, shared.value)
-        return [pa.array([decoder.decode(x or []) for x in batch.column(ids).to_pylist()], pa.string())]
+        # One row at a time: a whole batch of ids as Python numbers would take far more memory than its text.
+        return [pa.array([decoder.decode(row.as_py() or []) for row in batch.column(ids)], pa.string())]
 
     return append_columns(tokens, f"`{out}` string", compute)
 

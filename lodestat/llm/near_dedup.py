@@ -38,7 +38,7 @@ SEED = 20240611
 HOPELESS = 14.0
 
 BLOCK = 512             # documents compared at once; larger buckets are cut into blocks
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 
 
 class WordHashes(dict):
