@@ -179,15 +179,18 @@ def run_approx_total_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # What the reports return, stated in DuckDB SQL over the landed table.
+# Totals are exact, so equal ones tie whatever the order of rows.
+EXACT_SUM_SQL = "CAST(SUM(CAST(value AS DECIMAL(27,10))) AS DOUBLE)"
+
 YEARLY_TOTALS_SQL = f"""
 WITH clean AS ({SQL_CLEAN_OBSERVATIONS})
-SELECT series_id, year, SUM(value) AS total_value, COUNT(*) AS n_rows
+SELECT series_id, year, {EXACT_SUM_SQL} AS total_value, COUNT(*) AS n_rows
 FROM clean GROUP BY series_id, year
 """
 
 BEST_YEAR_SQL = f"""
 WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
-totals AS (SELECT series_id, year, SUM(value) AS total FROM clean
+totals AS (SELECT series_id, year, {EXACT_SUM_SQL} AS total FROM clean
            WHERE year IS NOT NULL GROUP BY series_id, year),
 ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id
                  ORDER BY total DESC NULLS LAST, year ASC) AS rn FROM totals)
@@ -201,7 +204,7 @@ SELECT DISTINCT series_id, period FROM clean
 
 TOP_TOTALS_SQL = f"""
 WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
-totals AS (SELECT series_id, year, SUM(value) AS total_value FROM clean GROUP BY series_id, year),
+totals AS (SELECT series_id, year, {EXACT_SUM_SQL} AS total_value FROM clean GROUP BY series_id, year),
 ranked AS (SELECT ROW_NUMBER() OVER (ORDER BY series_id ASC, total_value DESC NULLS LAST,
                                       year ASC NULLS LAST) AS rank, * FROM totals)
 SELECT CAST(rank AS INTEGER) AS rank, series_id, year, total_value FROM ranked WHERE rank <= {TOP_TOTALS_LIMIT}
@@ -214,7 +217,7 @@ SELECT * FROM clean WHERE series_id = '{SLICE_SERIES_ID}' AND period = '{SLICE_P
 
 SERIES_VALUE_STATS_SQL = f"""
 WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
-totals AS (SELECT series_id, year, SUM(value) AS total FROM clean GROUP BY series_id, year)
+totals AS (SELECT series_id, year, {EXACT_SUM_SQL} AS total FROM clean GROUP BY series_id, year)
 SELECT series_id, COUNT(*) AS n_years, AVG(total) AS mean_total, STDDEV_SAMP(total) AS stddev_total
 FROM totals WHERE year IS NOT NULL AND total IS NOT NULL GROUP BY series_id
 """
@@ -237,7 +240,7 @@ WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
 current AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id, year, period
                                          ORDER BY landed_at DESC, value DESC NULLS LAST) AS rn
             FROM clean WHERE year IS NOT NULL),
-totals AS (SELECT series_id, year, SUM(value) AS total FROM current WHERE rn = 1 GROUP BY series_id, year),
+totals AS (SELECT series_id, year, {EXACT_SUM_SQL} AS total FROM current WHERE rn = 1 GROUP BY series_id, year),
 ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id
                  ORDER BY total DESC NULLS LAST, year ASC) AS rn FROM totals)
 SELECT series_id, year, total AS value FROM ranked WHERE rn = 1
