@@ -68,7 +68,7 @@ class WordEncoder(dict):
         ids = self.pieces.get(piece)
         if ids is None:
             tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
-            ids = np.array([t.id for t in tokens], "<u4").tobytes()
+            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
             if len(self.pieces) < CACHE_WORDS:
                 self.pieces[piece] = ids
         return ids
@@ -77,7 +77,9 @@ class WordEncoder(dict):
         # Words whose normal form is more than lower case go through the whole tokenizer.
         plain = word.isascii() or unicodedata.is_normalized("NFC", word) and "Σ" not in word
         if plain and not (self.marks and self.marks.search(word)):
-            ids = b"".join(map(self.piece, self.PIECE.findall(word.lower())))
+            lower = word.lower()
+            # A word of ASCII letters is one piece.
+            ids = self.piece(lower) if lower.isascii() and lower.isalpha() else b"".join(map(self.piece, self.PIECE.findall(lower)))
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < CACHE_WORDS:
