@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +12,26 @@ from pyspark.sql import functions as F
 EXACT = "decimal(27,10)"
 
 
-def exact_sum(value: str) -> Column:
-    """Sum of a double column that does not depend on the order of rows.
-    Values are summed as decimals; a group with a value that these cannot hold
-    is summed as doubles."""
+def exact_parts(value: str) -> list[Column]:
+    """Partial sums of a double column whose total does not depend on the order
+    of rows: values summed as decimals, and as doubles for groups holding a
+    value that decimals cannot, which are counted."""
     exact = F.col(value).try_cast(EXACT)
     inexact = F.col(value).isNotNull() & ~F.coalesce(exact.cast("double") == F.col(value), F.lit(False))
-    return F.when(F.count_if(inexact) > 0, F.sum(value)).otherwise(F.sum(exact).cast("double"))
+    return [F.sum(exact).alias("_exact"), F.sum(value).alias("_double"), F.count_if(inexact).alias("_inexact")]
+
+
+def total_of_parts(merge: Callable[[str], Column]) -> Column:
+    """The total of ``exact_parts``, each merged by ``merge``."""
+    return F.when(merge("_inexact") > 0, merge("_double")).otherwise(merge("_exact").cast("double"))
 
 
 def group_totals(df: DataFrame, keys: list[str], value: str, total: str = "total_value",
                  count: str = "n_rows") -> DataFrame:
     """Sum of ``value`` per ``keys`` (null when every value of the group is
     null; null keys form their own groups) and the group's row count."""
-    return df.groupBy(*keys).agg(exact_sum(value).alias(total), F.count(F.lit(1)).alias(count))
+    parts = df.groupBy(*keys).agg(*exact_parts(value), F.count(F.lit(1)).alias(count))
+    return parts.select(*keys, total_of_parts(F.col).alias(total), count)
 
 
 def summary_stats(df: DataFrame, column: str, keys: list[str] | None = None, count: str | None = None) -> DataFrame:

@@ -58,10 +58,7 @@ def ingest_endpoints(endpoints: DataFrame, fetch, store: ObjectStore, out_dir: s
     IngestError, naming how many endpoints failed, if any did."""
     log = write_and_reload(fetch_endpoints(endpoints, fetch, policy), f"{out_dir}/responses")
     landed = land_responses(log, store, out_dir, arrival_log)
-    answered = log.where("status = 200").select("endpoint", "object_key")
-    failed = endpoints.join(answered, ["endpoint", "object_key"], "left_anti")
-    if n := failed.count():
-        raise IngestError(f"{n} endpoints ended without a usable response, the first is {failed.first()['endpoint']}")
+    require_usable(ingest_status(log))
     return landed
 
 
@@ -169,6 +166,28 @@ def api_call_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
         F.col("_last.response_id").alias("final_response_id"))
 
 
+def ingest_status(responses: DataFrame) -> DataFrame:
+    """How the latest call of each (endpoint, object_key) ended, when its stored
+    document was last accepted, and how many calls have ended since."""
+    key = ["endpoint", "object_key"]
+    landed = responses.where("status = 200").groupBy(*key).agg(F.max("requested_at").alias("landed_at"))
+    calls = api_call_outcomes(responses).join(landed, key, "left")
+    status = calls.groupBy(*key).agg(
+        max_struct([F.col("last_requested_at"), F.col("final_response_id")], [F.col("final_status")], name="_last"),
+        F.max("landed_at").alias("landed_at"),
+        F.count_if(F.col("landed_at").isNull() | (F.col("last_requested_at") > F.col("landed_at"))).alias("n_failed_since"))
+    final = F.col("_last.final_status")
+    return status.select(*key, final.alias("final_status"), F.coalesce(final == 200, F.lit(False)).alias("ok"),
+                         "landed_at", "n_failed_since")
+
+
+def require_usable(status: DataFrame) -> None:
+    """Raise IngestError when the latest call of any endpoint was not usable."""
+    failed = status.where("not ok")
+    if n := failed.count():
+        raise IngestError(f"{n} endpoints ended without a usable response, the first is {failed.first()['endpoint']}")
+
+
 def api_retry_summary(outcomes: DataFrame) -> DataFrame:
     """Per endpoint: how its requests ended and what retrying cost.  One row
     per endpoint with the number of requests, of those that succeeded at
@@ -186,6 +205,13 @@ def api_retry_summary(outcomes: DataFrame) -> DataFrame:
         (F.max(span) / 1e6).alias("max_request_seconds"))
 
 
+def run_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the recorded responses, then write and return how each endpoint's
+    latest call ended; ``require_usable`` turns it into a failed run."""
+    run_api_ingest(spark, data_dir)
+    return write_and_reload(ingest_status(read_table(spark, data_dir, "api_responses")), work_dir(spark, "ingest_status"))
+
+
 def run_api_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each endpoint's requests ended and what retrying cost."""
     return api_retry_summary(run_api_call_outcomes(spark, data_dir))

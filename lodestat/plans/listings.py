@@ -133,9 +133,9 @@ def _root_frontier(roots: DataFrame) -> DataFrame:
     return roots.select("root", F.col("root").alias("url"), F.lit("").alias("rel_dir"), F.lit(0).alias("depth"))
 
 
-def walk(pages: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
-    """Breadth-first walk from every root through the directory entries of
-    current pages.
+def walk(pages: DataFrame, max_depth: int = MAX_DEPTH, roots: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Breadth-first walk from every root (or the given ``roots``) through the
+    directory entries of current pages.
 
     Returns ``files`` (root, url, rel_path) for every file entry reached and
     ``visits`` (root, url, depth, status) for every directory reached, with
@@ -150,7 +150,7 @@ def walk(pages: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataF
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = link_entries(pages).repartition(n, "page_url").checkpoint()
     status = current_pages(pages, with_html=False).select("url", "status").repartition(n, "url").checkpoint()
-    return _walk_loop(spark, _root_frontier(crawl_roots(pages)), lambda _: (status, entries), max_depth)
+    return _walk_loop(spark, _root_frontier(crawl_roots(pages) if roots is None else roots), lambda _: (status, entries), max_depth)
 
 
 PAGE_SCHEMA = "page_id long, url string, fetched_at timestamp, status int, html string"

@@ -339,6 +339,57 @@ def mirror_size_check(changes: DataFrame, probes: DataFrame, stored: DataFrame)
             .select("url", "object_key", "remote_size", "stored_size", "problem"))
 
 
+def plan_named_roots(roots: DataFrame, pages: DataFrame, probes: DataFrame, state: DataFrame) -> DataFrame:
+    """Plan a mirror run for the ``roots`` (root, prefix) that a caller names;
+    either may lack its final '/'.
+
+    One row per listed file with its action, where files without a version are
+    updated every time, and a 'delete' for each state row under a root that no
+    longer lists it.  A root that fails or lists no file gives one 'failed' row
+    and changes nothing.
+    """
+    roots = roots.select(*(F.regexp_replace(c, "([^/])$", "$1/").alias(c) for c in ("root", "prefix"))).distinct().checkpoint()
+    manifest = listings.manifest_from_walk(*listings.walk(pages, roots=roots)).checkpoint()
+    listed = manifest.where("url is not null").select("root", "url")
+    usable = listed.select("root").distinct().withColumn("ok", F.lit(True))
+    roots = broadcastable(roots.join(usable, "root", "left").select("root", "prefix", F.coalesce("ok", F.lit(False)).alias("ok")))
+    keys = manifest_object_keys(manifest, roots).select("root", "url", "object_key").checkpoint()
+    actions = detect_changes(keys.select("url", "object_key").distinct(), probe_versions(probes), state, refresh_unversioned=True)
+    files = keys.join(actions, ["url", "object_key"]).select("root", "url", "object_key", "action")
+    gone = under(state.select("url", "object_key"), "url", roots.where("ok").select("root"), "root").join(
+        listed, ["root", "url"], "left_anti").select("root", "url", "object_key", F.lit("delete").alias("action"))
+    nothing = F.lit(None).cast("string")
+    failed = roots.where("not ok").select("root", nothing.alias("url"), nothing.alias("object_key"), F.lit("failed").alias("action"))
+    return files.unionByName(gone).unionByName(failed)
+
+
+# 'Sun, 06 Nov 1994 08:49:37 GMT'; the name of the day says nothing more.
+HTTP_DATE = r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([0-9]{2} (?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4} [0-9:]{8} GMT)\z"
+
+
+def http_date(token: str) -> F.Column:
+    """The time that a version token names, null when it is not an HTTP date."""
+    return F.try_to_timestamp(F.regexp_extract(token, HTTP_DATE, 1), F.lit("dd MMM yyyy HH:mm:ss z"))
+
+
+def stale_mirror_files(changes: DataFrame) -> DataFrame:
+    """Updates that would replace a mirrored file by an older version."""
+    back = F.unix_seconds(http_date("state_last_modified")) - F.unix_seconds(http_date("last_modified"))
+    return changes.where("action = 'update'").select(
+        "url", "object_key", "last_modified", "state_last_modified", back.alias("seconds_back")).where("seconds_back > 0")
+
+
+def rebuilt_state(keys: DataFrame, probes: DataFrame, stored: DataFrame) -> DataFrame:
+    """A sync state drawn from the store alone: the listed files whose object
+    has the remote size and was written no earlier than the remote version.
+    Files without a dated version, or sharing their key, are left out, so the
+    next run copies them again."""
+    own = keys.groupBy("object_key").agg(F.min("url").alias("url"), F.max("url").alias("_other")).where("url = _other")
+    remote = probes.where("ok").select("url", "last_modified", "content_length", http_date("last_modified").alias("_dated"))
+    return own.join(remote, "url").join(stored, "object_key").where(
+        "size = content_length and modified_at >= _dated").select("url", "object_key", "last_modified")
+
+
 def _plan(spark: SparkSession, data_dir: str, with_store: bool = False) -> MirrorPlan:
     return MirrorPlan(read_table(spark, data_dir, "listing_pages"),
                       read_table(spark, data_dir, "file_probes"),
@@ -361,6 +412,11 @@ def run_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plan(spark, data_dir).changes
 
 
+def run_stale_mirror_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirrored files that the run replaces by an older version."""
+    return stale_mirror_files(_plan(spark, data_dir).changes)
+
+
 def run_find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """State entries no longer listed under a crawled root."""
     return _plan(spark, data_dir).orphans.select("url", "object_key", "live_key")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lodestat.operators.relational import enrich
 from lodestat.plans import population as pop
 from lodestat.plans import series_reports as sr
-from lodestat.plans.observations import clean_observations, read_observations
+from lodestat.plans.observations import clean_observations, current_observations, read_observations
 from lodestat.session import work_dir
 from lodestat.sources.delimited import read_csv_report, write_csv_report
 from lodestat.sources.tables import read_table, write_and_reload
@@ -32,6 +32,24 @@ def series_with_population(clean: DataFrame, records: DataFrame,
     return enrich(left, right, on="year").select(*JOINED_COLUMNS)
 
 
+def series_population_correlation(current: DataFrame, records: DataFrame, period: str = sr.SLICE_PERIOD) -> DataFrame:
+    """Per series, the Pearson correlation of its values in one period code
+    with the distinct population figures of the same years, and the number of
+    pairs.  Null when either side is constant."""
+    pairs = series_with_population(current.where("value is not null"),
+                                   records.where("population is not null").select("year", "population").distinct(),
+                                   None, period)
+    x, y = F.col("value"), F.col("population").cast("double")
+    stats = pairs.groupBy("series_id").agg(
+        F.count("*").alias("n_pairs"), F.covar_pop(x, y).alias("_both"),
+        F.stddev_pop(x).alias("_x"), F.stddev_pop(y).alias("_y"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_varies"))
+    r = F.try_divide("_both", F.col("_x") * F.col("_y"))
+    # Rounding can lead just past the ends.
+    return stats.select("series_id", "n_pairs", F.when(
+        F.col("_varies") & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
+
+
 def write_best_year_report(clean: DataFrame, path: str) -> DataFrame:
     """Write the best-year report as CSV with a header, replacing what was
     in ``path``, and return the rows read back."""
@@ -66,6 +84,12 @@ def daily_reports(observations: DataFrame, responses: DataFrame, out_dir: str) -
     return rows
 
 
+def run_series_population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each series' first quarters follow population."""
+    return series_population_correlation(current_observations(read_observations(spark, data_dir)),
+                                         pop.population_records(read_table(spark, data_dir, "api_responses")))
+
+
 def run_series_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series PRS30006032 in Q01 joined with population by year."""
     clean = clean_observations(read_observations(spark, data_dir))

@@ -14,13 +14,17 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestat.operators.aggregate import group_totals, summary_stats
+from lodestat.operators.aggregate import exact_parts, group_totals, summary_stats, total_of_parts
 from lodestat.operators.groups import max_struct
-from lodestat.plans.observations import (SQL_CLEAN_OBSERVATIONS, read_observations,
+from lodestat.plans.observations import (CURRENT_OBSERVATIONS_SQL, SQL_CLEAN_OBSERVATIONS, read_observations,
                                          clean_observations, current_observations)
+from lodestat.session import work_dir
+from lodestat.sources.tables import read_parquet_or_empty, write_and_reload
 
 # Default parameters of the reports.
 SLICE_SERIES_ID = "PRS30006032"
@@ -35,17 +39,17 @@ def yearly_totals(clean: DataFrame) -> DataFrame:
     return group_totals(clean, ["series_id", "year"], "value")
 
 
-def best_year_from_totals(totals: DataFrame) -> DataFrame:
-    """One row per series: the year with the largest total; null totals
+def best_year_from_totals(totals: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+    """One row per series (or other ``keys``): the year with the largest total; null totals
     rank below every number and ties go to the earliest year.
 
     Written as a max over (has_total, total, -year) so it is a hash
     aggregation with a map-side combine rather than a sort-based window.
     """
-    best = totals.where(F.col("year").isNotNull()).groupBy("series_id").agg(
+    best = totals.where(F.col("year").isNotNull()).groupBy(*keys).agg(
         max_struct([F.col("total_value").isNotNull(), F.col("total_value"), -F.col("year")],
                    [F.col("year"), F.col("total_value")], name="_best"))
-    return best.select("series_id", F.col("_best.year").alias("year"),
+    return best.select(*keys, F.col("_best.year").alias("year"),
                        F.col("_best.total_value").alias("value"))
 
 
@@ -124,6 +128,49 @@ def series_gaps(clean: DataFrame) -> DataFrame:
         "series_id", "year", F.size("missing").cast("bigint").alias("n_missing"), "missing")
 
 
+def series_growth(current: DataFrame) -> DataFrame:
+    """Percent change of each current observation against the same period one
+    year earlier.  A gap of a year gives a null, as does a prior value of 0."""
+    order = Window.partitionBy("series_id", "period").orderBy("year")
+    follows = F.lag("year").over(order) == F.col("year") - 1
+    prior = current.select("series_id", "year", "period", "value",
+                           F.when(follows, F.lag("value").over(order)).alias("prior_value"))
+    return prior.withColumn("change_pct", F.try_divide(100 * (F.col("value") - F.col("prior_value")), F.col("prior_value")))
+
+
+def best_year_history(clean: DataFrame) -> DataFrame:
+    """How each series' best year moved over monthly report runs.
+
+    A run at the end of a month (UTC) sees every row landed until then.  A
+    series gains a row in the first run that reports it and in each run whose
+    best year differs from the run before.  Rows are reduced to one total per
+    series, year and month first; a best year can only move in a month in
+    which its series landed rows, so only those months are looked at.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    monthly = clean.where(F.col("year").isNotNull()).groupBy(
+        "series_id", "year", F.trunc(day, "month").alias("month")).agg(*exact_parts("value"))
+    by_month = Window.partitionBy("series_id", "year").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = monthly.select(
+        "series_id", "year", F.col("month").alias("since"), F.lead("month").over(by_month).alias("until"),
+        total_of_parts(lambda part: F.sum(part).over(so_far)).alias("total_value"))
+    runs = monthly.select("series_id", "month").distinct()
+    totals = runs.join(known, "series_id").where("since <= month and (until is null or month < until)")
+    best = best_year_from_totals(totals, ["series_id", "month"])
+    previous = F.lag("year").over(Window.partitionBy("series_id").orderBy("month"))
+    return best.withColumn("previous_year", previous).where(
+        "previous_year is null or previous_year != year").select("series_id", "month", "year", "value", "previous_year")
+
+
+def append_history(changes: DataFrame, path: str) -> DataFrame:
+    """Append the rows of ``changes`` that the history table at ``path`` does
+    not hold yet, and return the table."""
+    spark = changes.sparkSession
+    known = read_parquet_or_empty(spark, path, changes.schema).select("series_id", "month")
+    return write_and_reload(changes.join(known, ["series_id", "month"], "left_anti").select(*changes.columns), path, mode="append")
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_observations(read_observations(spark, data_dir))
 
@@ -158,6 +205,16 @@ def run_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_gaps(_clean(spark, data_dir))
 
 
+def run_series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of every current observation against the year before."""
+    return series_growth(current_observations(read_observations(spark, data_dir)))
+
+
+def run_best_year_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of every series' best year over monthly runs."""
+    return append_history(best_year_history(_clean(spark, data_dir)), work_dir(spark, "best_year_history"))
+
+
 def run_series_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of series PRS30006032 in period Q01."""
     return series_slice(_clean(spark, data_dir))
@@ -235,6 +292,27 @@ SELECT series_id, year, COUNT(*) AS n_missing, list_sort(list(period)) AS missin
 FROM missing GROUP BY series_id, year
 """
 
+SERIES_GROWTH_SQL = f"""
+WITH current AS ({CURRENT_OBSERVATIONS_SQL})
+SELECT c.series_id, c.year, c.period, c.value, p.value AS prior_value,
+       CASE WHEN p.value <> 0 THEN 100 * (c.value - p.value) / p.value END AS change_pct
+FROM current c LEFT JOIN current p ON p.series_id = c.series_id AND p.period = c.period AND p.year = c.year - 1
+"""
+
+# Every month is reported in full here; only the changes are kept.
+BEST_YEAR_HISTORY_SQL = f"""
+WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
+landed AS (SELECT *, CAST(date_trunc('month', landed_at) AS DATE) AS landed_month FROM clean WHERE year IS NOT NULL),
+months AS (SELECT DISTINCT landed_month AS month FROM landed),
+sums AS (SELECT series_id, year, landed_month, SUM(CAST(value AS DECIMAL(27,10))) AS total FROM landed GROUP BY ALL),
+totals AS (SELECT series_id, month, year, CAST(SUM(total) AS DOUBLE) AS total
+           FROM months JOIN sums ON landed_month <= month GROUP BY ALL),
+best AS (SELECT * FROM totals QUALIFY ROW_NUMBER() OVER (PARTITION BY series_id, month
+                                                         ORDER BY total DESC NULLS LAST, year) = 1),
+steps AS (SELECT *, LAG(year) OVER (PARTITION BY series_id ORDER BY month) AS previous_year FROM best)
+SELECT series_id, month, year, total AS value, previous_year FROM steps WHERE previous_year IS DISTINCT FROM year
+"""
+
 BEST_YEAR_CURRENT_SQL = f"""
 WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
 current AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id, year, period

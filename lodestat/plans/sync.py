@@ -15,16 +15,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestat.operators.snapshots import SnapshotTable, finished_versions
-from lodestat.plans.listings import crawl_live
+from lodestat.plans.listings import crawl_live, crawl_manifest
 from lodestat.operators.relational import broadcastable
-from lodestat.plans.mirror import MirrorPlan, probe_files, under
+from lodestat.plans.mirror import MirrorPlan, manifest_object_keys, probe_files, probe_versions, rebuilt_state, under
+from lodestat.session import work_dir
 from lodestat.sources.http import RetryPolicy, request_with_retries, spread
 from lodestat.sources.store import ObjectStore, delete_objects
-from lodestat.sources.tables import write_and_reload
+from lodestat.sources.tables import read_table, write_and_reload
 
 STATE_SCHEMA = "url STRING, object_key STRING, last_modified STRING"
 COPY_SCHEMA = "url string, object_key string, last_modified string, action string, error string"
@@ -180,3 +181,12 @@ def run_mirror(spark, roots: list[str], store: ObjectStore, state_path: str, out
     run = sync_mirror(plan, store, fetch_get, out_dir, state_path, (versions[-1] + 1) if versions else 1, policy)
     run.raise_for_failures()
     return run
+
+
+def run_rebuilt_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a new state snapshot from the store's inventory and return it."""
+    keys = manifest_object_keys(crawl_manifest(read_table(spark, data_dir, "listing_pages")).checkpoint())
+    probes = probe_versions(read_table(spark, data_dir, "file_probes"))
+    table = SnapshotTable(spark, work_dir(spark, "rebuilt_state"), ["url"], STATE_SCHEMA)
+    table.replace(rebuilt_state(keys, probes, read_table(spark, data_dir, "stored_objects")), 1)
+    return table.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -30,6 +31,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if type(v) is date:
+        return pd.Timestamp(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(v.tolist())
     if isinstance(v, list):

@@ -127,3 +127,19 @@ def test_retried_requests_grade_as_such_and_failures_raise(spark, scratch):
         ingest.ingest_endpoints(good.limit(1).union(good.limit(1).selectExpr("'http://api/missing'", "'m'")), FlakyApi(), store,
                                 f"{scratch}/run", f"{scratch}/arrivals", policy)
     assert store.list_prefix("") and store.read("m") is None
+
+
+def test_status_of_the_latest_call(spark):
+    from datetime import datetime, timedelta
+
+    from lodestat.plans.ingest import IngestError, ingest_status, require_usable
+    start = datetime(2024, 1, 1)
+    log = [("a", 1, 200), ("a", 1, 404), ("a", 1, 503), ("a", 2, 404), ("b", 1, 503), ("b", 2, 200), ("c", 1, 500)]
+    rows = spark.createDataFrame([(i, e, e, start + timedelta(minutes=i), n, s) for i, (e, n, s) in enumerate(log)],
+                                 "response_id long, endpoint string, object_key string, requested_at timestamp, attempt int, status int")
+    status = ingest_status(rows)
+    got = {r.endpoint: (r.final_status, r.ok, r.landed_at, r.n_failed_since) for r in status.collect()}
+    assert got == {"a": (404, False, start, 2), "b": (200, True, start + timedelta(minutes=5), 0), "c": (500, False, None, 1)}
+    require_usable(status.where("endpoint = 'b'"))
+    with pytest.raises(IngestError, match="2 endpoints"):
+        require_usable(status)

@@ -13,6 +13,8 @@ SQL_CASES = [
     (sr.run_series_slice, sr.SERIES_SLICE_SQL),
     (sr.run_series_value_stats, sr.SERIES_VALUE_STATS_SQL),
     (sr.run_series_gaps, sr.SERIES_GAPS_SQL),
+    (sr.run_series_growth, sr.SERIES_GROWTH_SQL),
+    (sr.run_best_year_history, sr.BEST_YEAR_HISTORY_SQL),
     (sr.run_best_year_current, sr.BEST_YEAR_CURRENT_SQL),
 ]
 
@@ -101,3 +103,22 @@ def test_report_csv_rerun_leaves_one_copy(spark, sf001, scratch):
     assert again.count() == n_first == expected.count()
     assert again.columns == ["series_id", "year", "value"]
     assert again.exceptAll(expected).count() == 0
+
+
+def test_repeated_history_run_adds_nothing(spark, sf001, scratch):
+    from lodestat.plans.observations import read_observations
+    changes = sr.best_year_history(clean_observations(read_observations(spark, sf001)))
+    first = sr.append_history(changes, f"{scratch}/history").count()
+    assert sr.append_history(changes, f"{scratch}/history").count() == first == changes.count()
+
+
+def test_correlation_with_population(spark):
+    from lodestat.plans.reports import series_population_correlation
+    current = spark.createDataFrame(
+        [("up", 2013, "Q01", 1.0), ("up", 2014, "Q01", 2.0), ("up", 2014, "Q02", -9.0), ("down", 2013, "Q01", 5.0),
+         ("down", 2014, "Q01", 4.0), ("flat", 2013, "Q01", 7.0), ("flat", 2014, "Q01", 7.0), ("once", 2013, "Q01", 1.0),
+         ("null", 2013, "Q01", None), ("alone", 1900, "Q01", 1.0)], "series_id string, year int, period string, value double")
+    records = spark.createDataFrame([(2013, 100), (2013, 100), (2014, 110), (2015, None), (None, 5)], "year int, population long")
+    got = {r.series_id: (r.n_pairs, r.correlation and round(r.correlation, 9))
+           for r in series_population_correlation(current, records).collect()}
+    assert got == {"up": (2, 1.0), "down": (2, -1.0), "flat": (2, None), "once": (1, None)}
