@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lodestat.llm.batches import small_batches, texts
 from lodestat.llm.bpe import Encoder, loaded, read_vocabulary
-from lodestat.sources.tables import read_table
+from lodestat.session import work_dir
+from lodestat.sources.tables import read_table, write_and_reload
 
 # Lengths are summed in blocks this wide first, so that no window covers them all.
 BLOCK = 4096
@@ -20,7 +21,8 @@ BLOCK = 4096
 def length_histogram(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Documents per encoded length (n_tokens, n_docs).  Null and empty texts
     have length 0; other columns are ignored and repeated rows count each
-    time.  Tasks count their own documents, so only counts are shuffled."""
+    time.  Tasks count their own documents, so only counts are shuffled; they
+    are written once, so that reading them again encodes nothing."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,7 +33,8 @@ def length_histogram(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
                                           "n_docs": pa.array(seen.values(), pa.int64())})
 
     counts = small_batches(docs).select(text).mapInArrow(count, "n_tokens long, n_docs long")
-    return counts.groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
+    return write_and_reload(counts.groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs")),
+                            work_dir(docs.sparkSession, "token_lengths"))
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
