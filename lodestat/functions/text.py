@@ -63,6 +63,11 @@ def normalize_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
+def normalized_name(col: Column | str) -> Column:
+    """The same for names that are data, such as the keys of records."""
+    return F.replace(F.lower(trim_ws(col)), F.lit(" "), F.lit("_"))
+
+
 def to_bigint_truncated(col: Column | str) -> Column:
     """Number (or numeric text) to BIGINT, truncating toward zero.  Whole
     numbers convert exactly; others go through DOUBLE, so 12.9999999 is 12."""

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lodestat.functions.formatting import format_thousands
 from lodestat.functions.payloads import decode_body, response_content
-from lodestat.functions.text import to_bigint_truncated, to_int_year, trim_ws
+from lodestat.functions.text import normalized_name, to_bigint_truncated, to_int_year, trim_ws
 from lodestat.operators.aggregate import summary_stats
-from lodestat.operators.clean import flatten_records, normalize_headers
+from lodestat.operators.clean import flatten_records
 from lodestat.operators.groups import latest_per_key, max_struct, min_struct
 from lodestat.session import work_dir
-from lodestat.sources.json_documents import CORRUPT_COLUMN, list_files, read_json_documents
-from lodestat.sources.tables import read_table, write_and_reload
+from lodestat.sources.json_documents import read_json_documents
+from lodestat.sources.store import ObjectStore, list_objects
+from lodestat.sources.tables import read_table, write_and_reload, write_table
 
 # The population document the reports use, and the year range of the
 # population statistics (both ends included).
@@ -28,15 +28,12 @@ MAIN_OBJECT_KEY = "population/population_data.json"
 STATS_START_YEAR = 2013
 STATS_END_YEAR = 2018
 
-# Keys of one record of a population document, as the API sends them.
-RECORD_KEYS = ["Nation ID", "Nation", "Year", "Population", "Slug Nation"]
-
 # Every field is read as text so that a year sent as a string or a number,
-# and a population with or without a fraction, both parse.
-DOCUMENT_SCHEMA = StructType([
-    StructField("data", ArrayType(StructType([StructField(k, StringType()) for k in RECORD_KEYS]))),
-])
+# and a population with or without a fraction, both parse; and by any key, so
+# that padding or case of a key do not matter.
+DOCUMENT_SCHEMA = "data array<map<string, string>>"
 
+# Columns of a record: its keys ("Nation ID", "Year", ...) normalised.
 RECORD_COLUMNS = ["nation_id", "nation", "year", "population", "slug_nation"]
 
 
@@ -63,10 +60,9 @@ def quarantine_documents(responses: DataFrame) -> DataFrame:
 
 
 def clean_records(records: DataFrame) -> DataFrame:
-    """Normalise record column names and values: ids and names trimmed,
-    year an integer, population truncated toward zero."""
-    df = normalize_headers(records)
-    return df.withColumns({
+    """Clean the values of records: ids and names trimmed, year an integer,
+    population truncated toward zero."""
+    return records.withColumns({
         "nation_id": trim_ws("nation_id"),
         "nation": trim_ws("nation"),
         "year": to_int_year("year"),
@@ -78,7 +74,13 @@ def clean_records(records: DataFrame) -> DataFrame:
 def document_records(documents: DataFrame, keep: list[str]) -> DataFrame:
     """One cleaned row per element of each document's ``data`` array, with
     the ``keep`` columns of its document.  Repeated records are kept."""
-    parsed = documents.select(*keep, F.from_json("text", DOCUMENT_SCHEMA).getField("data").alias("data"))
+
+    def columns(record: F.Column) -> F.Column:
+        named = lambda name: F.filter(F.map_entries(record), lambda e: normalized_name(e["key"]) == name)
+        return F.struct(*(F.get(named(c), F.lit(0))["value"].alias(c) for c in RECORD_COLUMNS))
+
+    data = F.from_json("text", DOCUMENT_SCHEMA).getField("data")
+    parsed = documents.select(*keep, F.transform(data, columns).alias("data"))
     return clean_records(flatten_records(parsed, "data", keep))
 
 
@@ -213,16 +215,16 @@ def run_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
                             work_dir(spark, "population_history"), mode="append")
 
 
-def scan_population_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def scan_population_files(spark: SparkSession, path: str, report: str) -> DataFrame:
     """Read landed population documents stored one per file, named
-    ``<response_id>.json``.  Returns the cleaned records of the valid files
-    (with the response id of the file name) and the names of the files that
-    are not valid documents, which are reported rather than read."""
-    docs = read_json_documents(spark, path, DOCUMENT_SCHEMA)
-    valid = docs.where(F.col(CORRUPT_COLUMN).isNull() & F.col("data").isNotNull())
+    ``<response_id>.json``: the cleaned records of the valid files, with the
+    response id of the file name.  The names of all other files, and what is
+    wrong with them, are written to the table ``report``."""
+    docs = read_json_documents(spark, path)
+    # Spark's readers pass over empty files, so these come from a listing.
+    listed = list_objects(spark.createDataFrame([("",)], "prefix string"), ObjectStore(path))
+    empty = listed.where("size = 0").select(F.col("object_key").alias("file_name"), F.lit("no_body").alias("reason"))
+    write_table(docs.where("reason is not null").select("file_name", "reason").unionByName(empty), report)
     response_id = F.regexp_extract("file_name", r"^([0-9]+)", 1).cast("bigint").alias("response_id")
-    records = clean_records(valid.select(response_id, F.inline("data"))).select(
+    return document_records(docs.where("reason is null").select(response_id, "text"), ["response_id"]).select(
         "response_id", "nation_id", "nation", "year", "population")
-    unreadable = list_files(spark, path).join(valid.select("file_name"), "file_name", "left_anti") \
-        .select("file_name")
-    return records, unreadable

@@ -11,6 +11,8 @@ are committed first, so the next run does not repeat them.
 
 from __future__ import annotations
 
+import hashlib
+import http.client
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +25,13 @@ from lodestat.plans.listings import crawl_live, crawl_manifest
 from lodestat.operators.relational import broadcastable
 from lodestat.plans.mirror import MirrorPlan, manifest_object_keys, probe_files, probe_versions, rebuilt_state, under
 from lodestat.session import work_dir
-from lodestat.sources.http import RetryPolicy, request_with_retries, spread
+from lodestat.sources.http import Response, RetryPolicy, request_with_retries
 from lodestat.sources.store import ObjectStore, delete_objects
 from lodestat.sources.tables import read_table, write_and_reload
 
 STATE_SCHEMA = "url STRING, object_key STRING, last_modified STRING"
-COPY_SCHEMA = "url string, object_key string, last_modified string, action string, error string"
+COPY_SCHEMA = "url string, object_key string, last_modified string, action string, error string, " \
+              "size long, sha256 string"
 
 
 class MirrorSyncError(RuntimeError):
@@ -57,31 +60,49 @@ class SyncRun:
             raise MirrorSyncError(f"mirror run finished with {n} failures", self)
 
 
+def store_file(row: dict, store: ObjectStore, fetch, policy: RetryPolicy) -> tuple[str | None, int | None, str | None]:
+    """Copy one file chunk by chunk: (error, size, SHA-256 of the written
+    bytes).  A transfer that breaks off is repeated like a failed request."""
+    digest, size = None, None
+
+    def transfer(row: dict) -> Response:
+        nonlocal digest, size
+        resp = fetch(row)
+        if resp.status != 200:
+            return resp
+        digest = hashlib.sha256()
+
+        def hashed() -> Iterator[bytes]:
+            for chunk in resp.parts():
+                digest.update(chunk)
+                yield chunk
+
+        try:
+            size = store.put(row["object_key"], hashed())
+        except (OSError, http.client.HTTPException) as exc:
+            return Response(None, error=f"{type(exc).__name__}: {exc}")
+        return resp
+
+    last = request_with_retries(transfer, row, policy)[-1]
+    if last.status != 200:
+        return f"download failed: {last.error or last.status or 'none'}", None, None
+    return None, size, digest.hexdigest()
+
+
 def copy_files(rows: DataFrame, store: ObjectStore, fetch, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Download each row's ``url`` (with retries) and store it under its
-    ``object_key``.  Only a 200 is stored; anything else is an error and
-    leaves the old object.  One outcome row per file."""
-    columns = rows.columns
+    ``object_key``.  Only a whole 200 is stored; anything else is an error and
+    leaves the old object.  One outcome row per file.  Files that share a key
+    are copied one after another, so the one with the largest URL stays."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                attempts = request_with_retries(fetch, rec, policy)
-                last = attempts[-1]
-                error = None
-                if last.status == 200:
-                    try:
-                        store.put(rec["object_key"], [last.body or b""])
-                    except OSError as exc:
-                        error = f"write failed: {exc}"
-                else:
-                    shown = "none" if last.status is None else str(last.status)
-                    error = f"download failed: {shown}"
-                out.append((rec["url"], rec["object_key"], rec["last_modified"], rec["action"], error))
-            yield pd.DataFrame(out, columns=["url", "object_key", "last_modified", "action", "error"])
-
-    return spread(rows.select(*columns), policy).mapInPandas(run, COPY_SCHEMA)
+            done = [store_file(row, store, fetch, policy) for row in pdf.to_dict("records")]
+            outcome = pd.DataFrame(done, columns=["error", "size", "sha256"]).astype({"size": "Int64"})
+            yield pd.concat([pdf[["url", "object_key", "last_modified", "action"]].reset_index(drop=True), outcome], axis=1)
+
+    dealt = rows.repartition(policy.max_requests, "object_key").sortWithinPartitions("object_key", "url")
+    return dealt.mapInPandas(run, COPY_SCHEMA)
 
 
 def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state_table: str,
@@ -125,14 +146,14 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
 
     outcomes = write_and_reload(
         copies.withColumn("kept_object", F.lit(False))
-        .unionByName(checks.withColumn("kept_object", F.lit(False)))
+        .unionByName(checks.withColumn("kept_object", F.lit(False)), allowMissingColumns=True)
         .unionByName(orphans.join(deleted, "object_key", "left").select(
             "url", "object_key", "last_modified",
-            F.lit("delete").alias("action"), F.col("error"), F.col("live_key").alias("kept_object")))
+            F.lit("delete").alias("action"), F.col("error"), F.col("live_key").alias("kept_object")), allowMissingColumns=True)
         .unionByName(stray.join(deleted, "object_key", "left").select(
             F.lit(None).cast("string").alias("url"), "object_key",
             F.lit(None).cast("string").alias("last_modified"), F.lit("purge").alias("action"),
-            F.col("error"), F.lit(False).alias("kept_object"))),
+            F.col("error"), F.lit(False).alias("kept_object")), allowMissingColumns=True),
         f"{out_dir}/outcomes")
 
     copied = outcomes.where(F.col("action").isin("insert", "update") & F.col("error").isNull()) \
@@ -151,6 +172,19 @@ def sync_mirror(plan: MirrorPlan, store: ObjectStore, fetch, out_dir: str, state
     return SyncRun(committed, outcomes, summary, failed_roots)
 
 
+def store_after(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What the store holds after a run that found the ``stored`` objects there:
+    object_key, copied (written by the run), size, and the SHA-256 digest of
+    written objects."""
+    written = outcomes.where("action in ('insert', 'update') and error is null").groupBy("object_key").agg(
+        F.max_by(F.struct("size", "sha256"), "url").alias("last")).select(
+        "object_key", F.lit(True).alias("copied"), "last.size", "last.sha256")
+    removed = outcomes.where("action in ('delete', 'purge') and error is null and not kept_object").select("object_key")
+    left = stored.join(removed.unionByName(written.select("object_key")), "object_key", "left_anti")
+    return left.select("object_key", F.lit(False).alias("copied"), "size",
+                       F.lit(None).cast("string").alias("sha256")).unionByName(written)
+
+
 def read_state(spark, path: str) -> DataFrame:
     """The latest complete sync-state snapshot at ``path`` (empty when
     there is none), materialised before the run changes anything."""
@@ -165,11 +199,13 @@ def folder(address: str) -> str:
 def run_mirror(spark, roots: list[str], store: ObjectStore, state_path: str, out_dir: str,
                fetch_get, fetch_head, stored: DataFrame | None = None,
                policy: RetryPolicy = RetryPolicy(), prefixes: dict[str, str] | None = None,
-               refresh_unversioned: bool = False) -> SyncRun:
+               refresh_unversioned: bool = False, fetch_file=None) -> SyncRun:
     """One mirror run against the live server: snapshot the state, crawl
     the roots, probe every listed file, copy, delete, commit the next state
     as a new snapshot, then raise when anything failed.  ``prefixes`` names
-    the key prefix of roots that shall not have the usual one."""
+    the key prefix of roots that shall not have the usual one; ``fetch_file``
+    downloads the files when ``fetch_get``, which reads the listings, shall not
+    (``UrlTransport(stream=True)`` holds no file whole)."""
     roots = [folder(r) for r in roots]
     state = read_state(spark, state_path)
     manifest, visits, _ = crawl_live(spark, roots, fetch_get, policy=policy)
@@ -178,7 +214,7 @@ def run_mirror(spark, roots: list[str], store: ObjectStore, state_path: str, out
                       prefixes={folder(r): folder(p) for r, p in (prefixes or {}).items()},
                       refresh_unversioned=refresh_unversioned)
     versions = finished_versions(spark, state_path)
-    run = sync_mirror(plan, store, fetch_get, out_dir, state_path, (versions[-1] + 1) if versions else 1, policy)
+    run = sync_mirror(plan, store, fetch_file or fetch_get, out_dir, state_path, (versions[-1] + 1) if versions else 1, policy)
     run.raise_for_failures()
     return run
 

@@ -12,6 +12,7 @@ import http.client
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 # Statuses worth retrying: rate limiting and transient server errors.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
+CHUNK_BYTES = 1 << 20    # of a streamed body held at once
+
 
 @dataclass
 class Response:
@@ -28,6 +31,11 @@ class Response:
     headers: dict = field(default_factory=dict)
     error: str | None = None
     requested_at: datetime | None = None
+    chunks: Iterable[bytes] | None = None    # body of a streamed response
+
+    def parts(self) -> Iterable[bytes]:
+        """The body in chunks, streamed or not."""
+        return [self.body or b""] if self.chunks is None else self.chunks
 
 
 @dataclass(frozen=True)
@@ -48,18 +56,34 @@ def spread(rows: DataFrame, policy: RetryPolicy) -> DataFrame:
     return rows.repartition(policy.max_requests)
 
 
+def body_chunks(resp: http.client.HTTPResponse) -> Iterator[bytes]:
+    """The body of an open response, read as it is used.  Raises at the end
+    when the connection was cut before all of it arrived."""
+    with resp:
+        while chunk := resp.read(CHUNK_BYTES):
+            yield chunk
+        if resp.length:
+            raise http.client.IncompleteRead(b"", resp.length)
+
+
 @dataclass(frozen=True)
 class UrlTransport:
-    """Real HTTP with urllib: GET (or HEAD) of ``row['url']``."""
+    """Real HTTP with urllib: GET (or HEAD) of ``row['url']``.  With ``stream``
+    the body is not read before the caller takes its chunks."""
     method: str = "GET"
     headers: tuple = ()
     timeout: float = 15.0
+    stream: bool = False
 
     def __call__(self, row: dict) -> Response:
         try:
             req = urllib.request.Request(row["url"], method=self.method, headers=dict(self.headers))
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return Response(resp.status, resp.read(), dict(resp.headers.items()))
+            resp = urllib.request.urlopen(req, timeout=self.timeout)
+            headers = dict(resp.headers.items())
+            if self.stream:
+                return Response(resp.status, headers=headers, chunks=body_chunks(resp))
+            with resp:
+                return Response(resp.status, resp.read(), headers)
         except urllib.error.HTTPError as exc:
             return Response(exc.code, headers=dict(exc.headers.items()))
         # An address that cannot be sent, no connection, or one cut short.

@@ -36,17 +36,22 @@ class ObjectStore:
         return f"{base}/{key}"
 
     def put(self, key: str, chunks: Iterable[bytes]) -> int:
-        """Store the bytes of ``chunks`` under ``key``; returns the size."""
+        """Store the bytes of ``chunks`` under ``key``; returns the size.  When
+        ``chunks`` raises, an object already there stays as it is."""
         fs, base = self._open()
         final = self._path(base, key)
         parent = final.rsplit("/", 1)[0]
         fs.create_dir(parent, recursive=True)
         tmp = f"{final}{PARTIAL_MARK}{uuid.uuid4().hex}"
         size = 0
-        with fs.open_output_stream(tmp) as out:
-            for chunk in chunks:
-                out.write(chunk)
-                size += len(chunk)
+        try:
+            with fs.open_output_stream(tmp) as out:
+                for chunk in chunks:
+                    out.write(chunk)
+                    size += len(chunk)
+        except Exception:
+            fs.delete_file(tmp)
+            raise
         fs.move(tmp, final)
         return size
 

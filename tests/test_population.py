@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 import math
 from datetime import datetime
 
@@ -102,6 +103,28 @@ def test_quarantine_reasons(spark):
     assert got == {3: "bad_json", 5: "bad_encoding", 6: "no_data", 7: "no_body"}
 
 
+def test_record_keys_are_normalised(spark):
+    # A document made up for the test, with padded and differently cased keys.
+    body = b'{"data": [{" NATION ID": "N1", "nation": "Testland", "Year ": 2014, "population": 7.9, "Other": {"a": 1}}]}'
+    rows = [(1, "e", pop.MAIN_OBJECT_KEY, datetime(2026, 7, 1), 1, 200, None, body)]
+    got = [tuple(r) for r in pop.population_records(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert got == [("N1", "Testland", 2014, 7, None)]
+
+
+def test_scan_reports_files_that_are_not_documents(spark, scratch):
+    # Files made up for the test, all but the first deliberately broken.
+    files = {"1.json": _doc([{"Nation ID": "N1", "Year": "2014", "Population": 5}], pretty=True), "2.json": b'{"data": []} x',
+             "3.json": b"[]", "4.json": b"", "5.json": b'{"data": [NaN]}'}
+    os.makedirs(f"{scratch}/files")
+    for name, content in files.items():
+        with open(f"{scratch}/files/{name}", "wb") as f:
+            f.write(content)
+    got = [tuple(r) for r in pop.scan_population_files(spark, f"{scratch}/files", f"{scratch}/report").collect()]
+    assert got == [(1, "N1", None, 2014, 5)]
+    report = {r.file_name: r.reason for r in spark.read.parquet(f"{scratch}/report").collect()}
+    assert report == {"2.json": "bad_json", "3.json": "no_data", "4.json": "no_body", "5.json": "bad_json"}
+
+
 def test_empty_and_single_year_stats(spark):
     df = spark.createDataFrame([("N", "n", 2014, 5)], "nation_id string, nation string, year int, population long")
     one = pop.population_stats(df).first()

@@ -1,12 +1,13 @@
 """Mirror planning and the sync cycle on a small made-up server."""
 
+import hashlib
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lodestat.plans.mirror import MirrorPlan
-from lodestat.plans.sync import MirrorSyncError, sync_mirror
+from lodestat.plans.sync import MirrorSyncError, copy_files, store_after, sync_mirror
 from lodestat.sources.http import Response, RetryPolicy, request_with_retries
 from lodestat.sources.store import ObjectStore
 
@@ -111,6 +112,33 @@ def test_first_run_purges_stray_keys_only(spark, scratch):
     assert store.read("mirror/files-01/ts/a") is not None       # a live key is never deleted
 
 
+class ChunkServer:
+    """Made-up transport: sends its name in two chunks; 'cut' breaks off between them."""
+
+    def __call__(self, row):
+        def chunks():
+            yield row["url"].encode()
+            if row["url"] == "cut":
+                raise ConnectionResetError("made up for the test")
+            yield b"!"
+        return Response(200, chunks=chunks())
+
+
+def test_copies_are_streamed_and_keep_old_objects_on_failure(spark, scratch):
+    store = ObjectStore(f"{scratch}/store")
+    store.put("k/cut", [b"old"])
+    rows = [("cut", "k/cut"), ("a", "k/shared"), ("b", "k/shared"), ("c", "k/c")]
+    files = spark.createDataFrame([(u, k, "v", "insert") for u, k in rows], "url string, object_key string, last_modified string, action string")
+    copied = copy_files(files, store, ChunkServer(), RetryPolicy(retries=1, backoff=0.0)).withColumn("kept_object", F.lit(False)).checkpoint()
+    assert {r.url: (r.error is None, r.size) for r in copied.collect()} == {"cut": (False, None), "a": (True, 2), "b": (True, 2), "c": (True, 2)}
+    assert [store.read(f"k/{n}") for n in ("cut", "shared", "c")] == [b"old", b"b!", b"c!"]
+    assert sorted(k for k, _, _ in store.list_prefix("")) == ["k/c", "k/cut", "k/shared"]       # no partial object stays
+    stored = spark.createDataFrame([("k/cut", 3), ("k/shared", 9)], "object_key string, size long")
+    digest = lambda text: hashlib.sha256(text).hexdigest()
+    assert sorted(tuple(r) for r in store_after(stored, copied).collect()) == [
+        ("k/c", True, 2, digest(b"c!")), ("k/cut", False, 3, None), ("k/shared", True, 2, digest(b"b!"))]
+
+
 def test_retry_policy():
     calls = []
 
