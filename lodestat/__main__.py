@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding the landed Parquet tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of printing it")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else (SparkSession.getActiveSession() or build_session())
     result = registry[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=80)
     return 0

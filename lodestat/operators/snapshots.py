@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v="
 
@@ -44,12 +45,15 @@ def version_path(path: str, version: int) -> str:
 class SnapshotTable:
     """A keyed table at ``path`` with upsert by version."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str | StructType):
         self.spark = spark
         self.path = path
         self.keys = keys
         self.schema = schema
 
+    def next_version(self) -> int:
+        return max(finished_versions(self.spark, self.path), default=0) + 1
+
     def read(self, before: int | None = None) -> DataFrame:
         """Latest finished version (older than ``before`` when given); an
         empty table when there is none."""

@@ -17,6 +17,7 @@ from lodestat.functions.text import (DECIMAL_PATTERN, WHITESPACE, is_missing_mar
                                      parse_decimal, to_int_year, trim_ws)
 from lodestat.operators.clean import normalize_headers
 from lodestat.operators.groups import max_struct, min_struct
+from lodestat.operators.snapshots import SnapshotTable
 from lodestat.session import work_dir
 from lodestat.sources.tables import read_parquet_or_empty, read_table, write_and_reload
 
@@ -109,7 +110,7 @@ def split_observations(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
     checked = validate_observations(raw).withColumn(
         "table", F.when(F.col("reason").isNull(), F.lit("curated")).otherwise(F.lit("quarantine")))
     (checked.sortWithinPartitions("table", "series_id", "year")
-     .write.mode("overwrite").partitionBy("table").parquet(out_dir))
+     .write.mode("errorifexists").partitionBy("table").parquet(out_dir))
     spark = raw.sparkSession
     schema = checked.drop("table").schema
     good = read_parquet_or_empty(spark, f"{out_dir}/table=curated", schema).select(*OBSERVATION_COLUMNS)
@@ -201,11 +202,16 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations", OBSERVATION_COLUMNS)
 
 
-def run_clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landed rows and write the curated observation table."""
-    out = work_dir(spark, "curated_observations")
-    return write_and_reload(clean_observations(read_observations(spark, data_dir)), out,
-                            sort_by=["series_id", "year"])
+def run_clean_observations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Clean the landed rows and write the curated observation table.
+
+    Without ``table`` it goes to a work folder.  A ``table`` that exists gets
+    a new version, which readers see once it is complete.
+    """
+    clean = clean_observations(read_observations(spark, data_dir))
+    curated = SnapshotTable(spark, table or work_dir(spark, "curated_observations"), ["series_id", "year", "period"], clean.schema)
+    curated.replace(clean.sortWithinPartitions("series_id", "year"), curated.next_version())
+    return curated.read()
 
 
 def run_quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from lodestat.operators.groups import latest_per_key, max_struct, min_struct
 from lodestat.session import work_dir
 from lodestat.sources.json_documents import read_json_documents
 from lodestat.sources.store import ObjectStore, list_objects
-from lodestat.sources.tables import read_table, write_and_reload, write_table
+from lodestat.sources.tables import path_exists, read_table, write_and_reload, write_table
 
 # The population document the reports use, and the year range of the
 # population statistics (both ends included).
@@ -208,11 +208,18 @@ def run_quarantine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                             work_dir(spark, "quarantine_documents"))
 
 
-def run_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_population_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append every valid document's records to a population history table
-    and return the table."""
-    return write_and_reload(population_history(_responses(spark, data_dir)),
-                            work_dir(spark, "population_history"), mode="append")
+    and return the table.
+
+    Without ``table`` it is a new one.  Responses whose records the table
+    already holds are passed over, so a repeated run appends nothing.
+    """
+    table = table or work_dir(spark, "population_history")
+    responses = _responses(spark, data_dir)
+    if path_exists(spark, table):
+        responses = responses.join(spark.read.parquet(table).select("response_id"), "response_id", "left_anti")
+    return write_and_reload(population_history(responses), table, mode="append")
 
 
 def scan_population_files(spark: SparkSession, path: str, report: str) -> DataFrame:

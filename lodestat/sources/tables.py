@@ -14,11 +14,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
                 partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier version by
-    default.  ``sort_by`` orders rows inside each file so that row-group
+    """Write ``df`` as Parquet at ``path``, by default a new folder; one that
+    exists raises before anything runs.  ``sort_by`` orders rows inside each file so that row-group
     statistics let later filters skip data."""
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)

@@ -4,6 +4,7 @@ refresh triggered by population arrivals."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ def stream_report_refresh(arrivals: DataFrame, observations_path: str, responses
                           F.max("arrived_at").alias("last")).first()
         if stats["n"] == 0:
             return
-        reports_dir = f"{out_dir}/reports/batch_id={batch_id}"
+        # A batch that is repeated after a crash writes its reports anew; the log names the last ones.
+        reports_dir = f"{out_dir}/reports/batch_id={batch_id}/{uuid.uuid4().hex}"
         daily_reports(spark.read.parquet(observations_path), spark.read.parquet(responses_path), reports_dir)
         spark.createDataFrame([(batch_id, stats["n"], stats["first"], stats["last"], reports_dir)],
                               REFRESH_LOG_SCHEMA) \

@@ -2,13 +2,15 @@
 
 import gzip
 import json
-import os
 import math
+import os
 from datetime import datetime
 
 import pytest
 
 from lodestat.functions.payloads import classify_body
+from lodestat.operators.snapshots import finished_versions
+from lodestat.plans import observations
 from lodestat.plans import population as pop
 from lodestat.sources.tables import read_table
 
@@ -125,6 +127,14 @@ def test_scan_reports_files_that_are_not_documents(spark, scratch):
     assert report == {"2.json": "bad_json", "3.json": "no_data", "4.json": "no_body", "5.json": "bad_json"}
 
 
+def test_lasting_tables_are_replaced_or_appended_to(spark, sf001, scratch):
+    history = [pop.run_population_history(spark, sf001, f"{scratch}/history").count() for _ in range(2)]
+    assert history[0] == history[1] > 0
+    clean = [observations.run_clean_observations(spark, sf001, f"{scratch}/clean").count() for _ in range(2)]
+    assert clean[0] == clean[1] == read_table(spark, sf001, "observations").count()
+    assert finished_versions(spark, f"{scratch}/clean") == [1, 2]
+
+
 def test_empty_and_single_year_stats(spark):
     df = spark.createDataFrame([("N", "n", 2014, 5)], "nation_id string, nation string, year int, population long")
     one = pop.population_stats(df).first()
