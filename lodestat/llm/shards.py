@@ -1,14 +1,13 @@
 """Shards of equal row counts that keep linked documents together.
 
-Documents with the same text are linked.  Balanced label propagation moves
-them: every group's members look at the shards their copies are in and move to
-the fullest one, as far as that shard has room.  Unlinked documents then fill
-every shard up to its exact size.
+Documents with the same text are linked.  Groups of linked documents are packed
+largest first, each into one shard that has room for all of it.  Unlinked
+documents then fill every shard up to its exact size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestat.llm.numbering import number_within
@@ -16,7 +15,6 @@ from lodestat.session import work_dir
 from lodestat.sources.tables import read_table, write_and_reload
 
 N_SHARDS = 16
-MAX_ROUNDS = 8
 
 
 def quotas(n_rows: int, n_shards: int) -> list[int]:
@@ -24,45 +22,52 @@ def quotas(n_rows: int, n_shards: int) -> list[int]:
     return [n_rows // n_shards + (s < n_rows % n_shards) for s in range(n_shards)]
 
 
-def by_shard(values: list[float], shard) -> F.Column:
-    """The entry of a short list at a shard column."""
-    return F.element_at(F.array(*map(F.lit, values)), shard + 1)
-
-
-def propagate(counts: DataFrame, room: list[int]) -> DataFrame:
-    """Move linked documents between shards until no group gains from it.
-
-    ``counts`` holds (link, shard, n): how many members of a group are in a
-    shard.  ``room`` is how many linked documents each shard takes.  In each
-    round the members in other shards ask to move to their group's fullest
-    shard among those with free room; when more ask than fit, each group gets
-    its share.  At most MAX_ROUNDS rounds run; the shards' loads, one number
-    per shard, are all that reaches the driver.
+def spread(count: int, size: int, free: list[int]) -> list[int]:
+    """How many of ``count`` groups of ``size`` rows go to each shard, so that
+    the free rows left are as even as they can be.  Fewer than ``count`` in
+    total when no more fit."""
+    low, high = 0, max(free) + 1    # free rows to leave in every shard
+    while high - low > 1:
+        middle = (low + high) // 2
+        if sum(max(0, f - middle) // size for f in free) >= count:
+            low = middle
+        else:
+            high = middle
+    taken = [max(0, f - low) // size for f in free]
+    excess = max(0, sum(taken) - count)
+    for s in sorted(range(len(free)), key=lambda s: free[s] - size * taken[s]):
+        if excess and taken[s]:
+            taken[s], excess = taken[s] - 1, excess - 1
+    return taken
+
+
+def pack(sizes: dict[int, int], free: list[int]) -> tuple[list[tuple[int, int, int, int, int, int]], list[int]]:
+    """Places for groups of linked documents, and the free rows left.
+
+    ``sizes`` holds how many groups there are of each size, ``free`` the free
+    rows of each shard.  A place (size, first, last, shard, start, end) says
+    that the groups numbered first to last - 1 of that size have their members
+    start to end - 1 in the shard.  A group is divided only when no shard has
+    room for all of it, and then over as few as possible.
     """
-    spark, n_shards = counts.sparkSession, len(room)
-    for turn in range(MAX_ROUNDS):
-        load = {r["shard"]: r["n"] for r in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        free = [max(0, room[s] - load.get(s, 0)) for s in range(n_shards)]
-        # Ties go by a number that depends on the group, so they spread evenly.
-        preference = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
-        group = Window.partitionBy("link")
-        best = F.max(F.when(by_shard(free, F.col("shard")) > 0, preference)).over(group)
-        wishes = counts.withColumn("best", best).withColumn("own", preference).withColumn(
-            "target", F.when(F.col("best") > F.col("own"), F.col("best.shard")).otherwise(F.col("shard"))).drop("best", "own")
-        wishes = wishes.checkpoint()
-        asked = {r["target"]: r["n"] for r in wishes.where("target != shard").groupBy("target").agg(F.sum("n").alias("n")).collect()}
-        if not asked:
-            break
-        share = [min(1.0, free[s] / asked[s]) if s in asked else 0.0 for s in range(n_shards)]
-        chance = F.pmod(F.xxhash64("link", "shard", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        moved = F.when(F.col("target") == F.col("shard"), F.lit(0)).otherwise(
-            F.least("n", F.floor(F.col("n") * by_shard(share, F.col("target")) + chance)))
-        moves = wishes.withColumn("moved", moved.cast("long"))
-        counts = moves.select("link", F.explode(F.array(
-            F.struct("shard", (F.col("n") - F.col("moved")).alias("n")),
-            F.struct(F.col("target").alias("shard"), F.col("moved").alias("n")))).alias("p")).select("link", "p.*").where(
-            "n > 0").groupBy("link", "shard").agg(F.sum("n").alias("n")).checkpoint()
-    return counts
+    free, places = list(free), []
+    for size in sorted(sizes, reverse=True):
+        done = 0
+        for s, n in enumerate(spread(sizes[size], size, free)):
+            if n:
+                places.append((size, done, done + n, s, 0, size))
+                free[s] -= n * size
+                done += n
+        for group in range(done, sizes[size]):
+            start = 0
+            while start < size:
+                enough = [s for s, f in enumerate(free) if f >= size - start]
+                s = min(enough, key=free.__getitem__) if enough else free.index(max(free))
+                end = min(size, start + free[s])
+                places.append((size, group, group + 1, s, start, end))
+                free[s] -= end - start
+                start = end
+    return places, free
 
 
 def assign_shards(rows: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
@@ -71,39 +76,35 @@ def assign_shards(rows: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     ``rows`` has doc_id and link, the key that linked documents share; both may
     be null or repeat (null links are a group too).  Other columns pass
     through, except ``shard`` and ``slot``, which are replaced.  Shard sizes
-    differ by one at most; a group larger than a shard is spread over several.
+    differ by one at most.  A group is divided only when no shard has room for
+    all of it beside the larger groups.
     """
     spark = rows.sparkSession
     rows = write_and_reload(rows.drop("shard", "slot"), work_dir(spark, "shards"))
     quota = quotas(rows.count(), n_shards)
-    linked = rows.groupBy("link").count().where("count > 1").select(F.col("link").alias("_link"))
+    linked = number_within(rows.groupBy("link").agg(F.count("*").alias("_size")).where("_size > 1"), "_size", ["link"], "_number")
+    linked = linked.withColumnRenamed("link", "_link")
     together = F.col("link").eqNullSafe(F.col("_link"))
+    # One number per group size is all that reaches the driver.
+    places, free = pack({r["_size"]: r["n"] for r in linked.groupBy("_size").agg(F.count("*").alias("n")).collect()}, quota)
+    places = spark.createDataFrame(places, "_size long, _since long, _until long, shard int, _from long, _end long")
+    spans = linked.join(F.broadcast(places), "_size").where("_number >= _since and _number < _until").select(
+        "_link", "shard", "_from", "_end")
     members = number_within(rows.join(linked, together, "left_semi"), "link", ["doc_id"], "_member")
-    start = F.pmod(F.xxhash64("link", "_member"), F.lit(n_shards)).cast("int")
-    counts = propagate(members.groupBy("link", start.alias("shard")).agg(F.count("*").alias("n")), quota)
-
-    # Members of a group are alike, so its first n go to its first shard, and so on.
-    until = Window.partitionBy("_link").orderBy("shard")
-    spans = counts.select(F.col("link").alias("_link"), "shard", "n").select(
-        "_link", "shard", F.sum("n").over(until).alias("_end"), (F.sum("n").over(until) - F.col("n")).alias("_from"))
     placed = members.join(spans, together & (F.col("_member") >= F.col("_from")) & (F.col("_member") < F.col("_end")))
     placed = number_within(placed.drop("_member", "_link", "_from", "_end"), "shard", ["link", "doc_id"], "slot")
-    placed = write_and_reload(placed, work_dir(spark, "shards"))
 
-    # What exceeds a quota joins the unlinked documents, which fill the gaps in order.
-    fits = F.col("slot") < by_shard(quota, F.col("shard"))
-    held = {r["shard"]: r["n"] for r in placed.where(fits).groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    loose = rows.join(linked, together, "left_anti").unionByName(placed.where(~fits).drop("shard", "slot"))
+    # The unlinked documents fill the gaps in order.
+    loose = rows.join(linked, together, "left_anti")
     loose = number_within(loose.withColumn("_all", F.lit(0)), "_all", ["doc_id", "link"], "_rank").drop("_all")
     shard, slot, at = F.lit(None).cast("int"), F.lit(None).cast("long"), 0
-    for s in range(n_shards):
-        gap = quota[s] - held.get(s, 0)
+    for s, gap in enumerate(free):
         here = (F.col("_rank") >= at) & (F.col("_rank") < at + gap)
         shard = F.when(here, F.lit(s)).otherwise(shard)
-        slot = F.when(here, F.col("_rank") - at + held.get(s, 0)).otherwise(slot)
+        slot = F.when(here, F.col("_rank") - at + (quota[s] - gap)).otherwise(slot)
         at += gap
     filled = loose.withColumn("shard", shard).withColumn("slot", slot).drop("_rank")
-    return placed.where(fits).unionByName(filled)
+    return placed.unionByName(filled)
 
 
 def run_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,29 @@ def test_shards_are_even_and_keep_copies_together(spark):
     split = Counter(link for link, _ in {(r.link, r.shard) for r in found})
     assert sum(n > 1 for link, n in split.items() if link != "big") <= 2
     assert shards.assign_shards(rows.limit(0), 5).count() == 0
+
+
+def test_shards_without_spare_room_divide_no_pair(spark):
+    pairs = spark.createDataFrame([(i, f"pair{i // 2}") for i in range(400)], "doc_id long, link string")
+    mixed = spark.createDataFrame([(i, "big" if i < 130 else f"pair{i // 2}") for i in range(400)], "doc_id long, link string")
+    for rows in (pairs, mixed):
+        found = shards.assign_shards(rows, 5).collect()
+        assert Counter(r.shard for r in found) == {s: 80 for s in range(5)}
+        assert {link for link, n in Counter(link for link, _ in {(r.link, r.shard) for r in found}).items() if n > 1} <= {"big"}
+
+
+def test_groups_are_packed_whole_while_a_shard_has_room():
+    draw = random.Random(6)
+    for _ in range(300):
+        sizes = Counter(draw.choice([2, 2, 2, 3, 5, 9, 40]) for _ in range(draw.randrange(1, 60)))
+        total = sum(size * n for size, n in sizes.items())
+        quota = shards.quotas(total + draw.randrange(30), 4)
+        places, free = shards.pack(sizes, quota)
+        load, held = Counter(), Counter()
+        for size, first, last, shard, start, end in places:
+            # A part of a group is placed only when every shard is too full for the whole group.
+            assert end - start == size or start or max(q - load[s] for s, q in enumerate(quota)) < size
+            load[shard] += (last - first) * (end - start)
+            held.update({(size, g): end - start for g in range(first, last)})
+        assert held == {(size, g): size for size, n in sizes.items() for g in range(n)}
+        assert [q - load[s] for s, q in enumerate(quota)] == free and min(free) >= 0
