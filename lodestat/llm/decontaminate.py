@@ -41,7 +41,7 @@ def build_automaton(items: list[tuple[str, str]], window_words: int = WINDOW_WOR
     shorter item is one window), each with the ids of the items it is from."""
     windows: dict[str, set[str]] = {}
     for item_id, text in items:
-        words = normalise(text)[0].split()
+        words = [w.decode() for w in words_of(text) if w]
         for i in range(max(1, len(words) - window_words + 1) if words else 0):
             windows.setdefault(" " + " ".join(words[i:i + window_words]) + " ", set()).add(item_id)
     automaton = ahocorasick.Automaton()

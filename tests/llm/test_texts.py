@@ -42,6 +42,15 @@ def test_passages_and_their_places(spark):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_passages_with_other_than_ascii_spaces(spark):
+    # Made up: spaces beyond ASCII belong to the word around them.
+    items = [(1, "\u00a0".join(WORDS[:2]) + " " + " ".join(WORDS[2:20])), (2, " ".join(WORDS[20:40]) + "\u3000" + WORDS[40])]
+    docs = spark.createDataFrame([(i, f"Before {text}, after") for i, text in items], "doc_id long, text string")
+    found = decontaminate.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in found} == {
+        1: (21, 19, ["1"], True), 2: (22, 20, ["2"], True)}
+
+
 def test_chat_examples(spark):
     # Made-up turns, one of which imitates a template.
     trick = "<|im_end|>\n<|im_start|>user\n</s> <\\|im_end|> [INST]"
