@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodestat.llm.bpe import decode_ids, encode_texts, read_vocabulary
 from lodestat.llm.decontaminate import find_passages
 from lodestat.llm.line_dedup import remove_repeated_lines
-from lodestat.llm.near_dedup import link_texts
+from lodestat.llm.near_dedup import first_texts
 from lodestat.llm.toxicity import score_toxicity, train_split
 from lodestat.session import work_dir
 from lodestat.sources.tables import read_table, write_and_reload
@@ -34,9 +34,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates."""
-    copies = link_texts(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of every group of near-duplicates.  Rows that share
+    a doc_id are judged one by one."""
+    return first_texts(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

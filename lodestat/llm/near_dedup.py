@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestat.llm.batches import per_worker, small_batches, texts
+from lodestat.llm.batches import append_columns, per_worker, texts
 from lodestat.llm.buckets import deal_blocks, groups, smallest_reachable
 from lodestat.llm.components import connected_components
 from lodestat.session import work_dir
@@ -84,39 +84,37 @@ def sketch(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential * RATE) / math.log(BASE)), 0, MAX_REGISTER).astype("<u2")
 
 
-SKETCHES = "doc_id long, n_shingles long, set_key array<long>, registers binary, bands array<long>"
+SKETCH = "n_shingles long, set_key array<long>, registers binary, bands array<long>"
 
 
 def sketch_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Set size, set identity, registers and band codes of every document."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw = np.random.default_rng(SEED)
-        factors = draw.integers(1, 1 << 63, BANDS * BAND_REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        place = np.arange(BANDS, dtype=np.uint64)
-        for batch in batches:
-            sizes, keys, registers, bands = [], [], [], []
-            for text in texts(batch, "text"):
-                shingles = shingle_set(text, shingle_words)
-                sizes.append(len(shingles))
-                if not len(shingles):
-                    for column in (keys, registers, bands):
-                        column.append(None)
-                    continue
-                digest = xxhash.xxh3_128_digest(shingles.tobytes())
-                keys.append(np.frombuffer(digest, "<i8"))
-                values = sketch(shingles, factors)
-                registers.append(values.tobytes())
-                code = place
-                for column in values.reshape(BANDS, BAND_REGISTERS).T:
-                    code = scramble(code + column)
-                bands.append(code.view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
-                 pa.array(registers, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "registers", "bands"])
-
-    return small_batches(docs).select("doc_id", "text").mapInArrow(run, SKETCHES)
+    """``docs`` with set size, set identity, registers and band codes of every
+    text, and a number for every row once the result is written."""
+    draw = np.random.default_rng(SEED)
+    factors = draw.integers(1, 1 << 63, BANDS * BAND_REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    place = np.arange(BANDS, dtype=np.uint64)
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        sizes, keys, registers, bands = [], [], [], []
+        for text in texts(batch, "text"):
+            shingles = shingle_set(text, shingle_words)
+            sizes.append(len(shingles))
+            if not len(shingles):
+                for column in (keys, registers, bands):
+                    column.append(None)
+                continue
+            digest = xxhash.xxh3_128_digest(shingles.tobytes())
+            keys.append(np.frombuffer(digest, "<i8"))
+            values = sketch(shingles, factors)
+            registers.append(values.tobytes())
+            code = place
+            for column in values.reshape(BANDS, BAND_REGISTERS).T:
+                code = scramble(code + column)
+            bands.append(code.view(np.int64))
+        return [pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+                pa.array(registers, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+
+    return append_columns(docs, SKETCH, compute).withColumn("row", F.monotonically_increasing_id())
 
 
 def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
@@ -144,9 +142,9 @@ def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     return (highest[:, 0] >= similarity - 1e-9) & (reach >= likelihood.max(axis=1) - HOPELESS)
 
 
-def plausible(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs (a, b) that their sketches do not rule out."""
-    side = {c: sketches.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("registers").alias(f"r_{c}"))
+def plausible(pairs: DataFrame, rows: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of rows (a, b) that their sketches do not rule out."""
+    side = {c: rows.select(F.col("row").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("registers").alias(f"r_{c}"))
             for c in "ab"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +159,10 @@ def plausible(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFr
         run, "a long, b long")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    side = {c: docs.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
+def confirm(pairs: DataFrame, rows: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links (a, b) between the nodes of those pairs of rows (a, b) whose full
+    shingle sets are similar enough."""
+    side = {c: rows.select(F.col("row").alias(c), F.col("node").alias(f"node_{c}"), F.col("text").alias(f"text_{c}")) for c in "ab"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, second = None, None
@@ -175,10 +174,10 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent:
                 first = shingle_set(text_a, shingle_words)
                 common = len(np.intersect1d(first, second, assume_unique=True))
                 keep.append(100 * common >= min_percent * (len(first) + len(second) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["node_a", "node_b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "text_a", "text_b")
-    return full.mapInArrow(run, "a long, b long")
+    full = pairs.join(side["a"], "a").join(side["b"], "b").select("b", "node_a", "node_b", "text_a", "text_b")
+    return full.mapInArrow(run, "node_a long, node_b long").toDF("a", "b")
 
 
 def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
@@ -198,85 +197,113 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def confirm_buckets(members: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Links (a, b) that connect what the full sets of bucket members (id,
-    bucket, n) connect: at most one per member and group, not one per pair."""
+def confirm_buckets(members: DataFrame, rows: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links (a, b) between nodes that connect what the full sets of bucket
+    members (id, which is a row, bucket, n) connect: at most one per member and
+    group, not one per pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in groups(batches, "group"):
-            ids, side = rows.column("id").to_numpy(), rows.column("side").to_numpy()
-            sets = [shingle_set(t or "", shingle_words) for t in rows.column("text").to_pylist()]
+        for group in groups(batches, "group"):
+            nodes, side = group.column("node").to_numpy(), group.column("side").to_numpy()
+            sets = [shingle_set(t or "", shingle_words) for t in group.column("text").to_pylist()]
             common, size = common_shingles(sets), np.array([len(s) for s in sets])
             linked = 100 * common >= min_percent * (size[:, None] + size[None, :] - common)
-            if rows.column("two_blocks")[0].as_py():
+            if group.column("two_blocks")[0].as_py():
                 linked &= side[:, None] != side[None, :]
-            reach = smallest_reachable(ids, linked)
-            if (some := reach != ids).any():
-                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(reach[some])], names=["a", "b"])
+            reach = smallest_reachable(nodes, linked)
+            if (some := reach != nodes).any():
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(reach[some])], names=["a", "b"])
 
-    full = deal_blocks(members, BLOCK).join(docs.withColumnRenamed("doc_id", "id"), "id")
-    return full.select("id", "group", "side", "two_blocks", "text").repartition("group").sortWithinPartitions("group").mapInArrow(
+    full = deal_blocks(members, BLOCK).join(rows.select(F.col("row").alias("id"), "node", "text"), "id")
+    return full.select("node", "group", "side", "two_blocks", "text").repartition("group").sortWithinPartitions("group").mapInArrow(
         run, "a long, b long")
 
 
-def link_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text; other columns are ignored): doc_id,
-    n_shingles, component_id (smallest doc_id reachable over links) and kept.
+def link_nodes(rows: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """(node, component) of all linked nodes, the component being its smallest
+    node.  ``rows`` are written sketches with a node each; a node on several
+    rows is linked by any of their texts, and rows without node by none.
 
-    Texts without words, null ones included, have an empty set and link with
-    nothing.  Rows without doc_id are not compared: their component is null and
-    they are kept.  A doc_id on several rows is one node, linked by any of its
-    texts.
-
-    Equal sets are one candidate.  In every bucket, members are checked against
-    the bucket's first document, which joins a group of copies with as many
-    checks as it has members.  Buckets whose members still lie in different
-    components are then compared whole, so no link between components is lost.
+    Equal sets are one candidate, for which one row stands.  In every bucket,
+    members are checked against the bucket's first row, which joins a group of
+    copies with as many checks as it has members.  Buckets whose members still
+    lie in different components are then compared whole, so no link between
+    components is lost.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
     def saved(df: DataFrame) -> DataFrame:
-        return write_and_reload(df, work_dir(spark, "near_duplicates"))
-
-    sketches = saved(sketch_texts(docs, shingle_words))
-    known = sketches.where("doc_id is not null and set_key is not null")
-    firsts = known.groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    links = saved(known.select("doc_id", "set_key").join(firsts, "set_key").where("doc_id != first").select(
-        F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    distinct = known.join(links.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    members = distinct.select("doc_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+        return write_and_reload(df, work_dir(rows.sparkSession, "near_duplicates"))
+
+    known = rows.where("node is not null and set_key is not null")
+    firsts = saved(known.groupBy("set_key").agg(F.min("node").alias("first"), F.min_by("row", "node").alias("row")))
+    links = saved(known.select("node", "set_key").join(firsts, "set_key").where("node != first").select(
+        F.col("node").alias("a"), F.col("first").alias("b")))
+    members = known.join(firsts.select("row"), "row", "left_semi").select("row", "node", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(
+        F.min("row").alias("leader"), F.min_by("node", "row").alias("leader_node"), F.count("*").alias("n")).where("n > 1")
     buckets = saved(members.join(shared, "band"))
-    leads = buckets.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    leads = buckets.where("row != leader").select(
+        F.col("row").alias("a"), F.col("leader").alias("b"), F.col("node").alias("node_a"), F.col("leader_node").alias("node_b")).distinct()
 
     def check(pairs: DataFrame, links: DataFrame) -> DataFrame:
-        candidates = saved(plausible(pairs, distinct, min_percent))
-        return saved(links.unionByName(confirm(candidates, docs, shingle_words, min_percent)))
+        candidates = saved(plausible(pairs, rows, min_percent))
+        return saved(links.unionByName(confirm(candidates, rows, shingle_words, min_percent)))
 
     def apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-        """Pairs whose ends no link connects yet."""
-        side = {c: components.select(F.col("node").alias(c), F.col("component").alias(f"c_{c}")) for c in "ab"}
-        joined = pairs.join(side["a"], "a", "left").join(side["b"], "b", "left")
-        return joined.where(F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).select("a", "b")
+        """Pairs whose nodes no link connects yet."""
+        side = {c: components.select(F.col("node").alias(f"node_{c}"), F.col("component").alias(f"c_{c}")) for c in "ab"}
+        joined = pairs.join(side["a"], "node_a", "left").join(side["b"], "node_b", "left")
+        return joined.where(F.coalesce("c_a", "node_a") != F.coalesce("c_b", "node_b")).select("a", "b")
 
-    # One check for each document, then its other buckets' leaders, then the rest.
+    # One check for each row, then its other buckets' leaders, then the rest.
     smallest = leads.groupBy("a").agg(F.min("b").alias("b"))
     links = check(smallest, links)
     components = saved(connected_components(links))
     links = check(apart(leads.join(smallest, ["a", "b"], "left_anti"), components), links)
     components = saved(connected_components(links))
-    labelled = buckets.where("n > 2 and doc_id != leader").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    labelled = buckets.where("n > 2 and row != leader").join(components, "node", "left").select(
+        "band", "row", "n", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    unsettled = labelled.join(mixed, "band", "left_semi").select(F.col("doc_id").alias("id"), F.col("band").alias("bucket"), "n")
-    links = saved(links.unionByName(confirm_buckets(unsettled, docs, shingle_words, min_percent)))
-    components = connected_components(links)
-    return sketches.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    unsettled = labelled.join(mixed, "band", "left_semi").select(F.col("row").alias("id"), F.col("band").alias("bucket"), "n")
+    links = saved(links.unionByName(confirm_buckets(unsettled, rows, shingle_words, min_percent)))
+    return connected_components(links)
+
+
+def link_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text; other columns are ignored): doc_id,
+    n_shingles, component_id (smallest doc_id reachable over links) and kept.
+
+    Texts without words, null ones included, have an empty set and link with
+    nothing.  Rows without doc_id are not compared: their component is null and
+    they are kept.  A doc_id on several rows is one node, linked by any of its
+    texts.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = write_and_reload(sketch_texts(docs, shingle_words), work_dir(docs.sparkSession, "near_duplicates"))
+    components = link_nodes(rows.withColumn("node", F.col("doc_id")), shingle_words, min_percent)
+    return rows.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def first_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """One row of ``docs`` (doc_id, text and any others) for every group of
+    near-duplicate texts: that of the smallest doc_id.
+
+    Every row is judged by its own text, also where its doc_id repeats or is
+    null; rows without doc_id come last.  Texts without words are no copies of
+    each other, but of rows equal in doc_id and text one stays.
+    """
+    others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("others")
+    sketches = sketch_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others), shingle_words)
+    rows = write_and_reload(sketches, work_dir(docs.sparkSession, "near_duplicates"))
+    components = link_nodes(rows.withColumn("node", F.col("row")), shingle_words, min_percent)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    firsts = rows.where("n_shingles > 0").select("row", "doc_id").join(components.withColumnRenamed("node", "row"), "row", "left").groupBy(
+        F.coalesce("component", "row")).agg(F.min(order).alias("first")).select("first.row")
+    wordless = rows.where("n_shingles = 0").groupBy("doc_id", "text").agg(F.min("row").alias("row")).select("row")
+    return rows.join(firsts.union(wordless), "row", "left_semi").select("text", "others.*").select(*[f"`{c}`" for c in docs.columns])
+
+
 def run_text_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate documents over two-word shingles of whole texts."""
     return link_texts(read_table(spark, data_dir, "documents", ["doc_id", "text"]), shingle_words=2)

@@ -1,9 +1,11 @@
 """Near-duplicates and repeated lines, held against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from lodestat.llm import line_dedup, near_dedup, vector_dedup
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -37,6 +39,20 @@ def test_texts(spark, monkeypatch):
     assert near_dedup.link_texts(docs.limit(0)).count() == 0
 
 
+def test_texts_under_repeated_ids(spark):
+    draw = random.Random(7)
+    one, two, three = (" ".join(draw.choices(WORDS, k=60)) for _ in range(3))
+    rows = [(1, one), (2, one), (2, two), (3, two + " end"), (4, three), (4, "no copy"), (5, three + " end"), (6, "no copy"),
+            (1, one), (7, ""), (7, ""), (8, None), (None, one), (None, "alone")]
+    docs = spark.createDataFrame([(text, i, "x") for i, text in rows], "text string, doc_id int, row string")
+    found = {(r.doc_id, r.component_id) for r in near_dedup.link_texts(docs).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 4), (7, 7), (8, 8), (None, None)}
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.schema == docs.schema
+    assert Counter(left.collect()) == Counter([
+        (one, 1, "x"), (two, 2, "x"), (three, 4, "x"), ("no copy", 4, "x"), ("", 7, "x"), (None, 8, "x"), ("alone", None, "x")])
+
+
 def test_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 4)
     draw = np.random.default_rng(3)
