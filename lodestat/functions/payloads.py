@@ -8,14 +8,14 @@ Spark (from_json and inline).
 
 from __future__ import annotations
 
-import gzip
 import json
 import zlib
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
 DECODED_TYPE = StructType([
     StructField("text", StringType()),
@@ -23,8 +23,18 @@ DECODED_TYPE = StructType([
 ])
 
 
-def _gunzip(data: bytes) -> bytes:
-    return gzip.decompress(data)
+def gunzip(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of a gzip stream, chunk by chunk.  Raises when it is corrupt
+    or ends too early; an empty stream is empty."""
+    member, padding = None, b""
+    for chunk in chunks:
+        while chunk := chunk if member else chunk.lstrip(padding):
+            member = member or zlib.decompressobj(wbits=31)
+            yield member.decompress(chunk)
+            # Zeros may stand behind a member.
+            chunk, member, padding = (member.unused_data, None, b"\0") if member.eof else (b"", member, padding)
+    if member is not None:
+        raise EOFError("the gzip stream ends too early")
 
 
 def _no_constant(name: str):
@@ -32,32 +42,60 @@ def _no_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-def classify_body(body, encoding) -> tuple[str | None, str | None]:
-    """(text, reason) for one response body.  reason is None for a usable
-    population document: after gunzip when the encoding is gzip, UTF-8 JSON
-    that is an object whose ``data`` is an array of objects."""
+def read_json_body(body, encoding) -> tuple[str | None, object, str | None]:
+    """(text, value, reason) of a response body.  reason is None when the body,
+    gunzipped when the encoding is gzip, is UTF-8 text of one JSON value."""
     if body is None or len(body) == 0:
-        return None, "no_body"
+        return None, None, "no_body"
     data = bytes(body)
-    if encoding == "gzip":
-        try:
-            data = _gunzip(data)
-        except (OSError, EOFError, zlib.error):
-            return None, "bad_encoding"
     try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None, "bad_encoding"
+        text = (b"".join(gunzip([data])) if encoding == "gzip" else data).decode("utf-8")
+    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+        return None, None, "bad_encoding"
     try:
-        doc = json.loads(text, parse_constant=_no_constant)
+        # Whole numbers are not turned into integers, which have a digit limit.
+        return text, json.loads(text, parse_constant=_no_constant, parse_int=float), None
     except (ValueError, RecursionError):
-        return text, "bad_json"
-    if not isinstance(doc, dict):
-        return text, "no_data"
-    records = doc.get("data")
-    if not isinstance(records, list) or not all(isinstance(r, dict) for r in records):
-        return text, "no_data"
-    return text, None
+        return text, None, "bad_json"
+
+
+def classify_body(body, encoding) -> tuple[str | None, str | None]:
+    """(text, reason) for one response body.  reason is None for a usable
+    population document: a JSON object whose ``data`` is an array of objects."""
+    text, doc, reason = read_json_body(body, encoding)
+    if reason is None:
+        records = doc.get("data") if isinstance(doc, dict) else None
+        if not isinstance(records, list) or not all(isinstance(r, dict) for r in records):
+            reason = "no_data"
+    return text, reason
+
+
+@F.pandas_udf(StringType())
+def _body_reason(body: pd.Series, encoding: pd.Series) -> pd.Series:
+    return pd.Series([classify_body(b, e)[1] for b, e in zip(body, encoding)], dtype=object)
+
+
+_body_reason = _body_reason.asNondeterministic()
+
+
+def body_reason(body: Column | str, encoding: Column | str) -> Column:
+    """Why a body is no usable population document, null when it is one."""
+    return _body_reason(body, encoding)
+
+
+@F.pandas_udf(BooleanType())
+def _unpacks(body: pd.Series) -> pd.Series:
+    return pd.Series([b is None or content_bytes(b, "gzip") is not None for b in body], dtype=bool)
+
+
+def is_accepted(responses: DataFrame) -> Column:
+    """Whether a response's body is to be stored: only with status 200, and not
+    when it is gzip-encoded and does not unpack, since its download failed.  A log
+    without bodies is judged by its ``error`` column, if it has one."""
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    if "body" not in responses.columns:
+        return ok & F.col("error").isNull() if "error" in responses.columns else ok
+    return ok & _unpacks(F.when(ok & (F.col("content_encoding") == "gzip"), F.col("body")))
 
 
 @F.pandas_udf(DECODED_TYPE)
@@ -84,7 +122,7 @@ def content_bytes(body, encoding) -> bytes | None:
     data = bytes(body)
     if encoding == "gzip":
         try:
-            return _gunzip(data)
+            return b"".join(gunzip([data]))
         except (OSError, EOFError, zlib.error):
             return None
     return data

@@ -42,21 +42,6 @@ def trim_strings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     ])
 
 
-def clean_table(df: DataFrame) -> DataFrame:
-    """Normalise the column names, then trim every string column."""
-    return trim_strings(normalize_headers(df))
-
-
-def cast_columns(df: DataFrame, types: dict) -> DataFrame:
-    """Cast the named columns; each value of ``types`` is a Spark type name
-    or a function from a column to a column (for example the truncating
-    integer conversion of lodestat.functions.text)."""
-    exprs = {}
-    for name, target in types.items():
-        exprs[name] = target(F.col(f"`{name}`")) if callable(target) else F.col(f"`{name}`").cast(target)
-    return df.withColumns(exprs)
-
-
 def flatten_records(df: DataFrame, field: str = "data", keep: list[str] | None = None) -> DataFrame:
     """One row per element of the array-of-structs column ``field`` and one
     column per struct field, with the ``keep`` columns repeated."""

@@ -1,13 +1,15 @@
-"""Per-group selections: the top row of each group and the latest version
-of each key.  Both are plain aggregations over a struct, so Spark combines
+"""Per-group selections: the first or last row of each group and the latest
+version of each key.  All are plain aggregations over a struct, so Spark combines
 them map-side before the shuffle and a hot key never reaches one task as
 raw rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestat.operators.relational import broadcastable
+
 
 def max_struct(order: list[Column], payload: list[Column], name: str = "_top") -> Column:
     """Aggregate keeping the payload of the row with the largest ``order``
@@ -23,17 +25,6 @@ def min_struct(order: list[Column], payload: list[Column], name: str = "_first")
     return F.min(F.struct(*fields)).alias(name)
 
 
-def top_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Exactly one row per ``keys``: the first in ``order`` (a list of sort
-    expressions such as ``F.col('v').desc_nulls_last()``).  Spark plans a
-    WindowGroupLimit before the shuffle, so each task forwards only its own
-    top row per group."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("_rank", F.row_number().over(w))
-              .where(F.col("_rank") == 1)
-              .drop("_rank"))
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the largest ``order`` tuple (for
     example the latest fetch, ties to the larger id).  Every other column
@@ -42,3 +33,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     agg = df.groupBy(*keys).agg(
         max_struct([F.col(o) for o in order], [F.col(f"`{c}`") for c in payload], name="_latest"))
     return agg.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in payload])
+
+
+def latest_whole_rows(df: DataFrame, keys: list[str], order: list[str], row_id: str) -> DataFrame:
+    """The rows that latest_per_key would choose, for tables with large columns:
+    the winners are found by ``order`` and the unique ``row_id`` alone, and only
+    their rows are read whole."""
+    winners = df.groupBy(*keys).agg(F.max(F.struct(*order, row_id)).alias("_latest")).select(f"_latest.{row_id}")
+    return df.join(broadcastable(winners), row_id, "left_semi")

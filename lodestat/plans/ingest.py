@@ -1,9 +1,10 @@
 """API ingest: request the population endpoints and land the accepted
 responses in the object store.
 
-``fetch_endpoints`` performs the requests (with retries) inside Spark tasks
-and returns one row per attempt, in the shape of the ``api_responses``
-log.  ``land_responses`` turns such a log into stored objects: per object
+``ingest_endpoints`` performs the requests (with retries) inside Spark tasks,
+which stream the accepted bodies straight to the store.  ``fetch_endpoints``
+returns them instead, one row per attempt, in the shape of the ``api_responses``
+log, and ``land_responses`` turns such a log into stored objects: per object
 key the latest status-200 response wins, its (decoded) content overwrites
 the key and one arrival record per landed key is appended to the arrival
 log that the report stream watches.
@@ -11,17 +12,20 @@ log that the report stream watches.
 
 from __future__ import annotations
 
+import http.client
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestat.functions.payloads import gunzip, is_accepted
 from lodestat.operators.groups import max_struct, min_struct
 from lodestat.plans.population import landed_contents
 from lodestat.session import work_dir
-from lodestat.sources.http import RetryPolicy, request_with_retries, spread
+from lodestat.sources.http import Response, RetryPolicy, request_with_retries, spread
 from lodestat.sources.store import ObjectStore, now_utc
 from lodestat.sources.tables import read_table, write_and_reload
 
@@ -40,8 +44,8 @@ def fetch_endpoints(endpoints: DataFrame, fetch, policy: RetryPolicy = RetryPoli
             out = []
             for endpoint, key in zip(pdf["endpoint"], pdf["object_key"]):
                 for n, resp in enumerate(request_with_retries(fetch, {"url": endpoint}, policy), start=1):
-                    enc = {k.lower(): v for k, v in resp.headers.items()}.get("content-encoding")
-                    out.append((uuid.uuid4().int >> 65, endpoint, key, resp.requested_at, n, resp.status, enc, resp.body))
+                    out.append((uuid.uuid4().int >> 65, endpoint, key, resp.requested_at, n, resp.status,
+                                header(resp, "content-encoding"), resp.body))
             yield pd.DataFrame(out, columns=["response_id", "endpoint", "object_key", "requested_at",
                                              "attempt", "status", "content_encoding", "body"])
 
@@ -52,14 +56,68 @@ class IngestError(RuntimeError):
     """Some endpoints ended without a 200; the other responses have landed."""
 
 
+STORED_SCHEMA = ("response_id long, endpoint string, object_key string, requested_at timestamp, attempt int, "
+                 "status int, content_encoding string, size long, error string")
+
+
+def store_endpoints(endpoints: DataFrame, fetch, store: ObjectStore, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Request every (endpoint, object_key) row and stream an accepted body to
+    its key, unpacked when it is gzip-encoded.  One row per attempt, without the
+    body: how it ended, and the stored size.
+
+    A body is never held whole (given a streaming transport).  One that breaks
+    off or does not unpack counts as a failed attempt, which is repeated, and
+    leaves the old object.
+    """
+
+    def attempts(endpoint: str, key: str) -> Iterator[tuple]:
+        sizes: list[int | None] = []
+
+        def transfer(row: dict) -> Response:
+            resp = fetch(row)
+            sizes.append(None)
+            if resp.status == 200:
+                packed = header(resp, "content-encoding") == "gzip"
+                try:
+                    sizes[-1] = store.put(key, gunzip(resp.parts()) if packed else resp.parts())
+                except (OSError, EOFError, zlib.error, http.client.HTTPException) as exc:
+                    return Response(None, headers=resp.headers, error=f"{type(exc).__name__}: {exc}")
+            return resp
+
+        for n, resp in enumerate(request_with_retries(transfer, {"url": endpoint}, policy), start=1):
+            yield (uuid.uuid4().int >> 65, endpoint, key, resp.requested_at, n, resp.status, header(resp, "content-encoding"),
+                   sizes[n - 1], resp.error)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = [row for endpoint, key in zip(pdf["endpoint"], pdf["object_key"]) for row in attempts(endpoint, key)]
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in STORED_SCHEMA.split(", ")]).astype({"status": "Int32", "size": "Int64"})
+
+    return spread(endpoints.select("endpoint", "object_key"), policy).mapInPandas(run, STORED_SCHEMA)
+
+
+def header(resp: Response, name: str) -> str | None:
+    return {k.lower(): v for k, v in resp.headers.items()}.get(name)
+
+
 def ingest_endpoints(endpoints: DataFrame, fetch, store: ObjectStore, out_dir: str, arrival_log: str,
                      policy: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """Request every endpoint, land the accepted responses and then raise
-    IngestError, naming how many endpoints failed, if any did."""
-    log = write_and_reload(fetch_endpoints(endpoints, fetch, policy), f"{out_dir}/responses")
-    landed = land_responses(log, store, out_dir, arrival_log)
+    """Request every endpoint, store the accepted responses, append an arrival
+    for each, and then raise IngestError, naming how many endpoints failed, if any
+    did.  Returns the attempts (see store_endpoints)."""
+    log = write_and_reload(store_endpoints(endpoints, fetch, store, policy), f"{out_dir}/responses")
+    append_arrivals(log.where("size is not null").withColumn("arrived_at", F.current_timestamp()), arrival_log)
     require_usable(ingest_status(log))
-    return landed
+    return log
+
+
+def append_arrivals(written: DataFrame, arrival_log: str) -> None:
+    """Append one arrival for each stored object.  The message id is derived from
+    the key and the response, so a repeated landing repeats the id and readers drop
+    the copy."""
+    written.select(
+        F.sha2(F.concat_ws("#", "object_key", F.col("response_id").cast("string")), 256).alias("message_id"),
+        "object_key", F.lit("ObjectCreated:Put").alias("event_name"), "size", "arrived_at").write.mode("append").parquet(arrival_log)
 
 
 def write_contents(contents: DataFrame, store: ObjectStore) -> DataFrame:
@@ -91,13 +149,7 @@ def land_responses(responses: DataFrame, store: ObjectStore, out_dir: str, arriv
     accepted and rejected counts."""
     landed = write_and_reload(landed_contents(responses), f"{out_dir}/landed")
     written = write_and_reload(write_contents(landed, store), f"{out_dir}/writes")
-    # The message id is derived from the key and the landed response, so a
-    # repeated landing repeats the id and readers drop the copy.
-    arrivals = written.where(F.col("error").isNull()).select(
-        F.sha2(F.concat_ws("#", "object_key", F.col("response_id").cast("string")), 256).alias("message_id"),
-        "object_key",
-        F.lit("ObjectCreated:Put").alias("event_name"), "size", "arrived_at")
-    arrivals.write.mode("append").parquet(arrival_log)
+    append_arrivals(written.where(F.col("error").isNull()), arrival_log)
     return landed
 
 
@@ -168,16 +220,19 @@ def api_call_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
 
 def ingest_status(responses: DataFrame) -> DataFrame:
     """How the latest call of each (endpoint, object_key) ended, when its stored
-    document was last accepted, and how many calls have ended since."""
+    document was last accepted, and how many calls have ended since.  A call is
+    usable (``ok``) when its final response was accepted."""
     key = ["endpoint", "object_key"]
-    landed = responses.where("status = 200").groupBy(*key).agg(F.max("requested_at").alias("landed_at"))
-    calls = api_call_outcomes(responses).join(landed, key, "left")
+    accepted = responses.select(*key, "requested_at", "response_id", is_accepted(responses).alias("accepted")).where("accepted")
+    landed = accepted.groupBy(*key).agg(F.max("requested_at").alias("landed_at"))
+    usable = accepted.select(F.col("response_id").alias("final_response_id"), "accepted")
+    calls = api_call_outcomes(responses).join(landed, key, "left").join(usable, "final_response_id", "left")
     status = calls.groupBy(*key).agg(
-        max_struct([F.col("last_requested_at"), F.col("final_response_id")], [F.col("final_status")], name="_last"),
+        max_struct([F.col("last_requested_at"), F.col("final_response_id")], [F.col("final_status"), F.col("accepted")], name="_last"),
         F.max("landed_at").alias("landed_at"),
         F.count_if(F.col("landed_at").isNull() | (F.col("last_requested_at") > F.col("landed_at"))).alias("n_failed_since"))
     final = F.col("_last.final_status")
-    return status.select(*key, final.alias("final_status"), F.coalesce(final == 200, F.lit(False)).alias("ok"),
+    return status.select(*key, final.alias("final_status"), F.coalesce("_last.accepted", F.lit(False)).alias("ok"),
                          "landed_at", "n_failed_since")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lodestat.functions.html import links
 from lodestat.functions.urls import last_segment, percent_decode, strip_fragment, url_path
-from lodestat.operators.groups import latest_per_key, min_struct
+from lodestat.operators.groups import latest_per_key, latest_whole_rows, min_struct
 from lodestat.operators.relational import checked_small
 from lodestat.session import ensure_checkpoint_dir
 from lodestat.sources.http import RetryPolicy, request_with_retries, spread
@@ -35,7 +35,9 @@ MAX_DEPTH = 10
 def current_pages(pages: DataFrame, with_html: bool = True) -> DataFrame:
     """The latest fetch of each listing URL (ties to the larger page_id);
     without ``with_html`` the page bodies are left out of the aggregation."""
-    columns = ["url", "page_id", "fetched_at", "status"] + (["html"] if with_html else [])
+    columns = ["url", "page_id", "fetched_at", "status"]
+    if with_html:
+        return latest_whole_rows(pages.select(*columns, "html"), ["url"], ["fetched_at"], "page_id")
     return latest_per_key(pages.select(*columns), ["url"], ["fetched_at", "page_id"])
 
 

@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from lodestat.functions.urls import host_label, last_segment
 from lodestat.operators.groups import latest_per_key
 from lodestat.operators.relational import broadcastable
+from lodestat.operators.snapshots import SnapshotTable
 from lodestat.plans import listings
+from lodestat.session import work_dir
 from lodestat.sources.http import RetryPolicy, request_with_retries, spread
 from lodestat.sources.store import now_utc
-from lodestat.sources.tables import read_table
+from lodestat.sources.tables import read_table, write_and_reload
 
 MIRROR_PREFIX = "mirror/"
+STATE_SCHEMA = "url STRING, object_key STRING, last_modified STRING"
 INVENTORY_PREFIX = "mirror/"
 
 
@@ -397,6 +400,23 @@ def _plan(spark: SparkSession, data_dir: str, with_store: bool = False) -> Mirro
                       read_table(spark, data_dir, "stored_objects") if with_store else None)
 
 
+class FailedActionsError(RuntimeError):
+    """Some actions of a mirror run failed; its state was committed."""
+
+
+def commit_state(plan: MirrorPlan, table: str) -> DataFrame:
+    """Write the state after ``plan`` as a new complete snapshot of ``table``."""
+    state = SnapshotTable(plan.state.sparkSession, table, ["url"], STATE_SCHEMA)
+    state.replace(plan.next_state(), state.next_version())
+    return state.read()
+
+
+def require_success(summary: DataFrame) -> None:
+    """Raise FailedActionsError when a summary counts any failure."""
+    if failed := summary.agg(F.sum("n_failed")).first()[0]:
+        raise FailedActionsError(f"{failed} actions of the mirror run failed")
+
+
 def run_manifest_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target object key of each manifest file."""
     return _plan(spark, data_dir).keys
@@ -423,18 +443,21 @@ def run_find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_merge_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sync state after one planned run."""
-    return _plan(spark, data_dir).next_state()
+    """Write the sync state after one planned run as a new snapshot."""
+    return commit_state(_plan(spark, data_dir), work_dir(spark, "merge_state"))
 
 
 def run_sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned actions and failures of one mirror run."""
-    return _plan(spark, data_dir).summary()
+    """Commit the state of one planned run, then count its actions and failures;
+    ``require_success`` ends such a run as failed."""
+    plan, folder = _plan(spark, data_dir), work_dir(spark, "sync_summary")
+    commit_state(plan, f"{folder}/state")
+    return write_and_reload(plan.summary(), f"{folder}/summary")
 
 
 def run_sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One outcome row per file a mirror run copies or deletes."""
-    return _plan(spark, data_dir).outcomes()
+    """Write one outcome row per file a mirror run copies or deletes."""
+    return write_and_reload(_plan(spark, data_dir).outcomes(), work_dir(spark, "sync_outcomes"))
 
 
 def run_purge_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,14 +142,18 @@ def current_observations(raw: DataFrame) -> DataFrame:
     return _current_from_parts(_current_parts(clean_observations(raw)))
 
 
+def merge_current(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """One current-value table from those of two separate sets of rows."""
+    both = current.unionByName(newer).select(
+        *OBSERVATION_KEY, F.struct("landed_at", "value", "footnote_codes", "source_key").alias("_win"), "n_versions")
+    return _current_from_parts(both.groupBy(*OBSERVATION_KEY).agg(
+        F.max("_win").alias("_win"), F.sum("n_versions").alias("n_versions")))
+
+
 def merge_observations(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Apply a batch of landed rows to a current-value table.  The result
     equals current_observations over all rows seen so far."""
-    old = current.select(*OBSERVATION_KEY, F.struct("landed_at", "value", "footnote_codes", "source_key")
-                         .alias("_win"), "n_versions")
-    merged = old.unionByName(_current_parts(clean_observations(new_rows))).groupBy(*OBSERVATION_KEY).agg(
-        F.max("_win").alias("_win"), F.sum("n_versions").alias("n_versions"))
-    return _current_from_parts(merged)
+    return merge_current(current, current_observations(new_rows))
 
 
 def observation_revisions(raw: DataFrame) -> DataFrame:
@@ -221,11 +225,14 @@ def run_quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame
     return bad
 
 
-def run_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current-value table from every landed row and write it."""
-    out = work_dir(spark, "current_observations")
-    return write_and_reload(current_observations(read_observations(spark, data_dir)), out,
-                            sort_by=OBSERVATION_KEY)
+def run_current_observations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the current value of every observation into the curated table.
+
+    Without ``table`` that is a new one.  Only buckets with changed values are
+    written, and a repeated run writes nothing.
+    """
+    current = current_observations(read_observations(spark, data_dir))
+    return SnapshotTable(spark, table or work_dir(spark, "current_observations"), OBSERVATION_KEY, current.schema).refresh(current)
 
 
 def run_observation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestat.functions.formatting import format_thousands
-from lodestat.functions.payloads import decode_body, response_content
+from lodestat.functions.payloads import body_reason, decode_body, is_accepted, response_content
 from lodestat.functions.text import normalized_name, to_bigint_truncated, to_int_year, trim_ws
 from lodestat.operators.aggregate import summary_stats
 from lodestat.operators.clean import flatten_records
-from lodestat.operators.groups import latest_per_key, max_struct, min_struct
+from lodestat.operators.groups import max_struct, min_struct
+from lodestat.operators.relational import broadcastable
 from lodestat.session import work_dir
 from lodestat.sources.json_documents import read_json_documents
 from lodestat.sources.store import ObjectStore, list_objects
@@ -75,22 +76,33 @@ def document_records(documents: DataFrame, keep: list[str]) -> DataFrame:
     """One cleaned row per element of each document's ``data`` array, with
     the ``keep`` columns of its document.  Repeated records are kept."""
 
-    def columns(record: F.Column) -> F.Column:
-        named = lambda name: F.filter(F.map_entries(record), lambda e: normalized_name(e["key"]) == name)
+    def columns(fields: F.Column) -> F.Column:
+        named = lambda name: F.filter(fields, lambda e: e["name"] == name)
         return F.struct(*(F.get(named(c), F.lit(0))["value"].alias(c) for c in RECORD_COLUMNS))
 
-    data = F.from_json("text", DOCUMENT_SCHEMA).getField("data")
-    parsed = documents.select(*keep, F.transform(data, columns).alias("data"))
+    # Keys are normalised once for each record, not for each column.
+    fields = lambda record: F.transform(F.map_entries(record), lambda e: F.struct(normalized_name(e["key"]).alias("name"), e["value"].alias("value")))
+    data = F.transform(F.from_json("text", DOCUMENT_SCHEMA).getField("data"), fields)
+    named = documents.select(*keep, data.alias("data"))
+    parsed = named.select(*keep, F.transform("data", columns).alias("data"))
     return clean_records(flatten_records(parsed, "data", keep))
 
 
 def current_documents(responses: DataFrame, object_key: str | None = None) -> DataFrame:
     """The current document of each object key: the valid accepted response
     with the latest request time, the larger response_id breaking ties."""
-    docs = valid_documents(responses)
+    responses = responses.where(F.col("status") == 200)
     if object_key is not None:
-        docs = docs.where(F.col("object_key") == object_key)
-    return latest_per_key(docs, ["object_key"], ["called_at", "response_id"])
+        responses = responses.where(F.col("object_key") == object_key)
+    # Bodies are judged where they are read; the search for the latest goes without them.
+    usable = responses.select("object_key", "requested_at", "response_id", body_reason("body", "content_encoding").alias("reason")).where(
+        "reason is null").drop("reason")
+    latest = F.max(F.struct("requested_at", "response_id"))
+    if object_key is not None:
+        found = usable.agg(latest.alias("_latest")).select("_latest.response_id")
+        return valid_documents(responses.where(F.col("response_id") == found.scalar()))
+    winners = usable.groupBy("object_key").agg(latest.alias("_latest")).select("_latest.response_id")
+    return valid_documents(responses.join(broadcastable(winners), "response_id", "left_semi"))
 
 
 def population_records(responses: DataFrame, object_key: str = MAIN_OBJECT_KEY) -> DataFrame:
@@ -149,22 +161,20 @@ def population_stats_by_nation(responses: DataFrame, start: int = STATS_START_YE
 
 def landed_contents(responses: DataFrame) -> DataFrame:
     """What landing the responses stores: per object key with an accepted
-    (status 200) response, the latest one (ties to the larger id) and its
-    content, gunzipped when gzip-encoded.  Bodies are not validated.  One
-    aggregation computes the winner and the accepted and rejected counts."""
-    accepted = F.col("status") == 200
-    winner = F.max(F.when(accepted, F.struct(
-        F.col("requested_at").alias("_o0"), F.col("response_id").alias("_o1"),
-        "response_id", "requested_at", "body", "content_encoding")))
-    per_key = responses.groupBy("object_key").agg(
-        winner.alias("_win"),
-        F.count_if(accepted).alias("n_accepted"),
-        F.count_if(~accepted).alias("n_rejected"))
-    return per_key.where(F.col("n_accepted") > 0).select(
-        "object_key", F.col("_win.response_id").alias("response_id"),
-        F.col("_win.requested_at").alias("called_at"),
-        response_content(F.col("_win.body"), F.col("_win.content_encoding")).alias("content"),
-        "n_accepted", "n_rejected")
+    response, the latest one (ties to the larger id) and its content, gunzipped
+    when gzip-encoded.  Bodies are not validated.  One aggregation finds the
+    winner and the accepted and rejected counts; only the winners' bodies leave
+    the scan."""
+    judged = responses.select("object_key", "requested_at", "response_id", is_accepted(responses).alias("accepted"))
+    per_key = judged.groupBy("object_key").agg(
+        F.max(F.when(F.col("accepted"), F.struct("requested_at", "response_id"))).alias("_win"),
+        F.count_if("accepted").alias("n_accepted"),
+        F.count_if(~F.col("accepted")).alias("n_rejected"))
+    winners = per_key.where(F.col("n_accepted") > 0).select(
+        "object_key", "_win.response_id", F.col("_win.requested_at").alias("called_at"), "n_accepted", "n_rejected")
+    bodies = responses.select("response_id", "body", "content_encoding")
+    return bodies.join(broadcastable(winners), "response_id").select(
+        "object_key", "response_id", "called_at", response_content("body", "content_encoding").alias("content"), "n_accepted", "n_rejected")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +237,10 @@ def scan_population_files(spark: SparkSession, path: str, report: str) -> DataFr
     ``<response_id>.json``: the cleaned records of the valid files, with the
     response id of the file name.  The names of all other files, and what is
     wrong with them, are written to the table ``report``."""
-    docs = read_json_documents(spark, path)
+    files = read_json_documents(spark, path, DOCUMENT_SCHEMA)
+    # A file without records is no population document, whatever else it holds.
+    records = F.col("document.data").isNotNull() & F.forall("document.data", lambda r: r.isNotNull())
+    docs = files.withColumn("reason", F.coalesce("reason", F.when(~F.coalesce(records, F.lit(False)), F.lit("no_data"))))
     # Spark's readers pass over empty files, so these come from a listing.
     listed = list_objects(spark.createDataFrame([("",)], "prefix string"), ObjectStore(path))
     empty = listed.where("size = 0").select(F.col("object_key").alias("file_name"), F.lit("no_body").alias("reason"))

@@ -51,8 +51,8 @@ def series_population_correlation(current: DataFrame, records: DataFrame, period
 
 
 def write_best_year_report(clean: DataFrame, path: str) -> DataFrame:
-    """Write the best-year report as CSV with a header, replacing what was
-    in ``path``, and return the rows read back."""
+    """Write the best-year report as CSV with a header, in place of the one at
+    ``path``, and return the rows read back."""
     write_csv_report(sr.best_year(clean), path)
     return read_csv_report(clean.sparkSession, path, BEST_YEAR_SCHEMA)
 
@@ -71,13 +71,9 @@ def daily_reports(observations: DataFrame, responses: DataFrame, out_dir: str) -
         "best_year": sr.best_year(clean),
         "series_with_population": series_with_population(clean, records),
     }
-    summary = []
-    for name, df in reports.items():
-        path = f"{out_dir}/reports/{name}"
-        write_csv_report(df, path)
-        summary.append((name, path))
     rows = None
-    for name, path in summary:
+    for name, df in reports.items():
+        path = write_csv_report(df, f"{out_dir}/reports/{name}")
         counted = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("n_rows")) \
             .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows")
         rows = counted if rows is None else rows.unionByName(counted)

@@ -43,8 +43,8 @@ def best_year_from_totals(totals: DataFrame, keys: Sequence[str] = ("series_id",
     """One row per series (or other ``keys``): the year with the largest total; null totals
     rank below every number and ties go to the earliest year.
 
-    Written as a max over (has_total, total, -year) so it is a hash
-    aggregation with a map-side combine rather than a sort-based window.
+    Written as a max over (has_total, total, -year) so each task
+    combines its rows before the shuffle, which a window would not.
     """
     best = totals.where(F.col("year").isNotNull()).groupBy(*keys).agg(
         max_struct([F.col("total_value").isNotNull(), F.col("total_value"), -F.col("year")],
@@ -210,9 +210,10 @@ def run_series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_growth(current_observations(read_observations(spark, data_dir)))
 
 
-def run_best_year_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history of every series' best year over monthly runs."""
-    return append_history(best_year_history(_clean(spark, data_dir)), work_dir(spark, "best_year_history"))
+def run_best_year_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append to the lasting history of every series' best year over monthly
+    runs.  Without ``table`` it is a new one."""
+    return append_history(best_year_history(_clean(spark, data_dir)), table or work_dir(spark, "best_year_history"))
 
 
 def run_series_slice(spark: SparkSession, data_dir: str) -> DataFrame:

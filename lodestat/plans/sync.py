@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 from lodestat.operators.snapshots import SnapshotTable, finished_versions
 from lodestat.plans.listings import crawl_live, crawl_manifest
 from lodestat.operators.relational import broadcastable
-from lodestat.plans.mirror import MirrorPlan, manifest_object_keys, probe_files, probe_versions, rebuilt_state, under
+from lodestat.plans.mirror import STATE_SCHEMA, MirrorPlan, manifest_object_keys, probe_files, probe_versions, rebuilt_state, under
 from lodestat.session import work_dir
 from lodestat.sources.http import Response, RetryPolicy, request_with_retries
 from lodestat.sources.store import ObjectStore, delete_objects
 from lodestat.sources.tables import read_table, write_and_reload
 
-STATE_SCHEMA = "url STRING, object_key STRING, last_modified STRING"
 COPY_SCHEMA = "url string, object_key string, last_modified string, action string, error string, " \
               "size long, sha256 string"
 

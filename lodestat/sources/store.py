@@ -13,10 +13,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import islice
 
 import pandas as pd
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodestat.session import work_dir
+from lodestat.sources.tables import write_and_reload
 
 PARTIAL_MARK = ".partial-"
 
@@ -72,31 +77,59 @@ class ObjectStore:
         with fs.open_input_stream(path) as f:
             return f.read()
 
-    def list_prefix(self, prefix: str) -> Iterator[tuple[str, int, datetime]]:
-        """(key, size, modified) of every object under ``prefix``, names
-        starting with '_' or '.' and empty objects included."""
+    def list_folder(self, folder: str) -> Iterator[tuple[str, int | None, datetime | None]]:
+        """(key, size, modified) of what lies directly in ``folder``, names
+        starting with '_' or '.' and empty objects included.  Folders end in '/'
+        and have no size."""
         fs, base = self._open()
-        folder = self._path(base, prefix.rstrip("/")) if prefix else base
-        if fs.get_file_info(folder).type != pafs.FileType.Directory:
+        path = self._path(base, folder.rstrip("/")) if folder else base
+        if fs.get_file_info(path).type != pafs.FileType.Directory:
             return
-        for info in fs.get_file_info(pafs.FileSelector(folder, recursive=True)):
-            if info.type == pafs.FileType.File:
-                yield info.path[len(base) + 1:], info.size, info.mtime
+        for info in fs.get_file_info(pafs.FileSelector(path)):
+            key = info.path[len(base) + 1:]
+            if info.type == pafs.FileType.Directory:
+                yield f"{key}/", None, None
+            elif info.type == pafs.FileType.File:
+                yield key, info.size, info.mtime
+
+    def list_prefix(self, prefix: str) -> Iterator[tuple[str, int, datetime]]:
+        """(key, size, modified) of every object under ``prefix``."""
+        for key, size, modified in self.list_folder(prefix):
+            if size is None:
+                yield from self.list_prefix(key)
+            else:
+                yield key, size, modified
 
 
 INVENTORY_SCHEMA = "object_key string, size long, modified_at timestamp"
 
 
+# Listings that run at once, and rows handed on at a time.
+LISTING_TASKS, LISTED_ROWS = 64, 10_000
+
+
 def list_objects(prefixes: DataFrame, store: ObjectStore) -> DataFrame:
-    """Inventory of the objects under each ``prefix`` row, listed inside
-    the tasks (one listing per prefix)."""
+    """Inventory of the objects under each ``prefix`` row.
+
+    Folders are listed one by one, level after level, each level spread over many
+    tasks, so a large prefix is no single task's work.  Every level is written
+    before the next one begins.
+    """
+    spark, folder = prefixes.sparkSession, work_dir(prefixes.sparkSession, "inventory")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = [r for p in pdf["prefix"] for r in store.list_prefix(p)]
-            yield pd.DataFrame(rows, columns=["object_key", "size", "modified_at"])
-
-    return prefixes.select("prefix").mapInPandas(run, INVENTORY_SCHEMA)
+            rows = (row for name in pdf["object_key"] for row in store.list_folder(name))
+            while part := list(islice(rows, LISTED_ROWS)):
+                yield pd.DataFrame(part, columns=["object_key", "size", "modified_at"]).astype({"size": "Int64"})
+
+    level, levels = prefixes.select(F.col("prefix").alias("object_key")), []
+    while True:
+        levels.append(f"{folder}/level={len(levels)}")
+        listed = write_and_reload(level.repartition(LISTING_TASKS).mapInPandas(run, INVENTORY_SCHEMA), levels[-1])
+        level = listed.where("size is null").select("object_key")
+        if level.isEmpty():
+            return spark.read.schema(INVENTORY_SCHEMA).parquet(*levels).where("size is not null")
 
 
 DELETE_SCHEMA = "object_key string, deleted boolean, error string"

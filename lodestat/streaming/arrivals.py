@@ -8,9 +8,6 @@ by message id across tasks) for the life of the stream.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,28 +30,17 @@ ARRIVAL_COLUMNS = ["message_id", "object_key", "event_name", "size", "arrived_at
 
 
 def drop_local_copies(stream: DataFrame, key: str = "message_id") -> DataFrame:
-    """Drop repeated ``key`` values inside each input task before any
-    shuffle.  Streaming de-duplication has no map-side step of its own, so
-    without this every copy of a message redelivered many times would reach
-    the single task that owns its key."""
-    schema = stream.schema
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set = set()
-        for pdf in batches:
-            fresh = []
-            for value in pdf[key]:
-                fresh.append(value not in seen)
-                seen.add(value)
-            yield pdf[fresh]
-
-    return stream.mapInPandas(run, schema)
+    """Drop repeated ``key`` values inside each Arrow batch before any shuffle.
+    Streaming de-duplication has no map-side step of its own, so without this
+    every copy of a message redelivered many times would reach the single task
+    that owns its key."""
+    return stream.mapInPandas(lambda batches: (pdf.drop_duplicates(key) for pdf in batches), stream.schema)
 
 
 def unique_arrivals(stream: DataFrame) -> DataFrame:
     """Each message once: redeliveries are dropped however late they come.
-    Copies are first dropped inside each task, then across the stream by
-    the state store."""
+    Copies are first dropped inside each batch of rows, then across the stream
+    by the state store."""
     return drop_local_copies(stream.select(*ARRIVAL_COLUMNS)).dropDuplicates(["message_id"])
 
 
@@ -76,7 +62,7 @@ def stream_to_files(df: DataFrame, out: str, checkpoint: str, name: str) -> Data
 def stream_arrival_counts(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     table = SnapshotTable(stream.sparkSession, table_path, ["object_key"], COUNTS_SCHEMA)
     run_to_end(arrival_counts(stream).writeStream.outputMode("update")
-               .foreachBatch(lambda batch, batch_id: table.upsert_batch(batch, batch_id)),
+               .foreachBatch(table.upsert),
                checkpoint, "arrival_counts_stream")
     return table.read()
 

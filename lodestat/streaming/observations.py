@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestat.operators.snapshots import SnapshotTable
-from lodestat.plans.observations import OBSERVATION_KEY, clean_observations, merge_observations
-from lodestat.plans.series_reports import best_year_from_totals
+from lodestat.plans.observations import OBSERVATION_KEY, clean_observations, current_observations, merge_current
+from lodestat.plans.series_reports import best_year_from_totals, yearly_totals
 from lodestat.session import work_dir
+from lodestat.sources.tables import write_and_reload
 from lodestat.streaming.common import read_stream, run_to_end, schema_of, source_path
 
 TOTALS_SCHEMA = "series_id STRING, year INT, total_value DOUBLE, n_rows BIGINT"
@@ -28,8 +29,7 @@ CURRENT_SCHEMA = ("series_id STRING, year INT, period STRING, value DOUBLE, foot
 def running_totals(stream: DataFrame) -> DataFrame:
     """Streaming yearly totals per (series_id, year); no lateness limit, so
     a late row still counts."""
-    return clean_observations(stream).groupBy("series_id", "year").agg(
-        F.sum("value").alias("total_value"), F.count(F.lit(1)).alias("n_rows"))
+    return yearly_totals(clean_observations(stream))
 
 
 def stream_yearly_totals(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
@@ -37,24 +37,23 @@ def stream_yearly_totals(stream: DataFrame, table_path: str, checkpoint: str) ->
     spark = stream.sparkSession
     table = SnapshotTable(spark, table_path, ["series_id", "year"], TOTALS_SCHEMA)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_batch(batch, batch_id)
-
-    run_to_end(running_totals(stream).writeStream.outputMode("update").foreachBatch(apply),
+    run_to_end(running_totals(stream).writeStream.outputMode("update").foreachBatch(table.upsert),
                checkpoint, "yearly_totals_stream")
     return table.read()
 
 
 def stream_best_year(stream: DataFrame, totals_path: str, report_path: str, checkpoint: str) -> DataFrame:
-    """Keep the totals table current and overwrite the best-year report
-    from it after every micro-batch."""
+    """Keep the totals table current, and after every micro-batch the best year
+    of the series in it."""
     spark = stream.sparkSession
     totals = SnapshotTable(spark, totals_path, ["series_id", "year"], TOTALS_SCHEMA)
     report = SnapshotTable(spark, report_path, ["series_id"], BEST_YEAR_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        totals.upsert_batch(batch, batch_id)
-        report.replace(best_year_from_totals(totals.read()), batch_id)
+        changed = write_and_reload(batch, work_dir(spark, "best_year_batch"))
+        totals.upsert(changed, batch_id)
+        touched = totals.read().join(changed.select("series_id").distinct(), "series_id", "left_semi")
+        report.upsert(best_year_from_totals(touched), batch_id)
 
     dated = stream.where(F.col("year").isNotNull())
     run_to_end(running_totals(dated).writeStream.outputMode("update").foreachBatch(apply),
@@ -65,16 +64,15 @@ def stream_best_year(stream: DataFrame, totals_path: str, report_path: str, chec
 def stream_current_observations(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Merge every micro-batch into the current-value table.
 
-    The table itself is the state: version N is the merge of the latest
-    version before N with micro-batch N (merge_observations), so a replayed
-    batch rebuilds the same version and nothing is counted twice.  No copy
-    of the table is kept in the streaming state store."""
+    The table itself is the state: micro-batch N is reduced to its own current
+    values, which are merged with the table's in the buckets they touch.  A
+    batch that is in the table already changes nothing, and no copy of the table
+    is kept in the streaming state store."""
     spark = stream.sparkSession
     table = SnapshotTable(spark, table_path, OBSERVATION_KEY, CURRENT_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_observations(table.read(before=batch_id), batch)
-        table.replace(merged, batch_id)
+        table.merge(current_observations(batch), batch_id, merge_current)
 
     run_to_end(stream.writeStream.foreachBatch(apply), checkpoint, "current_observations_stream")
     return table.read()

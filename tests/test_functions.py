@@ -96,3 +96,57 @@ def test_json_that_is_none():
     from lodestat.functions.payloads import classify_body
     assert classify_body(b"NaN", None)[1] == "bad_json"
     assert classify_body(b"[" * 200_000, None)[1] == "bad_json"
+
+
+def test_join_of_few_large_keys_uses_many_tasks(spark):
+    from pyspark.sql import functions as F
+    facts = spark.range(3000).select((F.col("id") % 3).alias("year"), F.col("id").alias("fact"))
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c"), (5, "d")], "year long, name string")
+    for how in ("inner", "left"):
+        small, large = (enrich(facts, dim, "year", how, max_broadcast_rows=n) for n in (10, 1))
+        assert sorted(map(str, small.collect())) == sorted(map(str, large.collect()))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert large.select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+class WatchedStore(ObjectStore):
+    """Notes which task lists which folder."""
+
+    def list_folder(self, folder):
+        import uuid
+
+        from pyspark import TaskContext
+        with open(f"{self.root}-log/{TaskContext.get().partitionId()}-{uuid.uuid4().hex}", "w"):
+            return super().list_folder(folder)
+
+
+def test_one_prefix_is_listed_by_many_tasks(spark, scratch):
+    import os
+    store = WatchedStore(f"{scratch}/store")
+    os.makedirs(f"{scratch}/store-log")
+    keys = {f"mirror/{d}/{s}/{name}" for d in range(5) for s in ("_tmp", ".hidden", "x") for name in ("a.txt", "_b", ".c", "empty")}
+    for key in keys | {"other/z"}:
+        store.put(key, [b"" if key.endswith("empty") else b"12"])
+    found = {r.object_key: r.size for r in list_objects(spark.createDataFrame([("mirror/",)], "prefix string"), store).collect()}
+    assert found == {key: 0 if key.endswith("empty") else 2 for key in keys}
+    listings = os.listdir(f"{scratch}/store-log")
+    assert len(listings) == 1 + 5 + 15 and len({name.split("-")[0] for name in listings}) > 5
+
+
+def test_any_json_document_is_read(spark, scratch):
+    from lodestat.sources.json_documents import read_json_documents
+    texts = {"object": '{"a": [1, {"b": null}]}', "array": "[1, 2]", "text": '"é"', "two": "{} {}", "cut": '{"a":', "nan": "NaN"}
+    for name, text in texts.items():
+        ObjectStore(scratch).put(name, [text.encode()])
+    ObjectStore(scratch).put("latin", [b'"\xe9"'])
+    found = {r.file_name: r for r in read_json_documents(spark, scratch).selectExpr("*", "to_json(document) as j").collect()}
+    assert {n: r.j for n, r in found.items() if r.reason is None} == {
+        "object": '{"a":[1,{"b":null}]}', "array": "[1,2]", "text": '"é"'}
+    assert {n: r.reason for n, r in found.items() if r.reason} == {
+        "two": "bad_json", "cut": "bad_json", "nan": "bad_json", "latin": "bad_encoding"}
+    typed = read_json_documents(spark, f"{scratch}/object", "a array<string>").first()
+    assert typed.document.a == ["1", '{"b":null}']

@@ -143,3 +143,50 @@ def test_status_of_the_latest_call(spark):
     require_usable(status.where("endpoint = 'b'"))
     with pytest.raises(IngestError, match="2 endpoints"):
         require_usable(status)
+
+
+class BrokenApi:
+    """Made-up API that streams: a large gzip body, one that is cut, and one that
+    breaks off once."""
+
+    def __init__(self):
+        self.calls = 0
+
+    def __call__(self, row):
+        packed = gzip.compress(b"0123456789" * 1_000_000)
+        chunks = lambda data: (data[i:i + 1000] for i in range(0, len(data), 1000))
+        if row["url"].endswith("cut"):
+            return Response(200, headers={"Content-Encoding": "gzip"}, chunks=chunks(packed[:-9]))
+        if row["url"].endswith("twice"):
+            self.calls += 1
+            return Response(200, chunks=self.breaking() if self.calls == 1 else chunks(b"whole"))
+        return Response(200, headers={"Content-Encoding": "gzip"}, chunks=chunks(packed + b"\0\0"))
+
+    @staticmethod
+    def breaking():
+        yield b"who"
+        raise ConnectionResetError("made up")
+
+
+def test_bodies_are_streamed_and_broken_ones_leave_the_old_object(spark, scratch):
+    endpoints = spark.createDataFrame([(f"http://api/{n}", n) for n in ("large", "cut", "twice")], "endpoint string, object_key string")
+    store = ObjectStore(f"{scratch}/store")
+    store.put("cut", [b"old"])
+    with pytest.raises(ingest.IngestError, match="1 endpoints"):
+        ingest.ingest_endpoints(endpoints, BrokenApi(), store, f"{scratch}/run", f"{scratch}/arrivals", RetryPolicy(backoff=0.0))
+    assert store.read("large") == b"0123456789" * 1_000_000
+    assert (store.read("cut"), store.read("twice")) == (b"old", b"whole")
+    log = spark.read.parquet(f"{scratch}/run/responses")
+    assert "body" not in log.columns and log.where("object_key = 'cut'").count() == 4
+    assert {r.object_key: r.size for r in spark.read.parquet(f"{scratch}/arrivals").collect()} == {"large": 10_000_000, "twice": 5}
+
+
+def test_corrupt_gzip_after_a_good_document_is_not_accepted(spark):
+    from lodestat.plans.population import landed_contents
+    t = datetime(2026, 7, 1)
+    rows = [(1, "e", "k", t, 1, 200, "gzip", gzip.compress(BODY)), (2, "e", "k", t.replace(day=2), 1, 200, "gzip", gzip.compress(BODY)[:-5])]
+    log = spark.createDataFrame(rows, ingest.RESPONSES_SCHEMA)
+    landed = landed_contents(log).first()
+    assert (landed.response_id, bytes(landed.content), landed.n_accepted, landed.n_rejected) == (1, BODY, 1, 1)
+    status = ingest.ingest_status(log).first()
+    assert (status.final_status, status.ok, status.landed_at, status.n_failed_since) == (200, False, t, 1)

@@ -165,7 +165,7 @@ def test_revisions(spark):
 def test_landed_contents_latest_accepted(spark):
     got = {r.object_key: r for r in pop.landed_contents(_fixture(spark)).collect()}[pop.MAIN_OBJECT_KEY]
     assert got.response_id == 7 and got.content is None
-    assert (got.n_accepted, got.n_rejected) == (6, 1)
+    assert (got.n_accepted, got.n_rejected) == (5, 2)      # the gzip body that does not unpack is not accepted
 
 
 def test_stats_match_python(spark, sf01):
@@ -245,3 +245,10 @@ def test_series_join_on_fixture(spark):
         clean_observations(obs), pop.population_records(_fixture(spark))).collect())
     assert got == [("PRS30006032", 2013, "Q01", 0.5, 300000000), ("PRS30006032", 2014, "Q01", -0.25, 302000000),
                    ("PRS30006032", 2018, "Q01", 1.0, 310000000)]
+
+
+def test_latest_document_is_found_without_its_body(spark):
+    """Bodies are large; the aggregation that finds the latest one must not carry them."""
+    for df in (pop.landed_contents(_fixture(spark)), pop.population_stats_by_nation(_fixture(spark))):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Aggregate" in line and "body" in line]

@@ -2,6 +2,7 @@
 jobs end, without counting any row twice."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,13 @@ def test_failed_refresh_is_replayed_once(spark, sf01, scratch):
         run(os.path.join(scratch, "no-such-table"))     # the refresh fails inside the micro-batch
     log = run(os.path.join(sf01, "observations.parquet")).collect()
     assert [r.batch_id for r in log] == [0] and log[0].n_arrivals == rows.count()
+
+
+def test_best_year_stream_breaks_ties_like_the_batch(spark, scratch):
+    # Equal totals whose sums as doubles depend on the order of their parts.
+    values = [(2000, 0.3), (2000, 0.2), (2000, 0.1), (2001, 0.1), (2001, 0.2), (2001, 0.3)]
+    rows = spark.createDataFrame([("S", y, f"Q0{i % 3 + 1}", str(v), None, "f", datetime(2026, 7, 1)) for i, (y, v) in enumerate(values)],
+                                 "series_id string, year int, period string, value string, footnote_codes string, source_key string, landed_at timestamp")
+    rows.coalesce(1).write.parquet(f"{scratch}/in")
+    out = sobs.stream_best_year(read_stream(spark, f"{scratch}/in", rows.schema), f"{scratch}/totals", f"{scratch}/report", f"{scratch}/ckpt")
+    assert [tuple(r) for r in out.collect()] == [("S", 2000, 0.6)]
