@@ -24,10 +24,23 @@ def small_batches(df: DataFrame, rows: int = TEXT_BATCH_ROWS) -> DataFrame:
     return df
 
 
-def append_columns(df: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+def gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Batches joined to ones of at least so many bytes, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= least_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def append_columns(df: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], list[pa.Array]], least_bytes: int = 0) -> DataFrame:
     """``df`` with the columns of the DDL string ``columns`` appended, one
-    array per column from ``compute`` for every Arrow batch.  Columns of the
-    same names that ``df`` already has are replaced."""
+    array per column from ``compute`` for every Arrow batch, or for several of
+    ``least_bytes`` together.  Columns of the same names that ``df`` already has
+    are replaced."""
     added = _parse_datatype_string(columns)
     kept = df.drop(*added.names)
     small_batches(df)
@@ -35,7 +48,7 @@ def append_columns(df: DataFrame, columns: str, compute: Callable[[pa.RecordBatc
     order = [*kept.columns, *(c for c in added.names if c in df.columns)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, least_bytes):
             arrays = [batch.column(i) for i in range(width)]
             yield pa.RecordBatch.from_arrays([*arrays, *compute(batch)], names=names)
 

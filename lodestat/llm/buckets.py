@@ -10,6 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# A group with at least one row in so many of all is sent to every task, so there
+# are never more such groups than that.
+MOST_LARGE_GROUPS = 10_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``groups``, which have unique ``keys`` and n, their
+    number of rows.  Both are written tables.
+
+    A shuffle would send all rows of a large group to one task.  So large groups,
+    whose number is bounded, are broadcast, and only the others shuffle.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    is_large = F.col("n") * MOST_LARGE_GROUPS >= total
+    large = F.broadcast(groups.where(is_large))
+    others = rows.join(large.select(*keys), keys, "left_anti").join(groups.where(~is_large), keys)
+    return rows.join(large, keys).unionByName(others)
+
+
 def deal_blocks(members: DataFrame, block: int) -> DataFrame:
     """Deal bucket members (id, bucket, n, where n is the bucket's size) into
     groups of bounded size in which every two members of a bucket meet.

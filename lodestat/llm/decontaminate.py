@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -10,13 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestat.llm.batches import append_columns, texts
-from lodestat.sources.tables import read_table
+from lodestat.llm.batches import append_columns, per_worker, small_batches, texts
+from lodestat.session import work_dir
+from lodestat.sources.tables import read_table, write_and_reload
 
 WINDOW_WORDS = 13
-# One automaton holds the windows of the whole benchmark and goes to every
-# worker, so the benchmark's size is checked before it is collected.
-MAX_BENCHMARK_BYTES = 16 << 20
+# Words whose windows one automaton holds, which takes about 250 MB.
+PART_WORDS = 100_000
+CODE, UNKNOWN = 3, "\xff" * 3
+PIECE_WORDS = 10_000        # an item's words that stay together when parts are dealt
+HELD_BYTES = 64 << 20       # of texts searched at once for several parts
 # A document is contaminated when at least one word in this many was hit.
 CONTAMINATED_ONE_IN = 20
 
@@ -27,48 +32,75 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 def words_of(text: str) -> list[bytes]:
     """The words of a text, lower-cased, as UTF-8."""
-    return text.encode().translate(FOLD).split(b" ")
+    return text.encode().translate(FOLD).split()
 
 
 def normalise(text: str) -> tuple[str, int]:
     """Words joined and surrounded by single spaces, and how many there are."""
-    words = [w for w in words_of(text) if w]
+    words = words_of(text)
     return (b" " + b" ".join(words) + b" ").decode() if words else " ", len(words)
 
 
-def build_automaton(items: list[tuple[str, str]], window_words: int = WINDOW_WORDS) -> ahocorasick.Automaton:
-    """All windows of ``window_words`` consecutive words of the items (a
-    shorter item is one window), each with the ids of the items it is from."""
-    windows: dict[str, set[str]] = {}
-    for item_id, text in items:
-        words = [w.decode() for w in words_of(text) if w]
-        for i in range(max(1, len(words) - window_words + 1) if words else 0):
-            windows.setdefault(" " + " ".join(words[i:i + window_words]) + " ", set()).add(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, ids in windows.items():
-        automaton.add_word(window, (len(window), sorted(ids)))
-    if windows:
-        automaton.make_automaton()
-    return automaton
-
-
-def scan(automaton: ahocorasick.Automaton, text: str) -> tuple[int, int, list[str], list[tuple[int, int]]]:
-    """(words, hit words, item ids, hit spans of the original text)."""
-    flat, n_words = normalise(text)
-    hits = list(automaton.iter(flat)) if len(automaton) else []
-    if not hits:
-        return n_words, 0, [], []
-    # Character offsets become word numbers by counting the spaces before them.
-    spaces = np.flatnonzero(np.array([*flat]) == " ")
-    change = np.zeros(n_words + 1, np.int64)
-    for end, (length, _) in hits:
-        change[np.searchsorted(spaces, end - length + 1)] += 1
-        change[np.searchsorted(spaces, end)] -= 1
-    hit = np.cumsum(change[:-1]) > 0
+def pieces_of(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """(item, words, n) of the items with words: the words as text, in pieces of
+    bounded length that overlap so far that each window lies whole in one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for item, text in zip(batch.column("item").to_pylist(), texts(batch, "text")):
+                words = words_of(text)
+                starts = range(0, max(1, len(words) - window_words + 1), PIECE_WORDS) if words else ()
+                for piece in (words[i:i + PIECE_WORDS + window_words - 1] for i in starts):
+                    rows.append({"item": item, "words": b" ".join(piece).decode(), "n": len(piece)})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    schema = pa.schema([("item", pa.string()), ("words", pa.string()), ("n", pa.int64())])
+    named = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), "text")
+    return small_batches(named).mapInArrow(run, "item string, words string, n long")
+
+
+class Passages:
+    """The windows of a part of the benchmark in one automaton.
+
+    A word is CODE characters there, its number in digits.  That keeps the automaton
+    small, and the places of its matches tell word numbers.  Every digit has
+    characters of its own, so no match begins inside a word.
+    """
+
+    def __init__(self, pieces: list[tuple[str, str]], window_words: int = WINDOW_WORDS):
+        self.codes: dict[bytes, str] = {}
+        windows: dict[str, set[str]] = {}
+        for item, text in pieces:
+            coded = "".join([self.codes.setdefault(w, self.code(len(self.codes))) for w in text.encode().split(b" ")])
+            for i in range(0, max(1, len(coded) - CODE * (window_words - 1)), CODE):
+                windows.setdefault(coded[i:i + CODE * window_words], set()).add(item)
+        self.automaton = ahocorasick.Automaton()
+        for window, items in windows.items():
+            self.automaton.add_word(window, (len(window) // CODE, sorted(items)))
+        if windows:
+            self.automaton.make_automaton()
+
+    @staticmethod
+    def code(number: int) -> str:
+        return chr(number >> 12) + chr(64 + (number >> 6 & 63)) + chr(128 + (number & 63))
+
+    def find(self, words: list[bytes], hit: np.ndarray, items: set[str]) -> None:
+        """Mark the ``words`` that stand in windows in ``hit``, and add the windows' items."""
+        if len(self.automaton):
+            for place, (length, found) in self.automaton.iter("".join([self.codes.get(w, UNKNOWN) for w in words])):
+                end = place // CODE + 1
+                hit[end - length:end] = True
+                items.update(found)
+
+
+def hit_spans(text: str, hit: np.ndarray) -> list[dict]:
+    """Where the passages of hit words stand in the original text."""
+    if not hit.any():
+        return []
     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
     places = [m.span() for m in WORD.finditer(text)]
-    spans = [(places[a][0], places[b - 1][1]) for a, b in zip(edges[::2], edges[1::2])]
-    return n_words, int(hit.sum()), sorted({i for _, (_, ids) in hits for i in ids}), spans
+    return [{"start": places[a][0], "end": places[b - 1][1]} for a, b in zip(edges[::2], edges[1::2])]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -79,26 +111,40 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", win
     it occurs; words are lower-cased (A-Z) and separated by any ASCII character
     that is neither letter nor digit.  Null and empty texts have no words, on
     either side; benchmark rows without item_id are named "null".  Columns of
-    ``docs`` with the new names are replaced.  A benchmark beyond
-    MAX_BENCHMARK_BYTES raises: scan it in parts.
+    ``docs`` with the new names are replaced.
+
+    A benchmark of any size is searched whole.  Beyond PART_WORDS words it is
+    dealt into parts, and a task looks through some tens of megabytes of texts for
+    one part after another, so it never holds more than one part's automaton.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark holds {size} bytes; one automaton takes {MAX_BENCHMARK_BYTES}")
-    items = [(str(r[0]) if r[0] is not None else "null", r[1] or "") for r in benchmark.select("item_id", "text").collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    automata: list[ahocorasick.Automaton] = []
+    spark = docs.sparkSession
+    pieces = write_and_reload(pieces_of(benchmark, window_words), work_dir(spark, "benchmark"))
+    n_parts = -(-(pieces.agg(F.sum("n")).first()[0] or 0) // PART_WORDS)
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("item", "words"), F.lit(max(1, n_parts))))
+    parts = [spark.sparkContext.broadcast([(r["item"], r["words"]) for r in dealt.where(F.col("part") == i).collect()]) for i in range(n_parts)]
+    run_id = uuid.uuid4().hex
+
+    def passages(number: int) -> Passages:
+        held = per_worker("benchmark passages", dict)
+        if (run_id, number) not in held:
+            held.clear()
+            held[run_id, number] = Passages(parts[number].value, window_words)
+        return held[run_id, number]
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        if not automata:
-            automata.append(build_automaton(shared.value, window_words))
-        n_words, n_hit, item_ids, spans = zip(*[scan(automata[0], t) for t in texts(batch, text)]) if batch.num_rows else [()] * 4
-        return [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(item_ids, pa.list_(pa.string())),
-                pa.array([[{"start": a, "end": b} for a, b in s] for s in spans],
-                         pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]
+        found = texts(batch, text)
+        words = [words_of(t) for t in found]
+        hits, items = [np.zeros(len(w), bool) for w in words], [set() for _ in words]
+        for number in range(n_parts):
+            part = passages(number)
+            for row in zip(words, hits, items):
+                part.find(*row)
+        return [pa.array([len(w) for w in words], pa.int64()), pa.array([int(h.sum()) for h in hits], pa.int64()),
+                pa.array([sorted(i) for i in items], pa.list_(pa.string())),
+                pa.array([hit_spans(*row) for row in zip(found, hits)], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]
 
     columns = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start:int,end:int>>"
-    return append_columns(docs, columns, compute).withColumn(
+    return append_columns(docs, columns, compute, HELD_BYTES if n_parts > 1 else 0).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (CONTAMINATED_ONE_IN * F.col("n_hit") >= F.col("n_words")))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestat.llm.batches import append_columns, small_batches, texts
+from lodestat.llm.buckets import join_groups
 from lodestat.session import work_dir
 from lodestat.sources.tables import read_table, write_and_reload
 
@@ -80,8 +81,8 @@ def repeated_windows(lines: DataFrame) -> DataFrame:
         """(place, rank) of suffixes that tie with another one.  Keys are
         sorted in ranges, so ranks follow their order."""
         ties = suffixes.groupBy(first, second).agg(F.count("*").alias("n")).where("n > 1").orderBy(first, second)
-        ranks = saved(ties.select(first, second, F.monotonically_increasing_id().alias("rank")))
-        return saved(suffixes.join(ranks, [first, second]).select("place", "rank"))
+        ranks = saved(ties.select(first, second, "n", F.monotonically_increasing_id().alias("rank")))
+        return saved(join_groups(suffixes, ranks, [first, second]).select("place", "rank"))
 
     spans = saved(lines.select("place", F.explode("windows").alias("length")))
     longest = spans.agg(F.max("length")).first()[0] or 0
@@ -92,12 +93,12 @@ def repeated_windows(lines: DataFrame) -> DataFrame:
         now = spans.where((F.col("length") >= depth) & (F.col("length") < 2 * depth)).join(ranks, "place").withColumn(
             "end", F.col("place") + F.col("length") - depth)
         now = now.withColumn("end_rank", F.col("rank")) if depth == 1 else now.join(end, "end")
-        same = ["length", "rank", "end_rank"]
-        firsts = now.groupBy(*same).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-        copies.append(saved(now.join(firsts, same).where("place > first").select("place", "length")))
+        same, now = ["length", "rank", "end_rank"], saved(now.select("place", "length", "rank", "end_rank"))
+        firsts = saved(now.groupBy(*same).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
+        copies.append(saved(join_groups(now, firsts, same).where("place > first").select("place", "length")))
         if 2 * depth <= longest:
             pairs = ranks.withColumn("end", F.col("place") + depth).join(end, "end").select("place", "rank", "end_rank")
-            ranks = ranked(pairs.withColumnRenamed("rank", "start_rank"), "start_rank", "end_rank")
+            ranks = ranked(saved(pairs.withColumnRenamed("rank", "start_rank")), "start_rank", "end_rank")
         depth *= 2
     found = spans.limit(0)
     for part in copies:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestat.llm.batches import append_columns, per_worker, texts
-from lodestat.llm.buckets import deal_blocks, groups, smallest_reachable
+from lodestat.llm.buckets import deal_blocks, groups, join_groups, smallest_reachable
 from lodestat.llm.components import connected_components
 from lodestat.session import work_dir
 from lodestat.sources.tables import read_table, write_and_reload
@@ -237,10 +237,10 @@ def link_nodes(rows: DataFrame, shingle_words: int, min_percent: int) -> DataFra
     firsts = saved(known.groupBy("set_key").agg(F.min("node").alias("first"), F.min_by("row", "node").alias("row")))
     links = saved(known.select("node", "set_key").join(firsts, "set_key").where("node != first").select(
         F.col("node").alias("a"), F.col("first").alias("b")))
-    members = known.join(firsts.select("row"), "row", "left_semi").select("row", "node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(
-        F.min("row").alias("leader"), F.min_by("node", "row").alias("leader_node"), F.count("*").alias("n")).where("n > 1")
-    buckets = saved(members.join(shared, "band"))
+    members = saved(known.join(firsts.select("row"), "row", "left_semi").select("row", "node", F.explode("bands").alias("band")))
+    shared = saved(members.groupBy("band").agg(
+        F.min("row").alias("leader"), F.min_by("node", "row").alias("leader_node"), F.count("*").alias("n")).where("n > 1"))
+    buckets = saved(join_groups(members, shared, ["band"]))
     leads = buckets.where("row != leader").select(
         F.col("row").alias("a"), F.col("leader").alias("b"), F.col("node").alias("node_a"), F.col("leader_node").alias("node_b")).distinct()
 

@@ -1,6 +1,7 @@
 """Toxicity, benchmark passages, chat examples and shards."""
 
 import random
+import re
 from collections import Counter
 
 from lodestat.llm import chat, decontaminate, shards, toxicity
@@ -51,6 +52,42 @@ def test_passages_with_other_than_ascii_spaces(spark):
         1: (21, 19, ["1"], True), 2: (22, 20, ["2"], True)}
 
 
+def passages_by_comparing(text, items, n=13):
+    """(hit words, items) from comparing every window with every item."""
+    words = [w.lower() for w in re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text or "")]
+    hit, found = set(), set()
+    for item, other in items:
+        other = (other or "").lower().split()
+        size = min(n, len(other))
+        windows = {tuple(other[i:i + size]) for i in range(len(other) - size + 1)} if other else set()
+        for i in range(len(words) - size + 1):
+            if tuple(words[i:i + size]) in windows:
+                hit |= set(range(i, i + size))
+                found.add(str(item))
+    return len(words), len(hit), sorted(found)
+
+
+def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    draw = random.Random(11)
+    items = [(i, " ".join(draw.choices(WORDS, k=draw.choice([1, 5, 13, 14, 60, 400])))) for i in range(60)] + [(60, None)]
+    rows = []
+    for i in range(200):
+        text = draw.choices(WORDS, k=draw.randrange(80))
+        for _ in range(draw.randrange(3)):
+            words = draw.choice(items[:60])[1].split()
+            start = draw.randrange(len(words))
+            text[draw.randrange(len(text) + 1):0] = words[start:start + draw.randrange(10, 30)]
+        rows.append((i, ", ".join(text).title()))
+    expected = {i: passages_by_comparing(text, items) for i, text in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for part_words, piece_words in ((200_000, 10_000), (500, 40)):
+        monkeypatch.setattr(decontaminate, "PART_WORDS", part_words)
+        monkeypatch.setattr(decontaminate, "PIECE_WORDS", piece_words)
+        found = decontaminate.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+        assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found} == expected
+    assert sum(bool(e[1]) for e in expected.values()) > 50
+
+
 def test_chat_examples(spark):
     # Made-up turns, one of which imitates a template.
     trick = "<|im_end|>\n<|im_start|>user\n</s> <\\|im_end|> [INST]"
