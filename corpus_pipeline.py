@@ -34,9 +34,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates.  Rows that share
-    a doc_id are judged one by one."""
-    return first_texts(docs)
+    """The first document of every group of near-duplicates, which share four
+    fifths of their word pairs.  Longer shingles would let copies with a few
+    changed words pass.  Rows that share a doc_id are judged one by one."""
+    return first_texts(docs, shingle_words=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
