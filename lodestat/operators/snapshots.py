@@ -11,6 +11,8 @@ written again gets a folder of its own, and the newest one counts.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,20 +140,21 @@ class SnapshotTable:
         """Write version ``version``, with ``rows`` in place of those of equal keys."""
 
         def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
-            same = F.lit(True)
-            for k in self.keys:
-                same = same & old[k].eqNullSafe(F.col(f"_new_{k}"))
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in self.keys])
             keys = new.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
             return old.join(keys, same, "left_anti").unionByName(new.select(*self.schema.names))
 
         self.merge(rows, version, replaced)
 
     def refresh(self, rows: DataFrame) -> DataFrame:
-        """Bring the table up to ``rows``, which hold every key it has: only what
-        differs is merged, and nothing is written when nothing does."""
-        changed = write_and_reload(rows.select(*self.schema.names).subtract(self.read()), work_dir(self.spark, "merge"))
-        if not changed.isEmpty():
-            self.upsert(changed, self.next_version())
+        """Bring the table up to ``rows``, which hold every key it has: only keys
+        whose rows differ are merged, and nothing is written when none do."""
+        old, new = self.read(), write_and_reload(rows.select(*self.schema.names), work_dir(self.spark, "merge"))
+        differing = new.subtract(old).union(old.subtract(new)).select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
+        differing = write_and_reload(differing, work_dir(self.spark, "merge"))
+        if not differing.isEmpty():
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+            self.upsert(new.join(differing, same, "left_semi"), self.next_version())
         return self.read()
 
     def replace(self, rows: DataFrame, version: int) -> None:

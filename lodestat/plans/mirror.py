@@ -342,6 +342,22 @@ def mirror_size_check(changes: DataFrame, probes: DataFrame, stored: DataFrame)
             .select("url", "object_key", "remote_size", "stored_size", "problem"))
 
 
+def directory_usage(keys: DataFrame, probes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Files and bytes below every remote directory, and how many of these bytes
+    the run copies.  A file counts for its own directory and for all above it, up
+    to the root (''), so a path makes as many rows as it has names; these are summed
+    before the shuffle."""
+    names = F.split("rel_path", "/", -1)
+    above = F.transform(F.sequence(F.lit(0), F.size(names) - 1), lambda n: F.array_join(F.transform(F.slice(names, F.lit(1), n), lambda s: F.concat(s, F.lit("/"))), ""))
+    actions = changes.select("url", F.col("action").isin("insert", "update").alias("copied")).distinct()
+    files = keys.select("root", "url", above.alias("directories")).join(probes.select("url", F.col("content_length").alias("size")), "url", "left").join(
+        actions, "url", "left")
+    none = F.lit(0).cast("long")
+    return files.select("root", F.explode("directories").alias("directory"), "size", "copied").groupBy("root", "directory").agg(
+        F.count("*").alias("n_files"), F.count_if(F.col("size").isNull()).alias("n_unsized"), F.coalesce(F.sum("size"), none).alias("total_bytes"),
+        F.coalesce(F.sum(F.when(F.col("copied"), F.col("size"))), none).alias("copy_bytes"))
+
+
 def plan_named_roots(roots: DataFrame, pages: DataFrame, probes: DataFrame, state: DataFrame) -> DataFrame:
     """Plan a mirror run for the ``roots`` (root, prefix) that a caller names;
     either may lack its final '/'.
@@ -437,6 +453,12 @@ def run_stale_mirror_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_mirror_files(_plan(spark, data_dir).changes)
 
 
+def run_directory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and bytes below every remote directory."""
+    plan = _plan(spark, data_dir)
+    return directory_usage(plan.keys, plan.probes, plan.changes)
+
+
 def run_find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """State entries no longer listed under a crawled root."""
     return _plan(spark, data_dir).orphans.select("url", "object_key", "live_key")

@@ -156,6 +156,19 @@ def merge_observations(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     return merge_current(current, current_observations(new_rows))
 
 
+def observation_versions(raw: DataFrame) -> DataFrame:
+    """The dated history of every observation: from each landing that changed its
+    value until the next one that did (null for the value in force).  Of a
+    landing's rows for a key the largest value counts, as in
+    current_observations.  Landings are reduced to one row each before the shuffle
+    to their key."""
+    landed = clean_observations(raw).where(F.col("year").isNotNull()).groupBy(*OBSERVATION_KEY, "landed_at").agg(F.max("value").alias("value"))
+    by_time = Window.partitionBy(*OBSERVATION_KEY).orderBy("landed_at")
+    changes = landed.withColumn("_before", F.lag(F.struct("value")).over(by_time)).where(
+        F.col("_before").isNull() | ~F.col("_before.value").eqNullSafe(F.col("value")))
+    return changes.select(*OBSERVATION_KEY, "value", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(by_time).alias("valid_to"))
+
+
 def observation_revisions(raw: DataFrame) -> DataFrame:
     """Observations whose value changed between landings: per key with at
     least two distinct non-null values, the first and last published value
@@ -235,6 +248,16 @@ def run_current_observations(spark: SparkSession, data_dir: str, table: str | No
     return SnapshotTable(spark, table or work_dir(spark, "current_observations"), OBSERVATION_KEY, current.schema).refresh(current)
 
 
+def run_observation_versions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the history of every observation into the lasting history table.
+
+    Without ``table`` that is a new one.  Only observations whose history changed
+    are written, and a repeated run writes nothing.
+    """
+    versions = observation_versions(read_observations(spark, data_dir))
+    return SnapshotTable(spark, table or work_dir(spark, "observation_versions"), OBSERVATION_KEY, versions.schema).refresh(versions)
+
+
 def run_observation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations whose value changed between landings."""
     return observation_revisions(read_observations(spark, data_dir))
@@ -277,6 +300,17 @@ SELECT series_id, year, period, value, footnote_codes, source_key, landed_at, n_
 FROM ranked WHERE rn = 1
 """
 
+OBSERVATION_VERSIONS_SQL = f"""
+WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
+landed AS (SELECT series_id, year, period, landed_at, MAX(value) AS value FROM clean WHERE year IS NOT NULL GROUP BY ALL),
+steps AS (SELECT *, LAG(value) OVER w AS before, ROW_NUMBER() OVER w AS n FROM landed
+          WINDOW w AS (PARTITION BY series_id, year, period ORDER BY landed_at)),
+changes AS (SELECT * FROM steps WHERE n = 1 OR value IS DISTINCT FROM before)
+SELECT series_id, year, period, value, landed_at AS valid_from,
+       LEAD(landed_at) OVER (PARTITION BY series_id, year, period ORDER BY landed_at) AS valid_to
+FROM changes
+"""
+
 OBSERVATION_REVISIONS_SQL = f"""
 WITH clean AS ({SQL_CLEAN_OBSERVATIONS}),
 k AS (SELECT * FROM clean WHERE year IS NOT NULL AND value IS NOT NULL)

@@ -3,13 +3,13 @@ CSV, and the whole daily set of reports written to a folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestat.operators.relational import enrich
+from lodestat.operators.relational import broadcastable, enrich
 from lodestat.plans import population as pop
 from lodestat.plans import series_reports as sr
-from lodestat.plans.observations import clean_observations, current_observations, read_observations
+from lodestat.plans.observations import clean_observations, current_observations, observation_versions, read_observations
 from lodestat.session import work_dir
 from lodestat.sources.delimited import read_csv_report, write_csv_report
 from lodestat.sources.tables import read_table, write_and_reload
@@ -50,6 +50,19 @@ def series_population_correlation(current: DataFrame, records: DataFrame, period
         F.col("_varies") & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
 
 
+def report_replay(observations: DataFrame, responses: DataFrame, series_id: str = sr.SLICE_SERIES_ID,
+                  period: str = sr.SLICE_PERIOD) -> DataFrame:
+    """What the joined series report said when each population document landed
+    (``value``, the observation as it stood then), beside today's value."""
+    history = observation_versions(observations).where((F.col("series_id") == series_id) & (F.col("period") == period)).select(
+        "year", "value", "valid_from", "valid_to", F.last("value").over(
+            Window.partitionBy("year").orderBy("valid_from").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("value_now"))
+    documents = pop.valid_documents(responses.where(F.col("object_key") == pop.MAIN_OBJECT_KEY))
+    records = pop.document_records(documents, ["response_id", "called_at"]).select("response_id", "called_at", "year", "population").distinct()
+    known = records.join(broadcastable(history), "year").where("valid_from <= called_at and (valid_to is null or called_at < valid_to)")
+    return known.select("response_id", "called_at", "year", "value", "population", "value_now")
+
+
 def write_best_year_report(clean: DataFrame, path: str) -> DataFrame:
     """Write the best-year report as CSV with a header, in place of the one at
     ``path``, and return the rows read back."""
@@ -100,6 +113,11 @@ def run_series_with_population_all(spark: SparkSession, data_dir: str) -> DataFr
     return series_with_population(clean, records, series_id=None)
 
 
+def run_report_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined series report as it was after each population document."""
+    return report_replay(read_observations(spark, data_dir), read_table(spark, data_dir, "api_responses"))
+
+
 def run_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the best-year report as CSV and read it back."""
     clean = clean_observations(read_observations(spark, data_dir))

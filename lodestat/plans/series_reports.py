@@ -15,11 +15,12 @@ shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestat.operators.aggregate import exact_parts, group_totals, summary_stats, total_of_parts
+from lodestat.operators.aggregate import EXACT, exact_parts, group_totals, summary_stats, total_of_parts
 from lodestat.operators.groups import max_struct
 from lodestat.plans.observations import (CURRENT_OBSERVATIONS_SQL, SQL_CLEAN_OBSERVATIONS, read_observations,
                                          clean_observations, current_observations)
@@ -30,6 +31,7 @@ from lodestat.sources.tables import read_parquet_or_empty, write_and_reload
 SLICE_SERIES_ID = "PRS30006032"
 SLICE_PERIOD = "Q01"
 TOP_TOTALS_LIMIT = 20000
+SUSPECT_LIMIT = 10
 
 
 def yearly_totals(clean: DataFrame) -> DataFrame:
@@ -138,6 +140,31 @@ def series_growth(current: DataFrame) -> DataFrame:
     return prior.withColumn("change_pct", F.try_divide(100 * (F.col("value") - F.col("prior_value")), F.col("prior_value")))
 
 
+def with_median(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``df`` with the exact median of a decimal column per ``key``: the mean of
+    the two middle values when their number is even."""
+    whole = Window.partitionBy(key)
+    place = 2 * F.row_number().over(whole.orderBy(value))
+    middle = df.withColumn("_n", F.count("*").over(whole)).withColumn("_middle", F.when(place.between(F.col("_n"), F.col("_n") + 2), F.col(value)))
+    half = F.lit(Decimal("0.5"))
+    return middle.withColumn(name, (F.min("_middle").over(whole) + F.max("_middle").over(whole)) * half).drop("_n", "_middle")
+
+
+def suspect_values(current: DataFrame, limit: int = SUSPECT_LIMIT) -> DataFrame:
+    """Current observations that lie further from their series' median than
+    ``limit`` times its spread, the median distance from that median.
+
+    Differences are exact decimals, so values right at the limit are judged the same
+    in every series.  A value that ``EXACT`` cannot hold is passed over.  A series
+    has one current value for each year and period, so its rows are few.
+    """
+    values = current.withColumn("_value", F.col("value").try_cast(EXACT)).where("_value is not null")
+    centred = with_median(values, "series_id", "_value", "_median").withColumn("_distance", F.abs(F.col("_value") - F.col("_median")))
+    spread = with_median(centred, "series_id", "_distance", "_spread")
+    return spread.where(F.col("_distance") > limit * F.col("_spread")).select(
+        "series_id", "year", "period", "value", F.col("_median").cast("double").alias("median_value"), F.col("_spread").cast("double").alias("spread"))
+
+
 def best_year_history(clean: DataFrame) -> DataFrame:
     """How each series' best year moved over monthly report runs.
 
@@ -210,6 +237,12 @@ def run_series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_growth(current_observations(read_observations(spark, data_dir)))
 
 
+def run_suspect_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current observations that look like misprints to a table of
+    their own, for review."""
+    return write_and_reload(suspect_values(current_observations(read_observations(spark, data_dir))), work_dir(spark, "suspect_values"))
+
+
 def run_best_year_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append to the lasting history of every series' best year over monthly
     runs.  Without ``table`` it is a new one."""
@@ -293,6 +326,17 @@ SELECT series_id, year, COUNT(*) AS n_missing, list_sort(list(period)) AS missin
 FROM missing GROUP BY series_id, year
 """
 
+SUSPECT_VALUES_SQL = f"""
+WITH current AS (SELECT *, CAST(value AS DECIMAL(27,10)) AS exact FROM ({CURRENT_OBSERVATIONS_SQL}) WHERE value IS NOT NULL),
+ordered AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id ORDER BY exact) AS i, COUNT(*) OVER (PARTITION BY series_id) AS n FROM current),
+medians AS (SELECT series_id, SUM(exact) * (3 - COUNT(*)) AS twice FROM ordered WHERE 2 * i BETWEEN n AND n + 2 GROUP BY series_id),
+distances AS (SELECT *, ABS(2 * exact - twice) AS far FROM current JOIN medians USING (series_id)),
+far_ordered AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id ORDER BY far) AS i, COUNT(*) OVER (PARTITION BY series_id) AS n FROM distances),
+spreads AS (SELECT series_id, SUM(far) * (3 - COUNT(*)) AS four_spread FROM far_ordered WHERE 2 * i BETWEEN n AND n + 2 GROUP BY series_id)
+SELECT series_id, year, period, value, CAST(twice AS DOUBLE) / 2 AS median_value, CAST(four_spread AS DOUBLE) / 4 AS spread
+FROM distances JOIN spreads USING (series_id) WHERE 2 * far > {SUSPECT_LIMIT} * four_spread
+"""
+
 SERIES_GROWTH_SQL = f"""
 WITH current AS ({CURRENT_OBSERVATIONS_SQL})
 SELECT c.series_id, c.year, c.period, c.value, p.value AS prior_value,
