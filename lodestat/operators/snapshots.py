@@ -127,7 +127,7 @@ class SnapshotTable:
             return
         live = self._live(version)
         changes = write_and_reload(changes, work_dir(self.spark, "merge"))
-        touched = {row[0] for row in changes.select(self._bucket()).distinct().collect()}
+        touched = {row[0] for row in changes.groupBy(self._bucket()).agg(F.lit(1)).collect()}
         scope = "some"
         if live[2] >= MOST_VERSIONS:
             scope, touched = "all", set(range(self.buckets))
@@ -149,6 +149,9 @@ class SnapshotTable:
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Bring the table up to ``rows``, which hold every key it has: only keys
         whose rows differ are merged, and nothing is written when none do."""
+        if not finished_folders(self.spark, self.path):
+            self.merge(rows.select(*self.schema.names), 1, lambda old, new: new)
+            return self.read()
         old, new = self.read(), write_and_reload(rows.select(*self.schema.names), work_dir(self.spark, "merge"))
         differing = new.subtract(old).union(old.subtract(new)).select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
         differing = write_and_reload(differing, work_dir(self.spark, "merge"))

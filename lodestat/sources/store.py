@@ -124,12 +124,11 @@ def list_objects(prefixes: DataFrame, store: ObjectStore) -> DataFrame:
                 yield pd.DataFrame(part, columns=["object_key", "size", "modified_at"]).astype({"size": "Int64"})
 
     level, levels = prefixes.select(F.col("prefix").alias("object_key")), []
-    while True:
+    while (n_folders := level.count()) or not levels:
         levels.append(f"{folder}/level={len(levels)}")
-        listed = write_and_reload(level.repartition(LISTING_TASKS).mapInPandas(run, INVENTORY_SCHEMA), levels[-1])
-        level = listed.where("size is null").select("object_key")
-        if level.isEmpty():
-            return spark.read.schema(INVENTORY_SCHEMA).parquet(*levels).where("size is not null")
+        spread = level.repartition(max(1, min(n_folders, LISTING_TASKS)))
+        level = write_and_reload(spread.mapInPandas(run, INVENTORY_SCHEMA), levels[-1]).where("size is null").select("object_key")
+    return spark.read.schema(INVENTORY_SCHEMA).parquet(*levels).where("size is not null")
 
 
 DELETE_SCHEMA = "object_key string, deleted boolean, error string"
