@@ -62,6 +62,22 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Batches sorted by ``key``, cut anew so that none ends inside a group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        start = int(np.searchsorted(keys, keys[-1]))
+        if start or held and held[-1].column(key)[0].as_py() != keys[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def smallest_reachable(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the smallest id it reaches."""
     reach = ids.copy()

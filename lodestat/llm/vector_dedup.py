@@ -3,7 +3,8 @@
 Vectors are scaled to length one, where a cosine is a distance.  Each of
 several tables projects them on a few random Gaussian directions and cuts every
 projection into steps; vectors that share all steps of a table meet in a
-bucket.  Pairs that meet are checked by their exact cosine.
+bucket.  A bucket first holds short sketches only; the vectors themselves are
+fetched for members whose sketches are alike, and compared by exact cosine.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestat.llm.batches import small_batches
-from lodestat.llm.buckets import deal_blocks, groups, smallest_reachable
+from lodestat.llm.batches import gathered, small_batches
+from lodestat.llm.buckets import deal_blocks, groups, smallest_reachable, whole_groups
 from lodestat.llm.components import connected_components
 from lodestat.session import work_dir
 from lodestat.sources.tables import read_table, write_and_reload
@@ -27,6 +28,9 @@ STEP = 2.0              # width of a quantisation step, in units of the projecti
 RECALL = 0.9999         # chance that a pair just at the threshold meets
 BUCKET_VECTORS = 128    # unrelated vectors that may share a bucket
 BLOCK = 1024            # vectors compared at once; larger buckets are cut into blocks
+SKETCH_BITS = 128       # signs of random projections
+SKETCH_MISS = 1e-6      # chance that the sketches of a pair just at the threshold differ too much
+SIFT_BYTES = 1 << 20    # of sketches held against each other at once, or one group
 SEED = 20240607
 
 
@@ -55,6 +59,23 @@ def bucket_codes(vectors: np.ndarray, tables: int, projections: int) -> np.ndarr
     return (steps.reshape(len(vectors), tables, projections) * mix).sum(axis=2) ^ dim
 
 
+def most_flips(min_cosine: float = MIN_COSINE) -> int:
+    """Number of bits in which the sketches of a near pair may differ; each
+    bit differs with a chance in proportion to the pair's angle."""
+    chance = math.acos(min_cosine) / math.pi
+    flips, beyond = 0, 1 - (1 - chance) ** SKETCH_BITS
+    while beyond > SKETCH_MISS:
+        flips += 1
+        beyond -= math.comb(SKETCH_BITS, flips) * chance ** flips * (1 - chance) ** (SKETCH_BITS - flips)
+    return flips
+
+
+def sketches(vectors: np.ndarray) -> list[bytes]:
+    dim = vectors.shape[1]
+    directions = np.random.default_rng([SEED, dim, SKETCH_BITS]).standard_normal((dim, SKETCH_BITS))
+    return [row.tobytes() for row in np.packbits(vectors @ directions > 0, axis=1)]
+
+
 def unit(values: np.ndarray) -> np.ndarray:
     """Rows scaled to length one; scaling by the largest entry first keeps
     squares of extreme values finite."""
@@ -63,21 +84,40 @@ def unit(values: np.ndarray) -> np.ndarray:
 
 
 def hash_vectors(vectors: DataFrame, tables: int, projections: int) -> DataFrame:
-    """(id, weight, v, codes) of every usable vector."""
+    """(id, weight, v, codes, sketch) of every usable vector."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("v").to_pylist()
-            codes: list = [None] * len(rows)
+            codes, signs = [None] * len(rows), [None] * len(rows)
             for dim in {len(r) for r in rows}:
                 at = [i for i, r in enumerate(rows) if len(r) == dim]
-                for i, c in zip(at, bucket_codes(unit(np.array([rows[i] for i in at], float)), tables, projections)):
-                    codes[i] = c
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.list_(pa.int64()))],
-                                             names=["id", "weight", "v", "codes"])
+                alike = unit(np.array([rows[i] for i in at], float))
+                for i, c, s in zip(at, bucket_codes(alike, tables, projections), sketches(alike)):
+                    codes[i], signs[i] = c, s
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.list_(pa.int64())), pa.array(signs, pa.binary())],
+                                             names=["id", "weight", "v", "codes", "sketch"])
 
     return small_batches(vectors).select("id", "weight", "v").mapInArrow(
-        run, f"id long, weight long, v {dict(vectors.dtypes)['v']}, codes array<long>")
+        run, f"id long, weight long, v {dict(vectors.dtypes)['v']}, codes array<long>, sketch binary")
+
+
+def have_partner(rows: pa.Table, flips: int) -> np.ndarray:
+    """Which rows have another row of their group, of the other block where two
+    blocks meet, whose sketch differs in at most ``flips`` bits.  Rows are
+    sorted by group; every row is held against the next one of its group, then
+    the one after, all groups at once."""
+    group, side, two = (rows.column(c).to_numpy() for c in ("group", "side", "two_blocks"))
+    bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
+    edges = np.flatnonzero(group[1:] != group[:-1]) + 1
+    end = np.repeat([*edges, len(group)], np.diff([0, *edges, len(group)]))
+    found, at, ahead = np.zeros(len(group), bool), np.arange(len(group)), 1
+    while len(at := at[at + ahead < end[at]]):
+        near = np.bitwise_count(bits[at] ^ bits[at + ahead]).sum(axis=1, dtype=int) <= flips
+        near &= ~two[at] | (side[at] != side[at + ahead])
+        found[at[near]] = found[at[near] + ahead] = True
+        ahead += 1
+    return found
 
 
 def matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -134,10 +174,20 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     single = write_and_reload(single, work_dir(spark, "vector_links"))
     hashed = write_and_reload(hash_vectors(single, tables, projections), work_dir(spark, "vector_links"))
 
-    members = hashed.select("id", F.posexplode("codes").alias("table", "code")).withColumn("bucket", F.xxhash64("table", "code"))
+    members = hashed.select("id", "sketch", F.posexplode("codes").alias("table", "code")).withColumn(
+        "bucket", F.xxhash64("table", "code"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    meets = deal_blocks(members.join(sizes, "bucket").drop("code"), BLOCK).drop("bucket")
-    ready = meets.join(hashed, "id").repartition("group").sortWithinPartitions("group")
+    meets = deal_blocks(members.join(sizes, "bucket").drop("code"), BLOCK).select(
+        "id", "table", "side", "two_blocks", "group", "sketch").repartition("group").sortWithinPartitions("group")
+    flips = most_flips(min_cosine)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(gathered(batches, SIFT_BYTES), "group"):
+            yield from rows.drop(["sketch"]).filter(pa.array(have_partner(rows, flips))).to_batches()
+
+    likely = write_and_reload(meets.mapInArrow(sift, "id long, table int, side int, two_blocks boolean, group long"),
+                              work_dir(spark, "vector_links"))
+    ready = likely.join(hashed.drop("sketch"), "id").repartition("group").sortWithinPartitions("group")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups(batches, "group"):

@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
-from lodestat.llm import line_dedup, near_dedup, vector_dedup
+from lodestat.llm import buckets, line_dedup, near_dedup, vector_dedup
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -70,6 +71,20 @@ def test_vectors(spark, monkeypatch):
     assert vector_dedup.link_vectors(rows.limit(0)).count() == 0
 
 
+def test_sketches_find_the_rows_with_partners():
+    draw = np.random.default_rng(5)
+    groups = np.sort(draw.integers(0, 40, 300))
+    base = draw.integers(0, 256, (12, 16), dtype=np.uint8)
+    bits = base[draw.integers(0, 12, 300)] ^ (draw.random((300, 16)) < 0.2)
+    side, two = draw.integers(0, 2, 300), groups % 3 == 0
+    rows = pa.RecordBatch.from_pydict({"group": groups, "side": side, "two_blocks": two, "sketch": [b.tobytes() for b in bits]})
+    flips = np.unpackbits(bits[:, None] ^ bits[None], axis=2).sum(axis=2)
+    near = (flips <= 4) & (groups[:, None] == groups) & ~np.eye(300, dtype=bool) & (~two[:, None] | (side[:, None] != side))
+    cut = list(buckets.whole_groups((rows.slice(i, 7) for i in range(0, 300, 7)), "group"))
+    assert pa.concat_tables(cut).equals(pa.Table.from_batches([rows]))
+    assert np.concatenate([vector_dedup.have_partner(t, 4) for t in cut if len(t)]).tolist() == near.any(axis=1).tolist()
+
+
 def test_lines(spark):
     draw = random.Random(4)
     lines = [" ".join(draw.choices(WORDS, k=draw.choice([1, 3, 20, 60]))) for _ in range(25)] + [""]
