@@ -41,6 +41,9 @@ STEM_WORDS = 3          # a stem occurs so many times as often as its commonest
 CHANCE = 0.01           # of one wrong entry in the whole lexicon
 MIN_WEIGHT = 2.0        # an entry is at least e**2 times likelier in toxic texts
 EXCEPTION_SHARE = 0.9   # of clean texts among those that hold an exception phrase
+# An entry, or an exception, makes up at least one in so many of all occurrences that
+# are counted for its kind.  So there are never more of them, however large the corpus.
+LARGEST_LEXICON = 100_000
 
 
 @dataclass
@@ -133,10 +136,10 @@ def learn_entries(counts: DataFrame, n_toxic: int, n_clean: int) -> dict[str, fl
     """The entries whose counts chance does not explain.
 
     The log-likelihood ratio of an entry's counts is held against the number
-    of words tried, so more words or texts do not let more noise in; few
-    entries pass, whatever the corpus's size.
+    of words tried, so more words or texts do not let more noise in.  Every
+    entry has its share of all toxic counts, which bounds their number.
     """
-    tried = counts.where("toxic > 0").count()
+    tried, occurrences = counts.where("toxic > 0").agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     stems = counts.select(F.explode(F.array(*(
         F.when(F.length("word") >= n, F.concat(F.lit(" "), F.substring("word", 1, n))) for n in STEM_LETTERS))).alias("entry"),
         "word", "toxic", "clean").where("entry is not null")
@@ -148,7 +151,7 @@ def learn_entries(counts: DataFrame, n_toxic: int, n_clean: int) -> dict[str, fl
     ratio = 2 * (F.col("toxic") * F.log(F.col("toxic") / (both * share))
                  + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0))
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
-    passed = entries.withColumn("weight", weight).where(
+    passed = entries.where(F.col("toxic") * LARGEST_LEXICON >= occurrences).withColumn("weight", weight).where(
         (ratio >= 2 * math.log(max(tried, 1) / CHANCE)) & (F.col("weight") >= MIN_WEIGHT))
     found = {r["entry"]: r["weight"] for r in passed.select("entry", "weight").collect()}
     # A stem speaks for its words and for longer stems, unless they are much surer.
@@ -170,6 +173,11 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, fl
     return float(beta[0]), float(beta[1])
 
 
+def counted_weight(hits: list[tuple[list[str], float]], exceptions: frozenset[str]) -> float:
+    """Weight of the matches that stand in no exception phrase."""
+    return sum(weight for phrases, weight in hits if exceptions.isdisjoint(phrases))
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1).
     Rows without doc_id, label or text are passed over.  Without both kinds of
@@ -197,16 +205,21 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     matched = write_and_reload(labelled.select("text", "toxic").mapInArrow(
         match, "toxic int, n_words long, hits array<struct<phrases:array<string>,weight:double>>"), work_dir(docs.sparkSession, "lexicon"))
     phrases = matched.select("toxic", F.explode(F.array_distinct(F.flatten("hits.phrases"))).alias("phrase"))
-    phrases = phrases.groupBy("phrase").agg(F.count("*").alias("n"), F.sum(1 - F.col("toxic")).alias("clean"))
-    enough = math.log(max(n_toxic, 2) / CHANCE) / math.log(2)
-    exceptions = [r["phrase"] for r in phrases.where(
-        (F.col("clean") >= enough) & (F.col("clean") >= EXCEPTION_SHARE * F.col("n"))).select("phrase").collect()]
-    excepted = F.array(*map(F.lit, exceptions)).cast("array<string>")
-    counted = F.filter("hits", lambda h: ~F.arrays_overlap(h["phrases"], excepted))
-    weight = F.aggregate(counted, F.lit(0.0), lambda total, h: total + h["weight"])
-    points = matched.select("toxic", F.round(F.log1p(weight / F.log2(F.col("n_words") + 2.0)), 2).alias("x")).groupBy("x", "toxic").count().collect()
+    phrases = write_and_reload(phrases.groupBy("phrase").agg(F.count("*").alias("n"), F.sum(1 - F.col("toxic")).alias("clean")),
+                               work_dir(docs.sparkSession, "lexicon"))
+    enough = max(math.log(max(n_toxic, 2) / CHANCE) / math.log(2), (phrases.agg(F.sum("clean")).first()[0] or 0) / LARGEST_LEXICON)
+    exceptions = frozenset(r["phrase"] for r in phrases.where(
+        (F.col("clean") >= enough) & (F.col("clean") >= EXCEPTION_SHARE * F.col("n"))).select("phrase").collect())
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = [counted_weight([(h["phrases"], h["weight"]) for h in hits], exceptions) for hits in batch.column("hits").to_pylist()]
+            x = np.log1p(normalised(np.array(weights, float), batch.column("n_words").to_numpy())).round(2)
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(x)], names=["toxic", "x"])
+
+    points = matched.mapInArrow(weigh, "toxic int, x double").groupBy("x", "toxic").count().collect()
     bias, slope = fit_logistic(*(np.array([p[c] for p in points], float) for c in ("x", "toxic", "count")))
-    return Lexicon(weights, frozenset(exceptions), bias, slope)
+    return Lexicon(weights, exceptions, bias, slope)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", out: str = "score") -> DataFrame:
@@ -220,7 +233,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", out: s
         scores = []
         for value in texts(batch, text):
             flat, n_words = fold(value)
-            weight = sum(w for phrases, w in matches(built[0], flat) if lexicon.exceptions.isdisjoint(phrases))
+            weight = counted_weight(matches(built[0], flat), lexicon.exceptions)
             logit = lexicon.bias + lexicon.slope * math.log1p(normalised(weight, n_words))
             scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, logit)))))
         return [pa.array(scores, pa.float64())]
