@@ -47,9 +47,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
+    """Token ids of every document, and whether they decode to its text.  The
+    ids are written before they are decoded, so a task never needs an encoding
+    and a decoding worker at once."""
     vocabulary = read_vocabulary()
     tokens = encode_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), vocabulary)
+    tokens = write_and_reload(tokens, work_dir(spark, "tokens"))
     decoded = decode_ids(tokens, vocabulary, out="decoded")
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.col("decoded") == F.col("text")).alias("round_trip"))
 
