@@ -11,17 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-# Rows per Arrow batch sent to Python.  Texts run to megabytes, so batches
-# hold far fewer rows than Spark's default of 10,000.
-TEXT_BATCH_ROWS = 1000
-
-
-def small_batches(df: DataFrame, rows: int = TEXT_BATCH_ROWS) -> DataFrame:
-    """Make the session of ``df`` send at most ``rows`` rows per Arrow batch."""
-    conf = df.sparkSession.conf
-    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > rows:
-        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-    return df
+from lodestat.sources.tables import small_batches
 
 
 def gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ from lodestat.plans.mirror import STATE_SCHEMA, MirrorPlan, manifest_object_keys
 from lodestat.session import work_dir
 from lodestat.sources.http import Response, RetryPolicy, request_with_retries
 from lodestat.sources.store import ObjectStore, delete_objects
-from lodestat.sources.tables import read_table, write_and_reload
+from lodestat.sources.tables import read_table, small_batches, write_and_reload
 
 COPY_SCHEMA = "url string, object_key string, last_modified string, action string, error string, " \
               "size long, sha256 string"
@@ -100,7 +100,7 @@ def copy_files(rows: DataFrame, store: ObjectStore, fetch, policy: RetryPolicy =
             outcome = pd.DataFrame(done, columns=["error", "size", "sha256"]).astype({"size": "Int64"})
             yield pd.concat([pdf[["url", "object_key", "last_modified", "action"]].reset_index(drop=True), outcome], axis=1)
 
-    dealt = rows.repartition(policy.max_requests, "object_key").sortWithinPartitions("object_key", "url")
+    dealt = small_batches(rows).repartition(policy.max_requests, "object_key").sortWithinPartitions("object_key", "url")
     return dealt.mapInPandas(run, COPY_SCHEMA)
 
 
