@@ -4,7 +4,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lodestat.plans import observations as obs
 from lodestat.plans.sync import copy_files
+from lodestat.sources import tables
 from lodestat.sources.http import Response
 from lodestat.sources.store import ObjectStore
 
@@ -41,3 +43,12 @@ def test_few_large_files_reach_python_at_once(defaults, scratch):
     assert {(r["error"], r["size"]) for r in copied.collect()} == {(None, 1 << 20)}
     batches = files.mapInPandas(lambda parts: (pd.DataFrame({"n": [len(p)]}) for p in parts), "n long").collect()
     assert sum(b["n"] for b in batches) == 12 and max(b["n"] for b in batches) <= 5
+
+
+def test_series_rows_are_scanned_in_small_splits(defaults, scratch):
+    landed(defaults, scratch)
+    assert obs.run_quarantine_observations(defaults, scratch).count() == 0
+    assert int(defaults.conf.get(SPLIT)) == tables.PACKED_SCAN_BYTES
+    defaults.conf.set(SPLIT, "1m")           # smaller ones stay
+    obs.read_observations(defaults, scratch)
+    assert defaults.conf.get(SPLIT) == "1m"
