@@ -52,3 +52,10 @@ def test_series_rows_are_scanned_in_small_splits(defaults, scratch):
     defaults.conf.set(SPLIT, "1m")           # smaller ones stay
     obs.read_observations(defaults, scratch)
     assert defaults.conf.get(SPLIT) == "1m"
+
+
+def test_shuffle_partitions_grow_with_the_series_rows(defaults, scratch, monkeypatch):
+    landed(defaults, scratch)
+    monkeypatch.setattr(tables, "PACKED_SHUFFLE_BYTES", 100)
+    assert obs.run_source_landings(defaults, scratch).first()["n_series"] == 1000
+    assert int(defaults.conf.get(PARTITIONS)) > int(defaults.conf.get("spark.sql.shuffle.partitions"))
