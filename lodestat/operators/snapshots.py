@@ -133,7 +133,8 @@ class SnapshotTable:
             scope, touched = "all", set(range(self.buckets))
         names = self.schema.names
         merged = combine(self._rows(live, touched), changes).select(*names, self._bucket().alias("bucket"))
-        merged.repartition("bucket").withColumn(scope, F.lit(self.buckets)).write.partitionBy(scope, "bucket").parquet(
+        # A rebalanced bucket that is large is written by several tasks.
+        merged.hint("rebalance", "bucket").withColumn(scope, F.lit(self.buckets)).write.partitionBy(scope, "bucket").parquet(
             new_folder(self.spark, self.path, version))
 
     def upsert(self, rows: DataFrame, version: int) -> None:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lodestat.operators.snapshots import SnapshotTable
 from lodestat.plans.observations import OBSERVATION_KEY, clean_observations, current_observations, merge_current
 from lodestat.plans.series_reports import best_year_from_totals, yearly_totals
-from lodestat.session import work_dir
-from lodestat.sources.tables import write_and_reload
+from lodestat.session import table_path, work_dir
+from lodestat.sources.tables import small_tasks, write_and_reload
 from lodestat.streaming.common import read_stream, run_to_end, schema_of, source_path
 
 TOTALS_SCHEMA = "series_id STRING, year INT, total_value DOUBLE, n_rows BIGINT"
@@ -79,6 +79,7 @@ def stream_current_observations(stream: DataFrame, table_path: str, checkpoint:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    small_tasks(spark, table_path(data_dir, "observations"))
     return read_stream(spark, source_path(data_dir, "observations"), schema_of(spark, data_dir, "observations"))
 
 

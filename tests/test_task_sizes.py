@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lodestat.operators.snapshots import SnapshotTable
 from lodestat.plans import observations as obs
 from lodestat.plans.sync import copy_files
 from lodestat.sources import tables
@@ -59,3 +60,12 @@ def test_shuffle_partitions_grow_with_the_series_rows(defaults, scratch, monkeyp
     monkeypatch.setattr(tables, "PACKED_SHUFFLE_BYTES", 100)
     assert obs.run_source_landings(defaults, scratch).first()["n_series"] == 1000
     assert int(defaults.conf.get(PARTITIONS)) > int(defaults.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_large_bucket_is_written_by_several_tasks(defaults, scratch):
+    defaults.conf.set(ADVISORY, "16k")
+    table = SnapshotTable(defaults, f"{scratch}/t", ["k"], "k long, v string", buckets=1)
+    table.merge(defaults.range(0, 40_000, 1, 8).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v")), 1,
+                lambda old, new: new)
+    assert table.read().distinct().count() == 40_000
+    assert table.read().select(F.input_file_name()).distinct().count() > 1
